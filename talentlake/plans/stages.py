@@ -18,17 +18,14 @@ from talentlake.operators.keys import foreign_key_violations, unique_violations
 from talentlake.operators.warehouse import dimensions, fact_jobs, fits_broadcast
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
 from talentlake.session import materialize
-from talentlake.sources.tables import TableStore
+from talentlake.sources.tables import TableStore, conform
+from talentlake.streaming.job import EVENT_BATCHES, declare_event_tables
 
 COUNT_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
                              T.StructField("row_count", T.LongType())])
 NAMED_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                    T.StructField("row_count", T.LongType())])
 
-#: Event-table bookkeeping: the stored batches live in a partitioned table
-#: and the warehouse table is a view of its six event columns.
-EVENT_BATCHES = "github_events_stream_batches"
-BATCH_COLUMNS = ("stream_id", "batch_id")
 
 
 class Lake:
@@ -89,7 +86,6 @@ def build_gold(lake: Lake) -> DataFrame:
 def published_copy(gold: DataFrame, gold_name: str) -> DataFrame:
     """A gold table as its warehouse copy: declared column types, counts as
     32-bit integers, failing on overflow."""
-    from talentlake.sources.tables import conform
     return conform(gold, GOLD_TABLES[gold_name][1])
 
 
@@ -100,16 +96,15 @@ def warehouse_reset(store: TableStore) -> DataFrame:
     data_type, row_count``.  Dropping removes catalog entries only; every new
     table starts in a fresh, empty folder.
     """
+    store.drop("github_events_stream")
+    store.drop(EVENT_BATCHES)
     for name, schema in WAREHOUSE.items():
-        if name == "github_events_stream":
-            store.drop(name)
-            batch_schema = T.StructType(schema.fields + [
-                T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
-            store.declare(EVENT_BATCHES, batch_schema, BATCH_COLUMNS, replace=True)
-            cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-            store.declare_view(name, f"SELECT {cols} FROM {store.qualified(EVENT_BATCHES)}")
-        else:
+        if name not in ("github_events_stream", "github_event_type_stats",
+                        "github_repo_activity"):
             store.declare(name, schema, replace=True)
+        else:
+            store.drop(name)
+    declare_event_tables(store)
     return describe_tables(store, list(WAREHOUSE))
 
 
