@@ -29,7 +29,8 @@ NAMED_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 class Lake:
-    """The three layers of one lake: silver, gold and warehouse table stores."""
+    """The layers of one lake, each a table store: raw archive, bronze, silver,
+    gold and warehouse."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         self.spark = spark
@@ -39,6 +40,7 @@ class Lake:
         self.gold = TableStore(spark, f"{self.root}/gold", f"{prefix}_gold")
         self.warehouse = TableStore(spark, f"{self.root}/warehouse", f"{prefix}_warehouse")
         self.raw = TableStore(spark, f"{self.root}/raw", f"{prefix}_raw")
+        self.bronze = TableStore(spark, f"{self.root}/bronze", f"{prefix}_bronze")
 
 
 def counts_frame(spark: SparkSession, rows, schema: T.StructType = COUNT_SCHEMA) -> DataFrame:

@@ -46,21 +46,24 @@ def build_session(master: str | None = None, app_name: str = "talentlake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from the session (``spark.checkpoint.dir`` or the directory set
-    with ``SparkContext.setCheckpointDir``).  Jobs never fall back to a
-    machine-local folder: if nothing is configured they fail with a clear
-    message.
+    It is read from the session: ``spark.checkpoint.dir`` or the directory set
+    with ``SparkContext.setCheckpointDir``.  When neither is set, a folder
+    under the session's warehouse directory (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    if not conf:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
+                               "executor can reach")
+        conf = warehouse.rstrip("/") + "/_talentlake_checkpoints"
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
 
 
 def lake_root(spark: SparkSession) -> str:

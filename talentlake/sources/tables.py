@@ -78,7 +78,7 @@ class TableStore:
     # -- definition -----------------------------------------------------------
     def declare(self, name: str, schema: T.StructType,
                 partition_by: Sequence[str] = (), replace: bool = False,
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", options: dict | None = None) -> None:
         """Create the table empty with ``schema``; with ``replace`` drop it first.
 
         Dropping only removes the catalog entry; the files of earlier versions
@@ -90,7 +90,11 @@ class TableStore:
             return
         cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         part = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING {fmt}{part} "
+        opts = ""
+        if options:
+            opts = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(str(v))}"
+                                            for k, v in options.items()) + ")"
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING {fmt}{opts}{part} "
                        f"LOCATION '{self._new_version(name)}'")
 
     def schema(self, name: str) -> T.StructType:
@@ -100,7 +104,8 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     # -- content --------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> int:
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+                fmt: str = "parquet", options: dict | None = None) -> int:
         """Replace the whole content of ``name`` with ``df``; returns the rows written.
 
         A declared table keeps its column types: ``df`` is conformed to them.
@@ -108,12 +113,12 @@ class TableStore:
         row count is observed during the write, without a second pass.
         """
         if not self.exists(name):
-            self.declare(name, schema or df.schema)
+            self.declare(name, schema or df.schema, fmt=fmt, options=options)
         target = self.schema(name)
         path = self._new_version(name)
         seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         (conform(df, target).observe(seen, F.count(F.lit(1)).alias("rows"))
-            .write.parquet(path))
+            .write.format(fmt).options(**dict(options or {})).save(path))
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
         return int(seen.get["rows"])
