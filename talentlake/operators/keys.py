@@ -8,47 +8,97 @@ the number of rows in all earlier partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talentlake.session import materialize
 
 _PART = "_key_part"
 _POS = "_key_pos"
+_GROUP = "_key_group"
 
 
-def dense_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
-              num_partitions: int | None = None, split_ties: bool = False) -> DataFrame:
-    """Number rows 1..n in ``order`` as a 32-bit ``id_name`` column placed first.
+@dataclass
+class KeyStats:
+    """Size of each numbered group: rows and approximate bytes of its columns."""
+
+    rows: dict = field(default_factory=dict)
+    bytes: dict = field(default_factory=dict)
+
+
+def _text_bytes(df: DataFrame, skip: Sequence[str]) -> Column:
+    sizes = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
+             for c in df.columns if c not in skip]
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    return total
+
+
+def numbered_groups(df: DataFrame, order: Sequence[Column | str], id_name: str,
+                    group: str | None = None, num_partitions: int | None = None,
+                    split_ties: bool = False) -> tuple[DataFrame, KeyStats]:
+    """Dense 32-bit ids 1..n in ``order``, restarting in every value of ``group``.
 
     Rows equal under ``order`` get consecutive ids in no particular order.
     With ``split_ties`` a hidden tie-breaker lets a run of equal rows spread
     over several range partitions, so one very common value cannot overload a
     single task.  The range bounds are sampled, so the partitioned data is
     checkpointed once and every later step reads that same copy.
+
+    Returns the numbered rows (``id_name`` first) and the rows and bytes of
+    each group, read from the per-partition summary, which holds at most one
+    row per group and range partition.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    staged = df
+    staged = df.withColumn(_GROUP, F.col(group) if group else F.lit(""))
+    cols = [F.col(_GROUP), *cols]
     if split_ties:
         staged = staged.withColumn("_key_tie", F.monotonically_increasing_id())
         cols = [*cols, F.col("_key_tie")]
     staged = (staged.repartitionByRange(n, *cols)
                     .sortWithinPartitions(*cols)
                     .withColumn(_PART, F.spark_partition_id())
-                    .withColumn(_POS, F.monotonically_increasing_id()))
+                    .withColumn(_POS, F.monotonically_increasing_id())
+                    .withColumn("_key_bytes", _text_bytes(df, [])))
     staged = materialize(staged)
-    # One row per range partition: the partition count bounds this side.
-    sizes = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    summary = (staged.groupBy(_GROUP, _PART)
+                     .agg(F.count(F.lit(1)).alias("n"), F.sum("_key_bytes").alias("b"))
+                     .collect())
+    # Rows of earlier groups that share a range partition come first in it, so
+    # a group's offset there subtracts them from the partition-wide position.
+    before_in_part: dict = {}
+    stats, offsets, running, seen_in_part = KeyStats(), [], {}, {}
+    for row in sorted(summary, key=lambda r: (r[_PART], r[_GROUP])):
+        before_in_part[(row[_GROUP], row[_PART])] = seen_in_part.get(row[_PART], 0)
+        seen_in_part[row[_PART]] = seen_in_part.get(row[_PART], 0) + row["n"]
+    for row in sorted(summary, key=lambda r: (r[_GROUP], r[_PART])):
+        g, part = row[_GROUP], row[_PART]
+        offsets.append((g, part, running.get(g, 0) - before_in_part[(g, part)]))
+        running[g] = running.get(g, 0) + row["n"]
+        stats.rows[g] = running[g]
+        stats.bytes[g] = stats.bytes.get(g, 0) + (row["b"] or 0)
+    offset_schema = T.StructType([T.StructField(_GROUP, T.StringType()),
+                                  T.StructField(_PART, T.IntegerType()),
+                                  T.StructField("_off", T.LongType())])
+    # One row per group and range partition: the partition count bounds this side.
+    offsets_df = spark.createDataFrame(offsets, offset_schema)
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    numbered = (staged.join(F.broadcast(offsets), _PART)
+    numbered = (staged.join(F.broadcast(offsets_df), [_GROUP, _PART])
                       .withColumn(id_name, (F.col("_off") + local + 1).cast("int")))
     keep = [c for c in df.columns if c != id_name]
-    return numbered.select(id_name, *[F.col(f"`{c}`") for c in keep])
+    return numbered.select(id_name, *[F.col(f"`{c}`") for c in keep]), stats
+
+
+def dense_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
+              num_partitions: int | None = None, split_ties: bool = False) -> DataFrame:
+    """Number rows 1..n in ``order`` as a 32-bit ``id_name`` column placed first."""
+    return numbered_groups(df, order, id_name, None, num_partitions, split_ties)[0]
 
 
 def unique_violations(table_name: str, df: DataFrame, key: str,

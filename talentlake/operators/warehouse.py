@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions import utc_iso_seconds
-from talentlake.operators.keys import dense_ids
+from talentlake.operators.keys import dense_ids, numbered_groups
 from talentlake.schemas import DIMENSIONS
 
 #: Largest dimension (rows and bytes) that joins broadcast to the fact.  Above
@@ -19,6 +19,12 @@ FACT_ORDER = ("job_title", "company", "location", "salary_min", "salary_max", "c
               "contract_type", "contract_time", "created_at", "source")
 
 
+def small_enough(rows: int, size_bytes: int, max_rows: int = BROADCAST_MAX_ROWS,
+                 max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether a measured table may be broadcast: both limits must hold."""
+    return rows <= max_rows and size_bytes <= max_bytes
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                    max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """Measure a table and say whether it is small enough to broadcast.
@@ -26,10 +32,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     One aggregate pass gives the row count and the total text size; both must
     be under their limits.  Only ever broadcast after this check.
     """
-    sizes = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
-    total = sizes[0] if len(sizes) == 1 else sum(sizes[1:], sizes[0])
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total + 8 * len(df.columns)).alias("b")).first()
-    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
+    sizes = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
+             for c in df.columns]
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias("b")).first()
+    return small_enough(row["n"], row["b"] or 0, max_rows, max_bytes)
 
 
 def dimension(silver_jobs: DataFrame, column: str, name: str | None = None) -> DataFrame:
@@ -44,9 +53,29 @@ def dimension(silver_jobs: DataFrame, column: str, name: str | None = None) -> D
     return dense_ids(values, [f"{name}_name"], f"{name}_id")
 
 
+def dimensions_with_sizes(silver_jobs: DataFrame) -> tuple[dict[str, DataFrame], dict[str, bool]]:
+    """The four dimensions of the posting star schema and whether each may be broadcast.
+
+    All four are numbered in one pass: the (dimension, name) pairs are made
+    distinct in one shuffle and range-partitioned together, with ids
+    restarting for every dimension.  Their sizes come from the same pass.
+    """
+    pairs = silver_jobs.select(F.explode(F.array(*[
+        F.struct(F.lit(d).alias("dim"), F.col(d).alias("name")) for d in DIMENSIONS
+    ])).alias("p")).select("p.dim", "p.name")
+    names = pairs.where(F.col("name").isNotNull()).distinct()
+    numbered, stats = numbered_groups(names, ["name"], "id", group="dim")
+    dims = {d: numbered.where(F.col("dim") == d).select(F.col("id").alias(f"{d}_id"),
+                                                         F.col("name").alias(f"{d}_name"))
+            for d in DIMENSIONS}
+    broadcast = {d: small_enough(stats.rows.get(d, 0), stats.bytes.get(d, 0))
+                 for d in DIMENSIONS}
+    return dims, broadcast
+
+
 def dimensions(silver_jobs: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions of the posting star schema, keyed by short name."""
-    return {d: dimension(silver_jobs, d) for d in DIMENSIONS}
+    return dimensions_with_sizes(silver_jobs)[0]
 
 
 def _lookup(left: DataFrame, dim: DataFrame, on: str, take: str, alias: str,

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.functions import json_records
 from talentlake.operators import clean, marts, serving
-from talentlake.operators.warehouse import dimension, dimensions, fact_jobs as build_fact
-from talentlake.operators.warehouse import fits_broadcast, jobs_denormalized as denormalize
+from talentlake.operators.warehouse import dimension, dimensions_with_sizes
+from talentlake.operators.warehouse import fact_jobs as build_fact
+from talentlake.operators.warehouse import jobs_denormalized as denormalize
 from talentlake.plans import stages
-from talentlake.schemas import DIMENSIONS
 from talentlake.session import new_run_dir
 from talentlake.sources.files import read_table
 
@@ -131,8 +131,7 @@ def star_schema(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str,
                                                              dict[str, bool]]:
     """The fact, its dimensions and which dimensions are small enough to broadcast."""
     silver = silver_jobs(spark, folder)
-    dims = dimensions(silver)
-    broadcast = {d: fits_broadcast(df) for d, df in dims.items()}
+    dims, broadcast = dimensions_with_sizes(silver)
     return build_fact(silver, dims, broadcast), dims, broadcast
 
 

@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 
 from talentlake.operators import clean, marts
 from talentlake.operators.keys import foreign_key_violations, unique_violations
-from talentlake.operators.warehouse import dimensions, fact_jobs, fits_broadcast
+from talentlake.operators.warehouse import dimensions_with_sizes, fact_jobs
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
-from talentlake.session import materialize
 from talentlake.sources.tables import TableStore, conform
 from talentlake.streaming.job import EVENT_BATCHES, declare_event_tables
 
@@ -169,25 +168,30 @@ def load_warehouse(store: TableStore, silver_jobs: DataFrame,
                    gold: Mapping[str, DataFrame]) -> DataFrame:
     """Full, repeatable refresh of the star schema and gold copies.
 
-    Dimensions and the fact are built and checkpointed, then checked for
-    primary, unique and foreign-key violations.  Any violation raises
-    :class:`ConstraintViolation` and leaves the previous tables in place.
-    Otherwise dimensions are replaced before the fact, then the gold copies.
-    Ids depend only on the data, so a second run writes identical tables.
+    Dimensions and the fact are written as new, unpublished versions and
+    checked there for primary, unique and foreign-key violations.  Any
+    violation raises :class:`ConstraintViolation` and leaves the published
+    tables as they were.  Otherwise the dimensions are published before the
+    fact, then the gold copies.  Ids depend only on the data, so a second run
+    writes identical tables.
     """
-    dims = {d: df for d, df in dimensions(silver_jobs).items()}
-    broadcast = {d: fits_broadcast(df) for d, df in dims.items()}
-    fact = materialize(fact_jobs(silver_jobs, dims, broadcast))
-    problems = constraint_report(dims, fact, broadcast)
+    dims, broadcast = dimensions_with_sizes(silver_jobs)
+    fact = fact_jobs(silver_jobs, dims, broadcast)
+    tables = {**{f"dim_{d}": dims[d] for d in DIMENSIONS}, "fact_jobs": fact}
+    staged, rows = {}, []
+    for name, df in tables.items():
+        store.declare(name, WAREHOUSE[name])
+        path, count = store.stage(name, df)
+        staged[name] = path
+        rows.append((name, count))
+    written = {name: store.read_version(name, path) for name, path in staged.items()}
+    problems = constraint_report({d: written[f"dim_{d}"] for d in DIMENSIONS},
+                                 written["fact_jobs"], broadcast)
     sample = problems.limit(20).collect()
     if sample:
         raise ConstraintViolation(f"load stopped, key violations found: {sample}")
-    rows = []
-    for d in DIMENSIONS:
-        store.declare(f"dim_{d}", WAREHOUSE[f"dim_{d}"])
-        rows.append((f"dim_{d}", store.replace(f"dim_{d}", dims[d])))
-    store.declare("fact_jobs", WAREHOUSE["fact_jobs"])
-    rows.append(("fact_jobs", store.replace("fact_jobs", fact)))
+    for name in tables:
+        store.commit(name, staged[name])
     published = publish_gold(store, gold).collect()
     rows.extend((r["table_name"], r["row_count"]) for r in published)
     return counts_frame(store.spark, rows, NAMED_COUNT_SCHEMA)

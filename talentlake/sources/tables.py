@@ -104,13 +104,13 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     # -- content --------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
-                fmt: str = "parquet", options: dict | None = None) -> int:
-        """Replace the whole content of ``name`` with ``df``; returns the rows written.
+    def stage(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+              fmt: str = "parquet", options: dict | None = None) -> tuple[str, int]:
+        """Write a new version of ``name`` without publishing it.
 
-        A declared table keeps its column types: ``df`` is conformed to them.
-        An undeclared table is declared from ``df`` (or ``schema``) first.  The
-        row count is observed during the write, without a second pass.
+        Returns the version folder and the rows written (observed during the
+        write, without a second pass).  Readers keep seeing the current
+        version until :meth:`commit`.
         """
         if not self.exists(name):
             self.declare(name, schema or df.schema, fmt=fmt, options=options)
@@ -119,9 +119,27 @@ class TableStore:
         seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         (conform(df, target).observe(seen, F.count(F.lit(1)).alias("rows"))
             .write.format(fmt).options(**dict(options or {})).save(path))
+        return path, int(seen.get["rows"])
+
+    def read_version(self, name: str, path: str) -> DataFrame:
+        """Read a staged version of ``name`` with the table's declared schema."""
+        return self.spark.read.schema(self.schema(name)).parquet(path)
+
+    def commit(self, name: str, path: str) -> None:
+        """Point ``name`` at a staged version; readers see all of it at once."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
-        return int(seen.get["rows"])
+
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
+                fmt: str = "parquet", options: dict | None = None) -> int:
+        """Replace the whole content of ``name`` with ``df``; returns the rows written.
+
+        A declared table keeps its column types: ``df`` is conformed to them.
+        An undeclared table is declared from ``df`` (or ``schema``) first.
+        """
+        path, rows = self.stage(name, df, schema, fmt, options)
+        self.commit(name, path)
+        return rows
 
     def declare_view(self, name: str, query: str) -> None:
         """Create or replace a view ``name`` over tables of this store."""
@@ -139,9 +157,10 @@ class TableStore:
         """Replace only the partitions that ``df`` holds rows for.
 
         ``fixed`` names partition values known up front (such as a micro-batch
-        id); they are written as constants and no lookup of the written values
-        is needed.  Other partitions of the table keep their content.
-        Returns the partition specs that were replaced.
+        id); they are written as constants.  The other partition values are
+        collected while writing (one row per partition, not per record).
+        Other partitions of the table keep their content.  Returns the
+        partition specs that were replaced.
         """
         fixed = dict(fixed or {})
         if not self.exists(name):
@@ -158,24 +177,55 @@ class TableStore:
         free = [p for p in partition_by if p not in fixed]
         written = conform(df, T.StructType(data_fields.fields + [target[p] for p in partition_by]))
         if free:
-            written.write.partitionBy(*partition_by).format(fmt).save(version)
-            specs = [r.asDict() for r in
-                     self.spark.read.format(fmt).schema(written.schema).load(version)
-                     .select(*free).distinct().collect()]
-            for s in specs:
-                s.update(fixed)
+            seen = Observation(f"parts_{name}_{uuid.uuid4().hex[:8]}")
+            (written.observe(seen, F.collect_set(F.struct(*free)).alias("parts"))
+                    .write.partitionBy(*partition_by).format(fmt).save(version))
+            specs = [{**r.asDict(), **fixed} for r in seen.get["parts"]]
         else:
             sub = "/".join(f"{p}={fixed[p]}" for p in partition_by)
             written.drop(*partition_by).write.format(fmt).save(f"{version}/{sub}")
             specs = [dict(fixed)]
+        self._point_partitions(name, partition_by, version, specs)
+        return specs
+
+    def drop_partitions(self, name: str, specs: Sequence[dict]) -> None:
+        """Remove partitions from the catalog; their files are kept."""
+        for spec in specs:
+            clause = ", ".join(f"{_quote(p)} = {_literal(v)}" for p, v in spec.items())
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({clause})")
+        self.spark.catalog.refreshTable(self.qualified(name))
+
+    def _point_partitions(self, name: str, partition_by: Sequence[str], version: str,
+                          specs: Sequence[dict]) -> None:
+        """Register new partitions in one statement and re-point existing ones."""
+        def clause(spec):
+            return ", ".join(f"{_quote(p)} = {_literal(spec[p])}" for p in partition_by)
+
+        def location(spec):
+            return version + "/" + "/".join(f"{p}={spec[p]}" for p in partition_by)
+
+        current = {tuple(str(spec.get(p)) for p in partition_by)
+                   for spec in self._partitions(name, partition_by)}
+        fresh = [s for s in specs if tuple(str(s[p]) for p in partition_by) not in current]
         for spec in specs:
-            sub = "/".join(f"{p}={spec[p]}" for p in partition_by)
-            clause = ", ".join(f"{_quote(p)} = {_literal(spec[p])}" for p in partition_by)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS "
-                           f"PARTITION ({clause}) LOCATION '{version}/{sub}'")
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({clause}) "
-                           f"SET LOCATION '{version}/{sub}'")
+            if spec not in fresh:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({clause(spec)}) "
+                               f"SET LOCATION '{location(spec)}'")
+        if fresh:
+            parts = " ".join(f"PARTITION ({clause(s)}) LOCATION '{location(s)}'" for s in fresh)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
         self.spark.catalog.refreshTable(self.qualified(name))
+
+    def _partitions(self, name: str, partition_by: Sequence[str]) -> list[dict]:
+        """Partition specs registered for ``name`` (catalog metadata only)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        specs = []
+        for r in rows:
+            spec = {}
+            for part in r[0].split("/"):
+                key, _, value = part.partition("=")
+                spec[key] = value
+            specs.append(spec)
         return specs
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
