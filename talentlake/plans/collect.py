@@ -75,10 +75,13 @@ def daily_refresh(spark: SparkSession, lake: Lake, pages: DataFrame, survey_path
     run wrote.
     """
     from talentlake.plans import stages
+    from talentlake.session import run_concurrently
 
-    collect_postings(lake, pages)
-    collect_repositories(lake, pages)
-    load_survey_file(spark, lake, survey_path, date, survey_format)
+    run_concurrently({
+        "postings": lambda: collect_postings(lake, pages),
+        "repositories": lambda: collect_repositories(lake, pages),
+        "survey": lambda: load_survey_file(spark, lake, survey_path, date, survey_format),
+    })
     missing = [n for n in ("job_postings", "repositories") if not lake.bronze.exists(n)]
     if missing:
         raise RuntimeError(f"no bronze input yet for {missing}; nothing to refresh")

@@ -167,21 +167,18 @@ def list_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a warehouse from the tables, then recreate its twelve tables empty."""
+    """Load part of a warehouse (the gold copies) from the tables, then recreate
+    all twelve warehouse tables empty."""
     lake = new_lake(spark, "warehouse_reset")
-    stages.load_warehouse(lake.warehouse, silver_jobs(spark, folder), _gold(spark, folder))
+    stages.publish_gold(lake.warehouse, _gold(spark, folder))
     return stages.warehouse_reset(lake.warehouse)
 
 
 def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Build gold, then copy it into the warehouse under the declared types."""
+    """Compute gold from the tables and copy it into the warehouse under the
+    declared types."""
     lake = new_lake(spark, "publish_gold")
-    jobs, repos, survey = _tables(spark, folder, "job_postings", "repositories",
-                                  "survey_responses")
-    stages.bronze_to_silver(lake, jobs, repos, survey)
-    stages.build_gold(lake)
-    gold = {n: lake.gold.table(n) for n in stages.GOLD_TABLES}
-    return stages.publish_gold(lake.warehouse, gold)
+    return stages.publish_gold(lake.warehouse, _gold(spark, folder))
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:

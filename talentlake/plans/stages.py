@@ -17,6 +17,7 @@ from talentlake.operators import clean, marts
 from talentlake.operators.keys import foreign_key_violations, unique_violations
 from talentlake.operators.warehouse import dimensions_with_sizes, fact_jobs
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
+from talentlake.session import run_concurrently
 from talentlake.sources.tables import TableStore, conform
 from talentlake.streaming.job import EVENT_BATCHES, declare_event_tables
 
@@ -51,14 +52,16 @@ def counts_frame(spark: SparkSession, rows, schema: T.StructType = COUNT_SCHEMA)
 
 def bronze_to_silver(lake: Lake, jobs: DataFrame, repositories: DataFrame,
                      survey: DataFrame) -> DataFrame:
-    """Build and replace the three silver tables; report ``table, row_count``."""
-    rows = [
-        ("silver_jobs", lake.silver.replace("silver_jobs", clean.silver_jobs(jobs))),
-        ("silver_repositories",
-         lake.silver.replace("silver_repositories", clean.silver_repositories(repositories))),
-        ("silver_survey", lake.silver.replace("silver_survey", clean.silver_survey(survey))),
-    ]
-    return counts_frame(lake.spark, rows)
+    """Build and replace the three silver tables; report ``table, row_count``.
+
+    The three tables are independent, so their writes run as concurrent jobs.
+    """
+    tables = {"silver_jobs": clean.silver_jobs(jobs),
+              "silver_repositories": clean.silver_repositories(repositories),
+              "silver_survey": clean.silver_survey(survey)}
+    counts = run_concurrently({n: (lambda n=n, df=df: lake.silver.replace(n, df))
+                               for n, df in tables.items()})
+    return counts_frame(lake.spark, [(n, counts[n]) for n in tables])
 
 
 # -- silver to gold ------------------------------------------------------------
@@ -78,8 +81,9 @@ def build_gold(lake: Lake) -> DataFrame:
     """Compute and replace the four gold tables from silver; report rows per table."""
     gold = gold_tables(lake.silver.table("silver_jobs"), lake.silver.table("silver_repositories"),
                        lake.silver.table("silver_survey"))
-    rows = [(name, lake.gold.replace(name, df)) for name, df in gold.items()]
-    return counts_frame(lake.spark, rows)
+    counts = run_concurrently({n: (lambda n=n, df=df: lake.gold.replace(n, df))
+                               for n, df in gold.items()})
+    return counts_frame(lake.spark, [(n, counts[n]) for n in gold])
 
 
 # -- warehouse -----------------------------------------------------------------
@@ -130,12 +134,13 @@ def publish_gold(store: TableStore, gold: Mapping[str, DataFrame]) -> DataFrame:
     Counts narrow to 32-bit integers and an overflow fails the job.  Each copy
     replaces earlier content and keeps the table definition.
     """
-    rows = []
-    for gold_name, df in gold.items():
-        table, schema = GOLD_TABLES[gold_name]
-        store.declare(table, schema)
-        rows.append((table, store.replace(table, df)))
-    return counts_frame(store.spark, rows, NAMED_COUNT_SCHEMA)
+    for gold_name in gold:
+        store.declare(*GOLD_TABLES[gold_name])
+    counts = run_concurrently({
+        GOLD_TABLES[g][0]: (lambda g=g, df=df: store.replace(GOLD_TABLES[g][0], df))
+        for g, df in gold.items()})
+    return counts_frame(store.spark, [(GOLD_TABLES[g][0], counts[GOLD_TABLES[g][0]])
+                                      for g in gold], NAMED_COUNT_SCHEMA)
 
 
 class ConstraintViolation(RuntimeError):
@@ -178,12 +183,12 @@ def load_warehouse(store: TableStore, silver_jobs: DataFrame,
     dims, broadcast = dimensions_with_sizes(silver_jobs)
     fact = fact_jobs(silver_jobs, dims, broadcast)
     tables = {**{f"dim_{d}": dims[d] for d in DIMENSIONS}, "fact_jobs": fact}
-    staged, rows = {}, []
-    for name, df in tables.items():
+    for name in tables:
         store.declare(name, WAREHOUSE[name])
-        path, count = store.stage(name, df)
-        staged[name] = path
-        rows.append((name, count))
+    results = run_concurrently({n: (lambda n=n, df=df: store.stage(n, df))
+                                for n, df in tables.items()})
+    staged = {n: results[n][0] for n in tables}
+    rows = [(n, results[n][1]) for n in tables]
     written = {name: store.read_version(name, path) for name, path in staged.items()}
     problems = constraint_report({d: written[f"dim_{d}"] for d in DIMENSIONS},
                                  written["fact_jobs"], broadcast)
