@@ -169,6 +169,222 @@ FROM job_postings
 """
 
 
+# Numbered silver postings, the common base of the fact and its read-back.
+_NUMBERED_JOBS = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY job_title ASC NULLS FIRST,
+        company ASC NULLS FIRST, location ASC NULLS FIRST, salary_min ASC NULLS FIRST,
+        salary_max ASC NULLS FIRST, category ASC NULLS FIRST, contract_type ASC NULLS FIRST,
+        contract_time ASC NULLS FIRST, created_at ASC NULLS FIRST, source ASC NULLS FIRST)
+        AS INTEGER) AS job_id
+FROM ({SILVER_JOBS})
+"""
+
+JOBS_DENORMALIZED = f"""
+SELECT job_id, job_title, company, location, source, category, salary_min, salary_max,
+       contract_type, contract_time, strftime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS created_at
+FROM ({_NUMBERED_JOBS})
+"""
+
+FIRST_TEN_JOBS = f"SELECT * FROM ({JOBS_DENORMALIZED}) ORDER BY job_id LIMIT 10"
+
+# Every record of the successful, parseable pages, with its 1-based position.
+_PAGE_ITEMS = """
+SELECT page_id, source, search_country, search_query, search_language, collection_date,
+       unnest(items) AS item, generate_subscripts(items, 1) AS position
+FROM (SELECT *, CAST(json_extract(body, CASE WHEN source = 'postings' THEN '$.results'
+                                             ELSE '$.items' END) AS JSON[]) AS items
+      FROM raw_pages
+      WHERE status = 200 AND source IN ('postings', 'repositories') AND json_valid(body)
+        AND json_type(body) = 'OBJECT'
+        AND json_type(json_extract(body, CASE WHEN source = 'postings' THEN '$.results'
+                                              ELSE '$.items' END)) = 'ARRAY')
+"""
+
+PAGE_RECORDS = f"""
+SELECT page_id, source, CAST(position AS INTEGER) AS position,
+       json_extract_string(item, '$.id') AS record_id
+FROM ({_PAGE_ITEMS})
+"""
+
+COLLECTED_POSTINGS = f"""
+SELECT json_extract_string(item, '$.id') AS id, json_extract_string(item, '$.title') AS title,
+       json_extract_string(item, '$.description') AS description,
+       json_extract_string(item, '$.company.display_name') AS company_display_name,
+       json_extract_string(item, '$.location.display_name') AS location_display_name,
+       json_extract_string(item, '$.category.label') AS category_label,
+       TRY_CAST(json_extract_string(item, '$.salary_min') AS DOUBLE) AS salary_min,
+       TRY_CAST(json_extract_string(item, '$.salary_max') AS DOUBLE) AS salary_max,
+       json_extract_string(item, '$.contract_type') AS contract_type,
+       json_extract_string(item, '$.created') AS created,
+       search_country, search_query, collection_date
+FROM ({_PAGE_ITEMS}) WHERE source = 'postings'
+"""
+
+COLLECTED_REPOSITORIES = f"""
+SELECT TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS id,
+       json_extract_string(item, '$.name') AS name,
+       json_extract_string(item, '$.full_name') AS full_name,
+       json_extract_string(item, '$.owner.login') AS owner_login,
+       json_extract_string(item, '$.language') AS language,
+       TRY_CAST(json_extract_string(item, '$.stargazers_count') AS BIGINT) AS stargazers_count,
+       TRY_CAST(json_extract_string(item, '$.forks_count') AS BIGINT) AS forks_count,
+       TRY_CAST(json_extract_string(item, '$.open_issues_count') AS BIGINT) AS open_issues_count,
+       json_extract_string(item, '$.created_at') AS created_at,
+       json_extract_string(item, '$.updated_at') AS updated_at,
+       json_extract_string(item, '$.pushed_at') AS pushed_at,
+       json_extract_string(item, '$.html_url') AS html_url, search_language, collection_date
+FROM ({_PAGE_ITEMS}) WHERE source = 'repositories'
+"""
+
+INGEST_MANIFEST = """
+SELECT source, collection_date,
+       CASE WHEN source = 'repositories' THEN search_language END AS search_language,
+       coalesce(list_sort(list_distinct(array_agg(search_country) FILTER (
+           WHERE search_country IS NOT NULL AND source = 'postings'))), []) AS countries,
+       coalesce(list_sort(list_distinct(array_agg(search_query) FILTER (
+           WHERE search_query IS NOT NULL AND source = 'postings'))), []) AS queries,
+       count(*) AS pages_requested,
+       CAST(sum(CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                      AND json_type(json_extract(body, CASE WHEN source = 'postings'
+                          THEN '$.results' ELSE '$.items' END)) = 'ARRAY'
+                THEN json_array_length(json_extract(body, CASE WHEN source = 'postings'
+                          THEN '$.results' ELSE '$.items' END))
+                ELSE 0 END) AS BIGINT) AS total_records
+FROM raw_pages GROUP BY 1, 2, 3
+"""
+
+PUBLISHED_MESSAGES = """
+SELECT id AS event_id, type AS event_type, repo.name AS repo_name, actor.login AS actor_login,
+       created_at,
+       strftime(polled_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN microsecond(polled_at AT TIME ZONE 'UTC') % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(microsecond(polled_at AT TIME ZONE 'UTC') % 1000000
+                                       AS VARCHAR), 6, '0') END AS collected_at
+FROM api_events
+"""
+
+CSV_ROUND_TRIP = """
+SELECT nullif(id, '') AS id, nullif(title, '') AS title, nullif(description, '') AS description,
+       nullif(company.display_name, '') AS company_display_name,
+       nullif(salary_min, '') AS salary_min, nullif(created, '') AS created
+FROM job_postings
+"""
+
+SURVEY_AS_DELIVERED = "SELECT * FROM survey_responses"
+
+DAY_ARCHIVE_AFTER_REWRITE = """
+SELECT collection_date, count(*) AS row_count
+FROM job_postings, (SELECT max(collection_date) AS latest FROM job_postings)
+WHERE collection_date <> latest OR right(id, 1) IN ('0', '2', '4', '6', '8')
+GROUP BY collection_date
+"""
+
+REPEATED_COMPANY_KEYS = f"""
+SELECT 'dim_company' AS table_name, 'company_id' AS key_column,
+       CAST(company_id AS VARCHAR) AS key_value, CAST(2 AS BIGINT) AS row_count
+FROM ({DIM_COMPANY}) WHERE company_id % 10 = 0
+UNION ALL
+SELECT 'dim_company', 'company_name', company_name, CAST(2 AS BIGINT)
+FROM ({DIM_COMPANY}) WHERE company_id % 10 = 0
+"""
+
+DANGLING_COMPANY_IDS = f"""
+SELECT job_id, company_id FROM ({FACT_JOBS}) WHERE company_id % 10 = 0
+"""
+
+SILVER_ROW_COUNTS = f"""
+SELECT 'silver_jobs' AS "table", CAST(count(*) AS BIGINT) AS row_count FROM ({SILVER_JOBS})
+UNION ALL SELECT 'silver_repositories', count(*) FROM ({SILVER_REPOSITORIES})
+UNION ALL SELECT 'silver_survey', count(*) FROM ({SILVER_SURVEY})
+"""
+
+GOLD_ROW_COUNTS = f"""
+SELECT 'jobs_by_location' AS "table", CAST(count(*) AS BIGINT) AS row_count
+FROM ({GOLD_JOBS_BY_LOCATION})
+UNION ALL SELECT 'salary_by_category', count(*) FROM ({GOLD_SALARY_BY_CATEGORY})
+UNION ALL SELECT 'github_language_popularity', count(*) FROM ({GOLD_LANGUAGE_POPULARITY})
+UNION ALL SELECT 'developer_salary_by_country', count(*) FROM ({GOLD_SALARY_BY_COUNTRY})
+"""
+
+PUBLISHED_GOLD_COUNTS = f"""
+SELECT 'gold_' || "table" AS table_name, row_count FROM ({GOLD_ROW_COUNTS})
+WHERE "table" IN ('jobs_by_location', 'salary_by_category')
+UNION ALL SELECT 'gold_github_language_popularity', row_count FROM ({GOLD_ROW_COUNTS})
+WHERE "table" = 'github_language_popularity'
+UNION ALL SELECT 'gold_developer_salary_by_country', row_count FROM ({GOLD_ROW_COUNTS})
+WHERE "table" = 'developer_salary_by_country'
+"""
+
+WAREHOUSE_ROW_COUNTS = f"""
+SELECT 'dim_company' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({DIM_COMPANY})
+UNION ALL SELECT 'dim_location', count(*) FROM ({DIM_LOCATION})
+UNION ALL SELECT 'dim_source', count(*) FROM ({DIM_SOURCE})
+UNION ALL SELECT 'dim_category', count(*) FROM ({DIM_CATEGORY})
+UNION ALL SELECT 'fact_jobs', count(*) FROM ({SILVER_JOBS})
+UNION ALL {PUBLISHED_GOLD_COUNTS}
+"""
+
+# The twelve warehouse tables as declared, all empty.
+EMPTY_WAREHOUSE = """
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type,
+       CAST(0 AS BIGINT) AS row_count
+FROM (VALUES
+  ('dim_company', 'company_id', 1, 'IntegerType'), ('dim_company', 'company_name', 2, 'StringType'),
+  ('dim_location', 'location_id', 1, 'IntegerType'),
+  ('dim_location', 'location_name', 2, 'StringType'),
+  ('dim_source', 'source_id', 1, 'IntegerType'), ('dim_source', 'source_name', 2, 'StringType'),
+  ('dim_category', 'category_id', 1, 'IntegerType'),
+  ('dim_category', 'category_name', 2, 'StringType'),
+  ('fact_jobs', 'job_id', 1, 'IntegerType'), ('fact_jobs', 'job_title', 2, 'StringType'),
+  ('fact_jobs', 'company_id', 3, 'IntegerType'), ('fact_jobs', 'location_id', 4, 'IntegerType'),
+  ('fact_jobs', 'source_id', 5, 'IntegerType'), ('fact_jobs', 'category_id', 6, 'IntegerType'),
+  ('fact_jobs', 'salary_min', 7, 'DoubleType'), ('fact_jobs', 'salary_max', 8, 'DoubleType'),
+  ('fact_jobs', 'contract_type', 9, 'StringType'),
+  ('fact_jobs', 'contract_time', 10, 'StringType'),
+  ('fact_jobs', 'created_at', 11, 'StringType'),
+  ('gold_jobs_by_location', 'location', 1, 'StringType'),
+  ('gold_jobs_by_location', 'job_count', 2, 'IntegerType'),
+  ('gold_salary_by_category', 'category', 1, 'StringType'),
+  ('gold_salary_by_category', 'job_count', 2, 'IntegerType'),
+  ('gold_salary_by_category', 'avg_salary_min', 3, 'DoubleType'),
+  ('gold_salary_by_category', 'avg_salary_max', 4, 'DoubleType'),
+  ('gold_salary_by_category', 'min_salary', 5, 'DoubleType'),
+  ('gold_salary_by_category', 'max_salary', 6, 'DoubleType'),
+  ('gold_github_language_popularity', 'language', 1, 'StringType'),
+  ('gold_github_language_popularity', 'repo_count', 2, 'IntegerType'),
+  ('gold_github_language_popularity', 'avg_stars', 3, 'DoubleType'),
+  ('gold_github_language_popularity', 'max_stars', 4, 'IntegerType'),
+  ('gold_developer_salary_by_country', 'country', 1, 'StringType'),
+  ('gold_developer_salary_by_country', 'developer_count', 2, 'IntegerType'),
+  ('gold_developer_salary_by_country', 'avg_salary_yearly', 3, 'DoubleType'),
+  ('github_events_stream', 'event_id', 1, 'StringType'),
+  ('github_events_stream', 'event_type', 2, 'StringType'),
+  ('github_events_stream', 'repo_name', 3, 'StringType'),
+  ('github_events_stream', 'actor_login', 4, 'StringType'),
+  ('github_events_stream', 'created_at', 5, 'StringType'),
+  ('github_events_stream', 'source', 6, 'StringType'),
+  ('github_event_type_stats', 'event_type', 1, 'StringType'),
+  ('github_event_type_stats', 'event_count', 2, 'IntegerType'),
+  ('github_repo_activity', 'repo_name', 1, 'StringType'),
+  ('github_repo_activity', 'event_count', 2, 'IntegerType')
+) AS t(table_name, column_name, position, data_type)
+"""
+
+STREAM_SINK_SIZES = f"""
+SELECT 'silver_events' AS sink, CAST(count(*) AS BIGINT) AS row_count FROM ({PARSED_EVENTS})
+UNION ALL SELECT 'github_events_stream', count(*) FROM ({PARSED_EVENTS})
+UNION ALL SELECT 'github_event_type_stats', count(*) FROM ({EVENT_TYPE_COUNTS})
+UNION ALL SELECT 'github_repo_activity', count(*) FROM ({REPO_ACTIVITY})
+"""
+
+BOTH_EVENT_COUNTS = f"""
+SELECT 'github_event_type_stats' AS table_name, event_type AS group_value,
+       CAST(event_count AS INTEGER) AS event_count FROM ({EVENT_TYPE_COUNTS})
+UNION ALL
+SELECT 'github_repo_activity', repo_name, CAST(event_count AS INTEGER) FROM ({REPO_ACTIVITY})
+"""
+
+
 def _int_counts(sql: str, count: str) -> str:
     cols = "* REPLACE (CAST(" + count + " AS INTEGER) AS " + count + ")"
     return f"SELECT {cols} FROM ({sql})"
@@ -207,4 +423,25 @@ def reference_sql() -> dict[str, str]:
         "rank_active_repos": _int_counts(REPO_ACTIVITY, "event_count"),
         "list_events": FIRST_HUNDRED_EVENTS,
         "flatten_records": FLATTENED_POSTINGS,
+        "jobs_denormalized": JOBS_DENORMALIZED,
+        "list_jobs": FIRST_TEN_JOBS,
+        "unnest_pages": PAGE_RECORDS,
+        "collect_postings": COLLECTED_POSTINGS,
+        "collect_repositories": COLLECTED_REPOSITORIES,
+        "ingest_manifest": INGEST_MANIFEST,
+        "publish_events": PUBLISHED_MESSAGES,
+        "bronze_csv_round_trip": CSV_ROUND_TRIP,
+        "load_survey_file": SURVEY_AS_DELIVERED,
+        "bronze_to_silver": SILVER_ROW_COUNTS,
+        "build_gold": GOLD_ROW_COUNTS,
+        "publish_gold": PUBLISHED_GOLD_COUNTS,
+        "load_warehouse": WAREHOUSE_ROW_COUNTS,
+        "warehouse_reset": EMPTY_WAREHOUSE,
+        "stream_github_events": STREAM_SINK_SIZES,
+        "snapshot_event_counts": BOTH_EVENT_COUNTS,
+        "rebuild_event_counts": BOTH_EVENT_COUNTS,
+        "restart_event_counts": EVENT_TYPE_COUNTS,
+        "rewrite_collection_day": DAY_ARCHIVE_AFTER_REWRITE,
+        "unique_violations": REPEATED_COMPANY_KEYS,
+        "foreign_key_violations": DANGLING_COMPANY_IDS,
     }
