@@ -136,3 +136,30 @@ def foreign_key_violations(fact: DataFrame, fact_key: str, dimension: DataFrame,
     return (fact.where(F.col(key).isNotNull())
                 .join(dim_keys, key, "left_anti")
                 .select(fact_key, key))
+
+
+def foreign_key_report(fact: DataFrame, fact_key: str, dimensions: dict[str, DataFrame],
+                       broadcast: dict[str, bool] | None = None) -> DataFrame:
+    """Dangling foreign keys of several dimensions in one pass over the fact.
+
+    ``dimensions`` maps each foreign-key column of ``fact`` to its dimension
+    (which has a column of the same name).  Each lookup marks matched keys;
+    rows with a non-null key and no mark are reported as ``key_column,
+    fact_key, key_value``.  Broadcast lookups keep the whole check to a single
+    scan of the fact.
+    """
+    broadcast = broadcast or {}
+    probe = fact.select(fact_key, *dimensions)
+    for key, dim in dimensions.items():
+        marks = dim.select(F.col(key).alias(f"_fk_{key}")).distinct().withColumn(
+            f"_ok_{key}", F.lit(True))
+        if broadcast.get(key, False):
+            marks = F.broadcast(marks)
+        probe = (probe.join(marks, probe[key] == marks[f"_fk_{key}"], "left")
+                      .drop(f"_fk_{key}"))
+    dangling = F.array(*[
+        F.when(F.col(key).isNotNull() & F.col(f"_ok_{key}").isNull(),
+               F.struct(F.lit(key).alias("key_column"), F.col(key).alias("key_value")))
+        for key in dimensions])
+    return (probe.select(fact_key, F.explode(F.array_compact(dangling)).alias("v"))
+                 .select("v.key_column", fact_key, "v.key_value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlake.operators import clean, marts
-from talentlake.operators.keys import foreign_key_violations, unique_violations
+from talentlake.operators.keys import foreign_key_report, unique_violations
 from talentlake.operators.warehouse import dimensions_with_sizes, fact_jobs
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
 from talentlake.session import run_concurrently
@@ -150,19 +150,19 @@ class ConstraintViolation(RuntimeError):
 def constraint_report(dims: Mapping[str, DataFrame], fact: DataFrame,
                       broadcast: Mapping[str, bool]) -> DataFrame:
     """Every key violation of the star schema as ``table_name, key_column,
-    key_value, row_count``; foreign keys report the fact's ``job_id`` and the
-    dangling id with a ``row_count`` of 1."""
+    key_value, row_count``.  Dangling foreign keys report ``job_id=<id>``
+    as the value, with a ``row_count`` of 1; all four are found in one pass
+    over the fact."""
     parts = [unique_violations("fact_jobs", fact, "job_id", primary=True)]
     for d in DIMENSIONS:
         dim = dims[d]
         parts.append(unique_violations(f"dim_{d}", dim, f"{d}_id", primary=True))
         parts.append(unique_violations(f"dim_{d}", dim, f"{d}_name", primary=False))
-        fk = foreign_key_violations(fact, "job_id", dim, f"{d}_id", broadcast.get(d, False))
-        parts.append(fk.select(F.lit("fact_jobs").alias("table_name"),
-                               F.lit(f"{d}_id").alias("key_column"),
-                               F.concat_ws("=", F.lit("job_id"), F.col("job_id").cast("string"),
-                                           ).alias("key_value"),
-                               F.lit(1).cast("long").alias("row_count")))
+    fk = foreign_key_report(fact, "job_id", {f"{d}_id": dims[d] for d in DIMENSIONS},
+                            {f"{d}_id": broadcast.get(d, False) for d in DIMENSIONS})
+    parts.append(fk.select(F.lit("fact_jobs").alias("table_name"), "key_column",
+                           F.concat(F.lit("job_id="), F.col("job_id").cast("string"))
+                           .alias("key_value"), F.lit(1).cast("long").alias("row_count")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

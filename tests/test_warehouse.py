@@ -144,3 +144,15 @@ def test_top_repos_threshold(spark):
                                      "full_name string, language string, stars int")
     got = [tuple(r) for r in serving.top_repos_per_language(df, k=1).collect()]
     assert got == [("python", 1, 2, "b", "o/b", 11)]
+
+
+def test_foreign_key_report_single_pass(spark):
+    from talentlake.operators.keys import foreign_key_report
+    fact = spark.createDataFrame([(1, 1, 5), (2, 9, None), (3, None, 7), (4, 9, 6)],
+                                 "job_id int, company_id int, location_id int")
+    company = spark.createDataFrame([(1,), (2,)], "company_id int")
+    location = spark.createDataFrame([(5,), (6,)], "location_id int")
+    got = {tuple(r) for r in foreign_key_report(
+        fact, "job_id", {"company_id": company, "location_id": location},
+        {"company_id": True}).collect()}
+    assert got == {("company_id", 2, 9), ("company_id", 4, 9), ("location_id", 3, 7)}
