@@ -76,3 +76,36 @@ def distinct_events_by_type(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("event_id", rsd).alias("_approx"))
     return out.select("event_type", "event_count",
                       F.least("_approx", "event_count").alias("distinct_events"))
+
+
+def language_demand(survey: DataFrame, missing: str = "NA") -> DataFrame:
+    """Per language: respondents who use it and respondents who want to use it.
+
+    The two semicolon lists are split, each token trimmed of spaces; a
+    language named twice in one answer counts once, and the survey's
+    ``NA`` marker and empty tokens are not languages.  Exploding and counting
+    is a partial-then-final aggregate, so popular languages are pre-counted in
+    every task.
+    """
+    def tokens(column: str):
+        parts = F.transform(F.split(F.coalesce(F.col(column), F.lit("")), ";"),
+                            lambda t: F.btrim(t, F.lit(" ")))
+        return F.array_distinct(F.filter(parts, lambda t: (t != F.lit("")) & (t != F.lit(missing))))
+
+    used = survey.select(F.explode(tokens("languages_used")).alias("language"),
+                         F.lit(1).alias("u"), F.lit(0).alias("w"))
+    wanted = survey.select(F.explode(tokens("languages_wanted")).alias("language"),
+                           F.lit(0).alias("u"), F.lit(1).alias("w"))
+    return (used.unionByName(wanted).groupBy("language")
+                .agg(F.sum("u").cast("long").alias("developers_using"),
+                     F.sum("w").cast("long").alias("developers_wanting")))
+
+
+def salary_by_contract(jobs: DataFrame) -> DataFrame:
+    """For postings that state a lower salary bound, per contract type and time:
+    count and mean of both bounds.  Null is a group in each key."""
+    return (jobs.where(F.col("salary_min").isNotNull())
+                .groupBy("contract_type", "contract_time")
+                .agg(F.count(F.lit(1)).alias("job_count"),
+                     F.avg("salary_min").alias("avg_salary_min"),
+                     F.avg("salary_max").alias("avg_salary_max")))

@@ -223,3 +223,13 @@ def top_repos_per_language(spark: SparkSession, folder: str) -> DataFrame:
     return serving.top_repos_per_language(silver_repositories(spark, folder))
 
 
+
+
+def language_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey languages: respondents using each and respondents wanting it."""
+    return marts.language_demand(silver_survey(spark, folder))
+
+
+def salary_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary figures of postings per contract type and contract time."""
+    return marts.salary_by_contract(silver_jobs(spark, folder))

@@ -385,6 +385,28 @@ SELECT 'github_repo_activity', repo_name, CAST(event_count AS INTEGER) FROM ({RE
 """
 
 
+LANGUAGE_DEMAND = f"""
+WITH s AS ({SILVER_SURVEY}),
+u AS (SELECT DISTINCT developer_row, trim(tok, ' ') AS language
+      FROM (SELECT row_number() OVER () AS developer_row,
+                   unnest(string_split(coalesce(languages_used, ''), ';')) AS tok FROM s)),
+w AS (SELECT DISTINCT developer_row, trim(tok, ' ') AS language
+      FROM (SELECT row_number() OVER () AS developer_row,
+                   unnest(string_split(coalesce(languages_wanted, ''), ';')) AS tok FROM s)),
+both_sides AS (SELECT language, 1 AS u, 0 AS w FROM u UNION ALL
+               SELECT language, 0, 1 FROM w)
+SELECT language, CAST(sum(u) AS BIGINT) AS developers_using,
+       CAST(sum(w) AS BIGINT) AS developers_wanting
+FROM both_sides WHERE language <> '' AND language <> 'NA' GROUP BY language
+"""
+
+SALARY_BY_CONTRACT = f"""
+SELECT contract_type, contract_time, count(*) AS job_count, avg(salary_min) AS avg_salary_min,
+       avg(salary_max) AS avg_salary_max
+FROM ({SILVER_JOBS}) WHERE salary_min IS NOT NULL GROUP BY contract_type, contract_time
+"""
+
+
 def _int_counts(sql: str, count: str) -> str:
     cols = "* REPLACE (CAST(" + count + " AS INTEGER) AS " + count + ")"
     return f"SELECT {cols} FROM ({sql})"
@@ -444,4 +466,6 @@ def reference_sql() -> dict[str, str]:
         "rewrite_collection_day": DAY_ARCHIVE_AFTER_REWRITE,
         "unique_violations": REPEATED_COMPANY_KEYS,
         "foreign_key_violations": DANGLING_COMPANY_IDS,
+        "language_demand": LANGUAGE_DEMAND,
+        "salary_by_contract": SALARY_BY_CONTRACT,
     }

@@ -151,3 +151,13 @@ def test_nan_ranks_above_numbers(spark):
     assert out["A"].min_salary == 5.0 and math.isnan(out["A"].max_salary)
     assert math.isnan(out["A"].avg_salary_min)
     assert math.isnan(out["B"].min_salary) and out["B"].max_salary is None
+
+
+def test_language_demand_counts_each_answer_once(spark):
+    rows = [(1, None, None, None, None, None, None, "Python; SQL;Python", "Rust;NA", None),
+            (2, None, None, None, None, None, None, "NA", " Python;;", None),
+            (3, None, None, None, None, None, None, None, None, None)]
+    survey = clean.silver_survey(spark.createDataFrame(rows, SURVEY))
+    got = {r.language: (r.developers_using, r.developers_wanting)
+           for r in marts.language_demand(survey).collect()}
+    assert got == {"Python": (1, 1), "SQL": (1, 0), "Rust": (0, 1)}
