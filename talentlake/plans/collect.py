@@ -13,9 +13,15 @@ from talentlake.sources.files import CSV_OPTIONS, archive_delivery, raw_json_sna
 
 def _land(lake: Lake, archive_name: str, archive: DataFrame, archive_keys: list[str],
           bronze_name: str, bronze: DataFrame) -> int:
-    """Archive raw records by day, then replace bronze unless the run found nothing."""
+    """Archive raw records by day, then replace bronze unless the run found nothing.
+
+    An empty run never replaces existing bronze; if there is none yet, the
+    bronze table is declared empty so later stages see zero rows.
+    """
     raw_json_snapshot(lake.raw, archive_name, archive, archive_keys)
     if bronze.isEmpty():
+        if not lake.bronze.exists(bronze_name):
+            lake.bronze.declare(bronze_name, bronze.schema, fmt="csv", options=CSV_OPTIONS)
         return 0
     return lake.bronze.replace(bronze_name, bronze, fmt="csv", options=CSV_OPTIONS)
 
@@ -82,9 +88,6 @@ def daily_refresh(spark: SparkSession, lake: Lake, pages: DataFrame, survey_path
         "repositories": lambda: collect_repositories(lake, pages),
         "survey": lambda: load_survey_file(spark, lake, survey_path, date, survey_format),
     })
-    missing = [n for n in ("job_postings", "repositories") if not lake.bronze.exists(n)]
-    if missing:
-        raise RuntimeError(f"no bronze input yet for {missing}; nothing to refresh")
     silver = stages.bronze_to_silver(lake, lake.bronze.table("job_postings"),
                                      lake.bronze.table("repositories"),
                                      lake.bronze.table("survey_responses"))
