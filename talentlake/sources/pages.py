@@ -44,9 +44,14 @@ RECORD_SCHEMA = {"postings": POSTING_RECORD, "repositories": REPOSITORY_RECORD}
 
 def page_list(body: Column, list_field: str, record: T.StructType) -> Column:
     """The record list of a page body; null when the body is not valid JSON or
-    the list is absent."""
-    parsed = F.from_json(body, T.StructType([T.StructField(list_field, T.ArrayType(record))]))
-    return parsed.getField(list_field)
+    the list is absent.
+
+    The list is first read as raw JSON elements and each element is then
+    parsed on its own, so one element of an unexpected shape becomes a row of
+    nulls instead of voiding the whole page.
+    """
+    raw = F.from_json(body, T.StructType([T.StructField(list_field, T.ArrayType(T.StringType()))]))
+    return F.transform(raw.getField(list_field), lambda e: F.from_json(e, record))
 
 
 def usable(pages: DataFrame) -> Column:

@@ -174,3 +174,16 @@ def test_missing_survey_file_fails(spark):
     except FileNotFoundError:
         return
     raise AssertionError("a missing survey file must fail")
+
+
+def test_odd_list_elements_each_give_one_row(spark):
+    at = datetime(2024, 1, 2)
+    body = '{"results": [null, 5, {"id": 12, "company": "not an object"}, {"id": "13"}]}'
+    df = spark.createDataFrame([(9, "postings", "20240102", "fr", "q", None, 1, 200, at, body)],
+                               PAGES)
+    got = sorted(tuple(r) for r in ingest.unnest_pages(df).collect())
+    assert got == [(9, "postings", 1, None), (9, "postings", 2, None),
+                   (9, "postings", 3, "12"), (9, "postings", 4, "13")]
+    rows = ingest.posting_bronze(ingest.posting_archive(df)).collect()
+    assert len(rows) == 4
+    assert [r.company_display_name for r in rows] == [None, None, None, None]
