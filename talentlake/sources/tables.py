@@ -204,8 +204,11 @@ class TableStore:
         def location(spec):
             return version + "/" + "/".join(f"{p}={spec[p]}" for p in partition_by)
 
+        # One written partition (a micro-batch) looks up just itself, so a long
+        # stream does not list all of its earlier batches on every batch.
+        only = specs[0] if len(specs) == 1 else None
         current = {tuple(str(spec.get(p)) for p in partition_by)
-                   for spec in self._partitions(name, partition_by)}
+                   for spec in self._partitions(name, partition_by, only)}
         fresh = [s for s in specs if tuple(str(s[p]) for p in partition_by) not in current]
         for spec in specs:
             if spec not in fresh:
@@ -216,9 +219,15 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def _partitions(self, name: str, partition_by: Sequence[str]) -> list[dict]:
-        """Partition specs registered for ``name`` (catalog metadata only)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+    def _partitions(self, name: str, partition_by: Sequence[str],
+                    only: dict | None = None) -> list[dict]:
+        """Partition specs registered for ``name`` (catalog metadata only),
+        optionally just the one matching ``only``."""
+        where = ""
+        if only is not None:
+            where = " PARTITION (" + ", ".join(f"{_quote(p)} = {_literal(only[p])}"
+                                               for p in partition_by) + ")"
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}{where}").collect()
         specs = []
         for r in rows:
             spec = {}

@@ -173,3 +173,17 @@ def test_salary_quantiles_rank_error(spark):
             target = q * n
             assert not math.isnan(v)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_collection_date_and_iso_text_ignore_session_zone(spark):
+    from talentlake.functions import collection_date_text, utc_iso_seconds
+    at = datetime(2024, 3, 31, 23, 30, 5, 250000, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(at,), (None,)], "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = [tuple(r) for r in df.select(collection_date_text("ts"), utc_iso_seconds("ts"),
+                                           ev.utc_iso_text("ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("20240331", "2024-03-31T23:30:05Z", "2024-03-31T23:30:05.250000"),
+                   (None, None, None)]
