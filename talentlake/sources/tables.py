@@ -62,8 +62,14 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} "
-                  f"LOCATION '{self.root}/_catalog'")
+        self._created = False
+
+    def _ensure_database(self) -> None:
+        """Create the catalog database on first use, so unused layers cost nothing."""
+        if not self._created:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} "
+                           f"LOCATION '{self.root}/_catalog'")
+            self._created = True
 
     # -- naming ---------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -73,6 +79,8 @@ class TableStore:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
     def exists(self, name: str) -> bool:
+        if not self._created and not self.spark.catalog.databaseExists(self.database):
+            return False
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- definition -----------------------------------------------------------
@@ -84,6 +92,7 @@ class TableStore:
         Dropping only removes the catalog entry; the files of earlier versions
         are left where they are and the new table starts in a fresh folder.
         """
+        self._ensure_database()
         if replace:
             self.drop(name)
         elif self.exists(name):
@@ -143,6 +152,7 @@ class TableStore:
 
     def declare_view(self, name: str, query: str) -> None:
         """Create or replace a view ``name`` over tables of this store."""
+        self._ensure_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def drop(self, name: str) -> None:
