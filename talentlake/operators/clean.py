@@ -18,6 +18,7 @@ from talentlake.functions import (
     safe_int,
     trim_spaces,
 )
+from talentlake.operators.columns import require_not_null, tag_source
 from talentlake.operators.dedup import dedup_by_key, dedup_rows
 
 SILVER_JOBS = T.StructType([
@@ -47,10 +48,9 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna") -> DataFrame:
     parsed safely and ``created`` becomes a UTC timestamp.
     """
     deduped = dedup_rows(bronze)
-    company = field_or_flat(deduped, "company", "display_name")
-    title = _opt(deduped, "title")
-    kept = deduped.where(title.isNotNull() & company.isNotNull())
-    return kept.select(
+    kept = require_not_null(deduped, [_opt(deduped, "title"),
+                                      field_or_flat(deduped, "company", "display_name")])
+    return tag_source(kept.select(
         trim_spaces(lower_text(_opt(kept, "title"))).alias("job_title"),
         trim_spaces(field_or_flat(kept, "company", "display_name")).alias("company"),
         trim_spaces(field_or_flat(kept, "location", "display_name")).alias("location"),
@@ -60,8 +60,7 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna") -> DataFrame:
         trim_spaces(_opt(kept, "contract_type")).alias("contract_type"),
         trim_spaces(_opt(kept, "contract_time")).alias("contract_time"),
         parse_utc_timestamp(_opt(kept, "created")).alias("created_at"),
-        F.lit(source).alias("source"),
-    )
+    ), source)
 
 
 def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
@@ -82,8 +81,8 @@ def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
         F.col("_stars").desc_nulls_last(),
         F.col("search_language").asc_nulls_last(),
     ])
-    kept = latest.where(F.col("name").isNotNull() & F.col("language").isNotNull())
-    return kept.select(
+    kept = require_not_null(latest, ["name", "language"])
+    return tag_source(kept.select(
         F.col("id").cast("long").alias("repository_id"),
         trim_spaces("name").alias("repository_name"),
         trim_spaces("full_name").alias("full_name"),
@@ -96,8 +95,7 @@ def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
         parse_utc_timestamp(_opt(kept, "pushed_at")).alias("pushed_at"),
         _opt(kept, "html_url").alias("html_url"),
         trim_spaces(field_or_flat(kept, "owner", "login")).alias("owner"),
-        F.lit(source).alias("source"),
-    )
+    ), source)
 
 
 def silver_survey(bronze: DataFrame, source: str = "stackoverflow") -> DataFrame:
@@ -106,8 +104,8 @@ def silver_survey(bronze: DataFrame, source: str = "stackoverflow") -> DataFrame
     The text ``NA`` stays ``NA`` in answers (only the pay becomes null), case
     is never changed and the two language lists pass through untouched.
     """
-    kept = bronze.where(F.col("ResponseId").isNotNull())
-    return kept.select(
+    kept = require_not_null(bronze, ["ResponseId"])
+    return tag_source(kept.select(
         F.col("ResponseId").cast("long").alias("developer_id"),
         trim_spaces("Country").alias("country"),
         trim_spaces("Employment").alias("employment"),
@@ -118,5 +116,4 @@ def silver_survey(bronze: DataFrame, source: str = "stackoverflow") -> DataFrame
         F.col("LanguageHaveWorkedWith").alias("languages_used"),
         F.col("LanguageWantToWorkWith").alias("languages_wanted"),
         trim_spaces("Industry").alias("industry"),
-        F.lit(source).alias("source"),
-    )
+    ), source)

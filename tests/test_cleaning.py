@@ -161,3 +161,16 @@ def test_language_demand_counts_each_answer_once(spark):
     got = {r.language: (r.developers_using, r.developers_wanting)
            for r in marts.language_demand(survey).collect()}
     assert got == {"Python": (1, 1), "SQL": (1, 0), "Rust": (0, 1)}
+
+
+def test_project_rename_and_required_columns(spark):
+    from talentlake.operators.columns import project_rename, require_not_null
+    flat = spark.createDataFrame([("a", 1.0), (None, float("nan"))],
+                                 "`company.display_name` string, v double")
+    out = project_rename(flat, {"company.display_name": "company", "v": "value"})
+    assert out.columns == ["company", "value"]
+    kept = require_not_null(out, ["value"]).collect()
+    assert len(kept) == 2
+    assert require_not_null(out, ["company", "value"]).count() == 1
+    nested = spark.createDataFrame([(("x",),)], "company struct<display_name: string>")
+    assert project_rename(nested, {"company.display_name": "c"}).first().c == "x"
