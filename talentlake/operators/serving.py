@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.operators.warehouse import jobs_denormalized
+from talentlake.functions import utc_iso_seconds
+from talentlake.operators.warehouse import FACT_ORDER, jobs_denormalized
 
 MAX_LIST_LIMIT = 100
 
@@ -76,6 +77,25 @@ def list_jobs(fact: DataFrame, dims: dict[str, DataFrame], limit: int = 10) -> D
     return jobs_denormalized(first, dims, broadcast=small).orderBy("job_id")
 
 
+def first_jobs(silver_jobs: DataFrame, limit: int = 10) -> DataFrame:
+    """The postings with the ``limit`` smallest job ids, straight from silver.
+
+    Job ids follow the silver columns in order, so the first ``limit`` ids
+    belong to the first ``limit`` silver rows in that order (identical rows
+    are interchangeable).  A top-k keeps at most ``limit`` rows per partition,
+    so this never numbers the whole table.  Same columns as :func:`list_jobs`.
+    """
+    check_limit(limit)
+    order = [F.col(c).asc_nulls_first() for c in FACT_ORDER]
+    first = silver_jobs.orderBy(*order).limit(limit)
+    w = Window.orderBy(*order)
+    return (first.withColumn("job_id", F.row_number().over(w).cast("int"))
+                 .select("job_id", "job_title", "company", "location", "source", "category",
+                         "salary_min", "salary_max", "contract_type", "contract_time",
+                         utc_iso_seconds("created_at").alias("created_at"))
+                 .orderBy("job_id"))
+
+
 def list_events(events: DataFrame, n: int = 100,
                 columns: Sequence[str] = ("event_id", "event_type", "repo_name",
                                           "actor_login", "created_at", "source")) -> DataFrame:

@@ -145,9 +145,8 @@ def jobs_denormalized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_jobs(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
-    serving.check_limit(limit)
-    fact, dims, _ = star_schema(spark, folder)
-    return serving.list_jobs(fact, dims, limit)
+    """The first postings of the star schema, with names, under a bounded limit."""
+    return serving.first_jobs(silver_jobs(spark, folder), limit)
 
 
 def list_companies(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,3 +156,14 @@ def test_foreign_key_report_single_pass(spark):
         fact, "job_id", {"company_id": company, "location_id": location},
         {"company_id": True}).collect()}
     assert got == {("company_id", 2, 9), ("company_id", 4, 9), ("location_id", 3, 7)}
+
+
+def test_first_jobs_equal_published_listing(spark):
+    folder = data_dir("sf0.01")
+    silver = jobs.silver_jobs(spark, folder)
+    dims, broadcast = dimensions_with_sizes(silver)
+    fact = fact_jobs(silver, dims, broadcast)
+    for limit in (1, 10, 100):
+        published = serving.list_jobs(fact, dims, limit).collect()
+        direct = serving.first_jobs(silver, limit).collect()
+        assert [repr(tuple(r)) for r in direct] == [repr(tuple(r)) for r in published]
