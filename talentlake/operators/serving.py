@@ -68,13 +68,18 @@ def list_jobs(fact: DataFrame, dims: dict[str, DataFrame], limit: int = 10) -> D
     """The ``limit`` postings with the smallest job ids, with names, in id order.
 
     The limit is taken on the fact before the dimension lookups, as a top-k
-    that keeps at most ``limit`` rows per partition, so the joins only see
-    ``limit`` rows.  Limits outside 1..100 are rejected.
+    that keeps at most ``limit`` rows per partition.  Each dimension is then
+    cut down to the ids those rows use (a semi-join against at most ``limit``
+    broadcast ids), and only those few names are broadcast back.  Limits
+    outside 1..100 are rejected.
     """
     check_limit(limit)
     first = fact.orderBy("job_id").limit(limit)
-    small = {d: True for d in dims}
-    return jobs_denormalized(first, dims, broadcast=small).orderBy("job_id")
+    used = {}
+    for d, dim in dims.items():
+        ids = F.broadcast(first.select(f"{d}_id").where(F.col(f"{d}_id").isNotNull()).distinct())
+        used[d] = dim.join(ids, f"{d}_id", "left_semi")
+    return jobs_denormalized(first, used, broadcast={d: True for d in dims}).orderBy("job_id")
 
 
 def first_jobs(silver_jobs: DataFrame, limit: int = 10) -> DataFrame:
