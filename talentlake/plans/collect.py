@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.operators import ingest
+from talentlake.plans import stages
 from talentlake.plans.stages import Lake
-from talentlake.session import materialize
+from talentlake.session import materialize, run_concurrently
 from talentlake.sources.files import CSV_OPTIONS, archive_delivery, raw_json_snapshot
 
 
@@ -80,9 +81,6 @@ def daily_refresh(spark: SparkSession, lake: Lake, pages: DataFrame, survey_path
     warehouse.  Returns ``stage, table_name, row_count`` for every table the
     run wrote.
     """
-    from talentlake.plans import stages
-    from talentlake.session import run_concurrently
-
     run_concurrently({
         "postings": lambda: collect_postings(lake, pages),
         "repositories": lambda: collect_repositories(lake, pages),

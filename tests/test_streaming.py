@@ -187,3 +187,19 @@ def test_collection_date_and_iso_text_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [("20240331", "2024-03-31T23:30:05Z", "2024-03-31T23:30:05.250000"),
                    (None, None, None)]
+
+
+def test_job_ends_when_any_query_stops(spark, scratch):
+    import threading
+    topic = _stage_topic(spark, scratch, "any_topic", [0])
+    lake = Lake(spark, f"{scratch}/any_lake")
+    parsed = ev.parse_events(_stream(spark, topic))
+    trigger = {"processingTime": "1 second"}
+    first = snapshot_sink(ev.event_type_counts(parsed), lake.gold, "a", f"{scratch}/any_a", trigger)
+    second = snapshot_sink(ev.repo_activity(parsed), lake.gold, "b", f"{scratch}/any_b", trigger)
+    first.processAllAvailable()
+    timer = threading.Timer(1.0, first.stop)
+    timer.start()
+    await_queries(spark, [first, second], until="any")
+    timer.join()
+    assert not first.isActive and not second.isActive
