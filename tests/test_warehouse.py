@@ -1,10 +1,8 @@
 """Star schema, keys and constraints.  Small rows here are made up for the tests."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentlake.operators import serving
 from talentlake.operators.keys import dense_ids, foreign_key_violations, unique_violations
