@@ -1,5 +1,7 @@
 """Each job with reference SQL returns the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from talentlake.plans import collect_jobs, jobs, stream_jobs
@@ -15,7 +17,7 @@ def job(name):
     return None
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", os.environ.get("REFERENCE_SCALES", "sf0.01,odd").split(","))
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
