@@ -53,7 +53,9 @@ def dimension(silver_jobs: DataFrame, column: str, name: str | None = None) -> D
     return dense_ids(values, [f"{name}_name"], f"{name}_id")
 
 
-def dimensions_with_sizes(silver_jobs: DataFrame) -> tuple[dict[str, DataFrame], dict[str, bool]]:
+def dimensions_with_sizes(silver_jobs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                          max_bytes: int = BROADCAST_MAX_BYTES
+                          ) -> tuple[dict[str, DataFrame], dict[str, bool]]:
     """The four dimensions of the posting star schema and whether each may be broadcast.
 
     All four are numbered in one pass: the (dimension, name) pairs are made
@@ -68,7 +70,7 @@ def dimensions_with_sizes(silver_jobs: DataFrame) -> tuple[dict[str, DataFrame],
     dims = {d: numbered.where(F.col("dim") == d).select(F.col("id").alias(f"{d}_id"),
                                                          F.col("name").alias(f"{d}_name"))
             for d in DIMENSIONS}
-    broadcast = {d: small_enough(stats.rows.get(d, 0), stats.bytes.get(d, 0))
+    broadcast = {d: small_enough(stats.rows.get(d, 0), stats.bytes.get(d, 0), max_rows, max_bytes)
                  for d in DIMENSIONS}
     return dims, broadcast
 
