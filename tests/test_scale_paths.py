@@ -64,3 +64,15 @@ def test_cleaning_rerun_gives_same_tables(spark):
     second = stages.bronze_to_silver(lake, *tables).collect()
     assert first == second
     assert {n: _rows(lake.silver.table(n)) for n in snap} == snap
+
+
+def test_empty_silver_loads_empty_warehouse(spark):
+    folder = data_dir("sf0.01")
+    empty = jobs.silver_jobs(spark, folder).limit(0)
+    lake = jobs.new_lake(spark, "test_empty_load")
+    gold = jobs._gold(spark, folder)
+    counts = {r.table_name: r.row_count for r in
+              stages.load_warehouse(lake.warehouse, empty, gold).collect()}
+    assert counts["fact_jobs"] == 0 and counts["dim_company"] == 0
+    assert counts["gold_salary_by_category"] > 0
+    assert lake.warehouse.table("fact_jobs").count() == 0
