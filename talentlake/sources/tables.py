@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,22 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: Directory name Spark uses for a null (or empty) partition value.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Characters Spark percent-encodes in partition directory names.
+_ESCAPED = {chr(c) for c in range(0x01, 0x20)} | set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _dir_value(value) -> str:
+    """A partition value as it appears in a directory name written by Spark."""
+    if value is None or value == "":
+        return DEFAULT_PARTITION
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+
+
 def _literal(value) -> str:
-    if value is None:
-        raise ValueError("partition values must not be null")
+    if value is None or value == "":
+        return "NULL"
     if isinstance(value, (int, float)):
         return str(value)
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -192,7 +206,7 @@ class TableStore:
                     .write.partitionBy(*partition_by).format(fmt).save(version))
             specs = [{**r.asDict(), **fixed} for r in seen.get["parts"]]
         else:
-            sub = "/".join(f"{p}={fixed[p]}" for p in partition_by)
+            sub = "/".join(f"{p}={_dir_value(fixed[p])}" for p in partition_by)
             written.drop(*partition_by).write.format(fmt).save(f"{version}/{sub}")
             specs = [dict(fixed)]
         self._point_partitions(name, partition_by, version, specs)
@@ -212,14 +226,16 @@ class TableStore:
             return ", ".join(f"{_quote(p)} = {_literal(spec[p])}" for p in partition_by)
 
         def location(spec):
-            return version + "/" + "/".join(f"{p}={spec[p]}" for p in partition_by)
+            return version + "/" + "/".join(f"{p}={_dir_value(spec[p])}" for p in partition_by)
 
         # One written partition (a micro-batch) looks up just itself, so a long
         # stream does not list all of its earlier batches on every batch.
         only = specs[0] if len(specs) == 1 else None
-        current = {tuple(str(spec.get(p)) for p in partition_by)
-                   for spec in self._partitions(name, partition_by, only)}
-        fresh = [s for s in specs if tuple(str(s[p]) for p in partition_by) not in current]
+        def key(spec):
+            return tuple(_dir_value(spec.get(p)) for p in partition_by)
+
+        current = {key(spec) for spec in self._partitions(name, partition_by, only)}
+        fresh = [s for s in specs if key(s) not in current]
         for spec in specs:
             if spec not in fresh:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({clause(spec)}) "
@@ -243,7 +259,7 @@ class TableStore:
             spec = {}
             for part in r[0].split("/"):
                 key, _, value = part.partition("=")
-                spec[key] = value
+                spec[key] = None if value == DEFAULT_PARTITION else unquote(value)
             specs.append(spec)
         return specs
 

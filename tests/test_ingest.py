@@ -187,3 +187,16 @@ def test_odd_list_elements_each_give_one_row(spark):
     rows = ingest.posting_bronze(ingest.posting_archive(df)).collect()
     assert len(rows) == 4
     assert [r.company_display_name for r in rows] == [None, None, None, None]
+
+
+def test_partition_values_needing_escapes(spark):
+    lake = jobs.new_lake(spark, "test_partition_escapes")
+    langs = ["c#", "a/b", "x y:z", None, "python"]
+    rows = spark.createDataFrame([(i, lang) for i, lang in enumerate(langs) for _ in range(i + 1)],
+                                 "n int, search_language string")
+    raw_json_snapshot(lake.raw, "repos", rows, ["search_language"])
+    again = spark.createDataFrame([(99, "c#"), (98, None)], "n int, search_language string")
+    raw_json_snapshot(lake.raw, "repos", again, ["search_language"])
+    got = {r.search_language: r["count"] for r in
+           lake.raw.table("repos").groupBy("search_language").count().collect()}
+    assert got == {"c#": 1, "a/b": 2, "x y:z": 3, None: 1, "python": 5}
