@@ -203,3 +203,37 @@ def test_job_ends_when_any_query_stops(spark, scratch):
     await_queries(spark, [first, second], until="any")
     timer.join()
     assert not first.isActive and not second.isActive
+
+
+def test_replay_after_lost_commit_stores_batch_once(spark, scratch):
+    import os
+    topic = _stage_topic(spark, scratch, "replay_topic", [0])
+    lake = Lake(spark, f"{scratch}/replay_commit_lake")
+    declare_event_tables(lake.warehouse)
+    checkpoint = f"{scratch}/replay_commit_ckpt"
+
+    def run():
+        q = store_per_batch(ev.parse_events(_stream(spark, topic)), lake.warehouse,
+                            EVENT_BATCHES, checkpoint, BATCH_COLUMNS)
+        await_queries(spark, [q])
+
+    run()
+    stored = lake.warehouse.table("github_events_stream").count()
+    versions_dir = os.path.join(f"{scratch}/replay_commit_lake", "warehouse", EVENT_BATCHES)
+    versions = len(os.listdir(versions_dir))
+    # Simulate a crash between the sink write and the commit of batch 0 (this
+    # test's own checkpoint): the restarted query runs batch 0 again.
+    for name in ("0", ".0.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    run()
+    assert len(os.listdir(versions_dir)) == versions + 1, "batch 0 should have run again"
+    assert lake.warehouse.table("github_events_stream").count() == stored
+    assert stored == stream_jobs.parsed_batch(spark, data_dir("sf0.01")).where(
+        F.col("event_id").isNotNull()).count() - _not_in_part0(spark)
+
+
+def _not_in_part0(spark):
+    msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
+    return ev.parse_events(msgs.where(F.col("offset") % 3 != 0)).count()
