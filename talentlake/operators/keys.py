@@ -48,21 +48,25 @@ def numbered_groups(df: DataFrame, order: Sequence[Column | str], id_name: str,
     over several range partitions, so one very common value cannot overload a
     single task.  The range bounds are sampled, so the partitioned data is
     checkpointed once and every later step reads that same copy.
+    ``num_partitions`` fixes the number of ranges; by default adaptive
+    execution chooses it from the data size.
 
     Returns the numbered rows (``id_name`` first) and the rows and bytes of
     each group, read from the per-partition summary, which holds at most one
     row per group and range partition.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     staged = df.withColumn(_GROUP, F.col(group) if group else F.lit(""))
     cols = [F.col(_GROUP), *cols]
     if split_ties:
         staged = staged.withColumn("_key_tie", F.monotonically_increasing_id())
         cols = [*cols, F.col("_key_tie")]
-    staged = (staged.repartitionByRange(n, *cols)
-                    .sortWithinPartitions(*cols)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # to the data; it only merges neighbouring ranges, so the order holds.
+    ranged = (staged.repartitionByRange(num_partitions, *cols) if num_partitions
+              else staged.repartitionByRange(*cols))
+    staged = (ranged.sortWithinPartitions(*cols)
                     .withColumn(_PART, F.spark_partition_id())
                     .withColumn(_POS, F.monotonically_increasing_id())
                     .withColumn("_key_bytes", _text_bytes(df, [])))

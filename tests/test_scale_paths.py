@@ -76,3 +76,17 @@ def test_empty_silver_loads_empty_warehouse(spark):
     assert counts["fact_jobs"] == 0 and counts["dim_company"] == 0
     assert counts["gold_salary_by_category"] > 0
     assert lake.warehouse.table("fact_jobs").count() == 0
+
+
+def test_ids_same_with_many_coalesced_ranges(spark):
+    silver = jobs.silver_jobs(spark, data_dir("sf0.01"))
+    base_dims, base_flags = dimensions_with_sizes(silver)
+    base = _rows(fact_jobs(silver, base_dims, base_flags))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        dims, flags = dimensions_with_sizes(silver)
+        assert _rows(dims["company"]) == _rows(base_dims["company"])
+        assert _rows(fact_jobs(silver, dims, flags)) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
