@@ -19,7 +19,7 @@ from talentlake.operators.warehouse import dimensions_with_sizes, fact_jobs
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
 from talentlake.session import run_concurrently
 from talentlake.sources.tables import TableStore, conform
-from talentlake.streaming.job import EVENT_BATCHES, declare_event_tables
+from talentlake.streaming.job import declare_event_tables, drop_event_tables
 
 COUNT_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
                              T.StructField("row_count", T.LongType())])
@@ -101,14 +101,11 @@ def warehouse_reset(store: TableStore) -> DataFrame:
     data_type, row_count``.  Dropping removes catalog entries only; every new
     table starts in a fresh, empty folder.
     """
-    store.drop("github_events_stream")
-    store.drop(EVENT_BATCHES)
+    drop_event_tables(store)
     for name, schema in WAREHOUSE.items():
         if name not in ("github_events_stream", "github_event_type_stats",
                         "github_repo_activity"):
             store.declare(name, schema, replace=True)
-        else:
-            store.drop(name)
     declare_event_tables(store)
     return describe_tables(store, list(WAREHOUSE))
 

@@ -16,13 +16,20 @@ from talentlake.streaming import events as ev
 from talentlake.streaming.io import (
     archive_to_files,
     await_queries,
+    merged_snapshot_sink,
     publish_messages,
     snapshot_sink,
     store_per_batch,
     topic_source,
 )
-from talentlake.streaming.job import BATCH_COLUMNS, EVENT_BATCHES, declare_event_tables
-from talentlake.streaming.job import start_event_job
+from talentlake.streaming.job import (
+    BATCH_COLUMNS,
+    EVENT_BATCHES,
+    REPO_BUCKETS,
+    declare_event_tables,
+    replace_repo_activity,
+    start_event_job,
+)
 
 TOPIC_FILE = "event_messages.parquet"
 
@@ -76,23 +83,29 @@ def store_events_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return lake.warehouse.table("github_events_stream")
 
 
-def _running_counts(spark: SparkSession, folder: str, name: str, agg) -> DataFrame:
-    run = new_run_dir(spark, name)
-    lake = Lake(spark, run)
-    q = snapshot_sink(agg(ev.parse_events(topic_stream(spark, folder))), lake.gold, name,
-                      f"{run}/checkpoints/{name}")
-    await_queries(spark, [q])
-    return lake.gold.table(name)
+RUNNING_REPO_COUNTS = T.StructType([T.StructField("repo_name", T.StringType()),
+                                   T.StructField("event_count", T.LongType())])
 
 
 def stream_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running all-time events per type over the topic stream (final state)."""
-    return _running_counts(spark, folder, "event_type_counts", ev.event_type_counts)
+    run = new_run_dir(spark, "stream_event_type_counts")
+    lake = Lake(spark, run)
+    q = snapshot_sink(ev.event_type_counts(ev.parse_events(topic_stream(spark, folder))),
+                      lake.gold, "event_type_counts", f"{run}/checkpoints/event_type_counts")
+    await_queries(spark, [q])
+    return lake.gold.table("event_type_counts")
 
 
 def stream_repo_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Running all-time events per repository over the topic stream (final state)."""
-    return _running_counts(spark, folder, "repo_activity", ev.repo_activity)
+    run = new_run_dir(spark, "stream_repo_activity")
+    lake = Lake(spark, run)
+    q = merged_snapshot_sink(ev.repo_activity(ev.parse_events(topic_stream(spark, folder))),
+                             lake.gold, "repo_activity", "repo_name", RUNNING_REPO_COUNTS,
+                             f"{run}/checkpoints/repo_activity", REPO_BUCKETS)
+    await_queries(spark, [q])
+    return lake.gold.table("repo_activity")
 
 
 def _group_counts(store, type_table: str = "github_event_type_stats",
@@ -116,8 +129,9 @@ def snapshot_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     queries = [
         snapshot_sink(ev.event_type_counts(parsed), lake.warehouse, "github_event_type_stats",
                       f"{run}/checkpoints/github_event_type_stats"),
-        snapshot_sink(ev.repo_activity(parsed), lake.warehouse, "github_repo_activity",
-                      f"{run}/checkpoints/github_repo_activity"),
+        merged_snapshot_sink(ev.repo_activity(parsed), lake.warehouse, "github_repo_activity",
+                             "repo_name", GITHUB_REPO_ACTIVITY,
+                             f"{run}/checkpoints/github_repo_activity", REPO_BUCKETS),
     ]
     await_queries(spark, queries)
     return _group_counts(lake.warehouse)
@@ -156,7 +170,7 @@ def rebuild_counts_from_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     """Replace both warehouse count tables with batch counts over ``archive``."""
     declare_event_tables(lake.warehouse)
     lake.warehouse.replace("github_event_type_stats", ev.event_type_counts(archive))
-    lake.warehouse.replace("github_repo_activity", ev.repo_activity(archive))
+    replace_repo_activity(lake.warehouse, ev.repo_activity(archive))
     return _group_counts(lake.warehouse)
 
 

@@ -212,6 +212,21 @@ class TableStore:
         self._point_partitions(name, partition_by, version, specs)
         return specs
 
+    def replace_all_partitions(self, name: str, df: DataFrame,
+                               partition_by: Sequence[str]) -> list[dict]:
+        """Replace every partition of ``name`` with ``df``: partitions it has rows
+        for are re-pointed to the new version, the others are dropped from the
+        catalog (their files are kept)."""
+        before = self._partitions(name, partition_by) if self.exists(name) else []
+        specs = self.replace_partitions(name, df, partition_by)
+
+        def key(spec):
+            return tuple(_dir_value(spec.get(p)) for p in partition_by)
+
+        written = {key(s) for s in specs}
+        self.drop_partitions(name, [b for b in before if key(b) not in written])
+        return specs
+
     def drop_partitions(self, name: str, specs: Sequence[dict]) -> None:
         """Remove partitions from the catalog; their files are kept."""
         for spec in specs:

@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.sources.tables import TableStore
+from talentlake.sources.tables import TableStore, conform
 from talentlake.streaming.events import TOPIC_SCHEMA
 
 #: Run every available input and stop; the default for scheduled runs.
@@ -118,6 +120,71 @@ def snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, checkpoin
     return _trigger(w, trigger).start()
 
 
+#: Column of a merged snapshot table that spreads its keys over buckets.
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """Stable bucket of a key (a null key has a bucket too)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def declare_merged_snapshot(store: TableStore, table: str, schema: T.StructType) -> None:
+    """Declare ``table`` as a view of ``schema``'s columns over a table of the
+    same rows partitioned by key bucket (``<table>_buckets``)."""
+    inner = f"{table}_buckets"
+    if not store.exists(inner):
+        store.declare(inner, T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]),
+                      [BUCKET])
+    if not store.exists(table):
+        cols = ", ".join(f"`{f.name}`" for f in schema.fields)
+        store.declare_view(table, f"SELECT {cols} FROM {store.qualified(inner)}")
+
+
+def merge_into_snapshot(store: TableStore, table: str, key: str, changed: DataFrame,
+                        buckets: int) -> None:
+    """Fold rows with new running totals into the bucketed snapshot of ``table``.
+
+    Only the buckets holding a changed key are rewritten: their old rows minus
+    the changed keys (null-safe), plus the changed rows.  Other buckets keep
+    their files.  Merging the same rows twice gives the same content.
+    """
+    inner = f"{table}_buckets"
+    changed = changed.withColumn(BUCKET, bucket_of(key, buckets)).persist()
+    try:
+        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = store.table(inner).where(F.col(BUCKET).isin(touched))
+        keys = changed.select(F.col(key).alias("_changed_key"))
+        kept = old.join(keys, old[key].eqNullSafe(keys["_changed_key"]), "left_anti")
+        store.replace_partitions(inner, kept.unionByName(changed.select(*kept.columns)),
+                                 [BUCKET])
+    finally:
+        changed.unpersist()
+
+
+def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, key: str,
+                         schema: T.StructType, checkpoint: str, buckets: int = 64,
+                         trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Keep ``table`` equal to a running aggregate with an unbounded key space.
+
+    The query runs in update mode, so each micro-batch carries only the keys
+    whose totals changed; they are merged into the buckets that hold them
+    (:func:`merge_into_snapshot`).  A batch costs work in proportion to what it
+    changed, not to every key ever seen, and a replayed batch merges the same
+    rows again.  ``table`` is a view with ``schema``'s declared columns.
+    """
+    declare_merged_snapshot(store, table, schema)
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        merge_into_snapshot(store, table, key, conform(batch, schema), buckets)
+
+    w = (aggregate.writeStream.outputMode("update").foreachBatch(merge_batch)
+                  .option("checkpointLocation", checkpoint))
+    return _trigger(w, trigger).start()
+
+
 def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery],
                   until: str = "all") -> None:
     """Wait for a set of queries.

@@ -8,14 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.schemas import GITHUB_EVENTS_STREAM, WAREHOUSE
-from talentlake.sources.tables import TableStore
+from talentlake.schemas import GITHUB_EVENTS_STREAM, GITHUB_REPO_ACTIVITY, WAREHOUSE
+from talentlake.sources.tables import TableStore, conform
 from talentlake.streaming.events import event_type_counts, repo_activity
-from talentlake.streaming.io import archive_to_files, snapshot_sink, store_per_batch
+from talentlake.streaming.io import (
+    BUCKET,
+    archive_to_files,
+    bucket_of,
+    declare_merged_snapshot,
+    merged_snapshot_sink,
+    snapshot_sink,
+    store_per_batch,
+)
 
 #: Partitioned table behind the ``github_events_stream`` view.
 EVENT_BATCHES = "github_events_stream_batches"
 BATCH_COLUMNS = ("stream_id", "batch_id")
+#: Key buckets of the repository-activity table; a micro-batch rewrites only
+#: the buckets of repositories it saw.
+REPO_BUCKETS = 64
 
 
 def declare_event_tables(store: TableStore) -> None:
@@ -33,8 +44,23 @@ def declare_event_tables(store: TableStore) -> None:
         cols = ", ".join(f"`{f.name}`" for f in GITHUB_EVENTS_STREAM.fields)
         store.declare_view("github_events_stream",
                            f"SELECT {cols} FROM {store.qualified(EVENT_BATCHES)}")
-    for name in ("github_event_type_stats", "github_repo_activity"):
-        store.declare(name, WAREHOUSE[name])
+    store.declare("github_event_type_stats", WAREHOUSE["github_event_type_stats"])
+    declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY)
+
+
+def drop_event_tables(store: TableStore) -> None:
+    """Remove the stream's warehouse tables and views from the catalog (files are kept)."""
+    for name in ("github_events_stream", EVENT_BATCHES, "github_event_type_stats",
+                 "github_repo_activity", "github_repo_activity_buckets"):
+        store.drop(name)
+
+
+def replace_repo_activity(store: TableStore, counts: DataFrame) -> None:
+    """Replace the whole repository-activity table with ``counts`` (a batch rebuild)."""
+    declare_event_tables(store)
+    rows = conform(counts, GITHUB_REPO_ACTIVITY).withColumn(BUCKET,
+                                                            bucket_of("repo_name", REPO_BUCKETS))
+    store.replace_all_partitions("github_repo_activity_buckets", rows, [BUCKET])
 
 
 def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
@@ -43,8 +69,9 @@ def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
     """Start the four sink queries over one parsed event stream.
 
     Each query has its own checkpoint under ``checkpoint_root`` and resumes
-    from it after a stop: the Parquet archive, the per-batch event table and
-    the two count snapshots.
+    from it after a stop: the Parquet archive, the per-batch event table, the
+    event-type counts (a few rows, replaced whole after each batch) and the
+    repository counts (unbounded keys, merged bucket by bucket).
     """
     declare_event_tables(store)
     root = checkpoint_root.rstrip("/")
@@ -56,7 +83,9 @@ def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
         "github_event_type_stats": snapshot_sink(event_type_counts(parsed), store,
                                                  "github_event_type_stats",
                                                  f"{root}/github_event_type_stats", trigger),
-        "github_repo_activity": snapshot_sink(repo_activity(parsed), store,
-                                              "github_repo_activity",
-                                              f"{root}/github_repo_activity", trigger),
+        "github_repo_activity": merged_snapshot_sink(repo_activity(parsed), store,
+                                                     "github_repo_activity", "repo_name",
+                                                     GITHUB_REPO_ACTIVITY,
+                                                     f"{root}/github_repo_activity",
+                                                     REPO_BUCKETS, trigger),
     }

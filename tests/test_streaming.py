@@ -237,3 +237,50 @@ def test_replay_after_lost_commit_stores_batch_once(spark, scratch):
 def _not_in_part0(spark):
     msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
     return ev.parse_events(msgs.where(F.col("offset") % 3 != 0)).count()
+
+
+def test_merged_snapshot_over_many_batches_and_restart(spark, scratch):
+    from talentlake.schemas import GITHUB_REPO_ACTIVITY
+    from talentlake.streaming.io import merged_snapshot_sink
+    msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
+    topic = f"{scratch}/merge_topic"
+    lake = Lake(spark, f"{scratch}/merge_lake")
+    checkpoint = f"{scratch}/merge_ckpt"
+
+    def run():
+        stream = topic_source(spark, fmt="parquet", path=topic,
+                              options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+        q = merged_snapshot_sink(ev.repo_activity(ev.parse_events(stream)), lake.warehouse,
+                                 "github_repo_activity", "repo_name", GITHUB_REPO_ACTIVITY,
+                                 checkpoint, buckets=8)
+        await_queries(spark, [q])
+        return q
+
+    for part in range(3):
+        msgs.where(F.col("offset") % 5 == part).write.parquet(f"{topic}/part{part}")
+    first = run()
+    assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) == 3
+    for part in range(3, 5):
+        msgs.where(F.col("offset") % 5 == part).write.parquet(f"{topic}/part{part}")
+    run()
+    got = sorted(repr(tuple(r)) for r in lake.warehouse.table("github_repo_activity").collect())
+    want = sorted(repr((r.repo_name, r.event_count)) for r in
+                  ev.repo_activity(ev.parse_events(msgs)).collect())
+    assert got == want
+    assert lake.warehouse.table("github_repo_activity").schema["event_count"].dataType == \
+        T.IntegerType()
+
+
+def test_merge_twice_is_idempotent_and_null_safe(spark, scratch):
+    from talentlake.streaming.io import declare_merged_snapshot, merge_into_snapshot
+    schema = T.StructType([T.StructField("repo_name", T.StringType()),
+                           T.StructField("event_count", T.IntegerType())])
+    lake = Lake(spark, f"{scratch}/merge_twice_lake")
+    declare_merged_snapshot(lake.gold, "activity", schema)
+    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema)
+    merge_into_snapshot(lake.gold, "activity", "repo_name", first, 4)
+    update = spark.createDataFrame([("a", 5), (None, 4)], schema)
+    merge_into_snapshot(lake.gold, "activity", "repo_name", update, 4)
+    merge_into_snapshot(lake.gold, "activity", "repo_name", update, 4)
+    got = sorted(repr(tuple(r)) for r in lake.gold.table("activity").collect())
+    assert got == sorted(repr(r) for r in [("a", 5), ("b", 2), (None, 4)])
