@@ -158,22 +158,28 @@ def merge_into_snapshot(store: TableStore, table: str, key: str, changed: DataFr
         old = store.table(inner).where(F.col(BUCKET).isin(touched))
         keys = changed.select(F.col(key).alias("_changed_key"))
         kept = old.join(keys, old[key].eqNullSafe(keys["_changed_key"]), "left_anti")
-        store.replace_partitions(inner, kept.unionByName(changed.select(*kept.columns)),
-                                 [BUCKET])
+        merged = kept.unionByName(changed.select(*kept.columns))
+        # One task per bucket writes one file per bucket.
+        store.replace_partitions(inner, merged.repartition(len(touched), BUCKET), [BUCKET])
     finally:
         changed.unpersist()
 
 
 def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, key: str,
-                         schema: T.StructType, checkpoint: str, buckets: int = 64,
+                         schema: T.StructType, checkpoint: str, buckets: int = 16,
                          trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Keep ``table`` equal to a running aggregate with an unbounded key space.
 
     The query runs in update mode, so each micro-batch carries only the keys
     whose totals changed; they are merged into the buckets that hold them
-    (:func:`merge_into_snapshot`).  A batch costs work in proportion to what it
-    changed, not to every key ever seen, and a replayed batch merges the same
-    rows again.  ``table`` is a view with ``schema``'s declared columns.
+    (:func:`merge_into_snapshot`).  A batch rewrites only the buckets it
+    touched, and a replayed batch merges the same rows again.  ``table`` is a
+    view with ``schema``'s declared columns.
+
+    ``buckets`` trades per-batch catalog work (one atomic re-point per touched
+    bucket) against rewrite size (a touched bucket holds about 1/``buckets``
+    of all keys): raise it when micro-batches change few keys of a very large
+    key space.
     """
     declare_merged_snapshot(store, table, schema)
 

@@ -26,7 +26,7 @@ EVENT_BATCHES = "github_events_stream_batches"
 BATCH_COLUMNS = ("stream_id", "batch_id")
 #: Key buckets of the repository-activity table; a micro-batch rewrites only
 #: the buckets of repositories it saw.
-REPO_BUCKETS = 64
+REPO_BUCKETS = 16
 
 
 def declare_event_tables(store: TableStore) -> None:
