@@ -170,23 +170,25 @@ def load_warehouse(store: TableStore, silver_jobs: DataFrame,
                    gold: Mapping[str, DataFrame]) -> DataFrame:
     """Full, repeatable refresh of the star schema and gold copies.
 
-    Dimensions and the fact are written as new, unpublished versions and
-    checked there for primary, unique and foreign-key violations.  Any
-    violation raises :class:`ConstraintViolation` and leaves the published
-    tables as they were.  Otherwise the dimensions are published before the
-    fact, then the gold copies.  Ids depend only on the data, so a second run
-    writes identical tables.
+    Dimensions, the fact and the gold copies are written as new, unpublished
+    versions (concurrently), and the star schema is checked there for
+    primary, unique and foreign-key violations.  Any violation raises
+    :class:`ConstraintViolation` and leaves every published table as it was.
+    Otherwise the dimensions are published before the fact, then the gold
+    copies.  Ids depend only on the data, so a second run writes identical
+    tables.
     """
     dims, broadcast = dimensions_with_sizes(silver_jobs)
     fact = fact_jobs(silver_jobs, dims, broadcast)
     tables = {**{f"dim_{d}": dims[d] for d in DIMENSIONS}, "fact_jobs": fact}
+    tables.update({GOLD_TABLES[g][0]: df for g, df in gold.items()})
     for name in tables:
         store.declare(name, WAREHOUSE[name])
     results = run_concurrently({n: (lambda n=n, df=df: store.stage(n, df))
                                 for n, df in tables.items()})
     staged = {n: results[n][0] for n in tables}
-    rows = [(n, results[n][1]) for n in tables]
-    written = {name: store.read_version(name, path) for name, path in staged.items()}
+    written = {name: store.read_version(name, staged[name])
+               for name in [f"dim_{d}" for d in DIMENSIONS] + ["fact_jobs"]}
     problems = constraint_report({d: written[f"dim_{d}"] for d in DIMENSIONS},
                                  written["fact_jobs"], broadcast)
     sample = problems.limit(20).collect()
@@ -194,6 +196,4 @@ def load_warehouse(store: TableStore, silver_jobs: DataFrame,
         raise ConstraintViolation(f"load stopped, key violations found: {sample}")
     for name in tables:
         store.commit(name, staged[name])
-    published = publish_gold(store, gold).collect()
-    rows.extend((r["table_name"], r["row_count"]) for r in published)
-    return counts_frame(store.spark, rows, NAMED_COUNT_SCHEMA)
+    return counts_frame(store.spark, [(n, results[n][1]) for n in tables], NAMED_COUNT_SCHEMA)

@@ -122,7 +122,8 @@ def test_failed_checks_keep_published_tables(spark, monkeypatch):
     silver = jobs.silver_jobs(spark, folder)
     gold = jobs._gold(spark, folder)
     stages.load_warehouse(lake.warehouse, silver, gold)
-    before = _snapshot(lake.warehouse, ["dim_company", "fact_jobs"])
+    kept = ["dim_company", "fact_jobs", "gold_jobs_by_location"]
+    before = _snapshot(lake.warehouse, kept)
 
     def broken(dims, fact, broadcast):
         doubled = dims["company"].unionByName(dims["company"])
@@ -130,8 +131,9 @@ def test_failed_checks_keep_published_tables(spark, monkeypatch):
 
     monkeypatch.setattr(stages, "constraint_report", broken)
     with pytest.raises(stages.ConstraintViolation):
-        stages.load_warehouse(lake.warehouse, silver.limit(10), gold)
-    assert _snapshot(lake.warehouse, ["dim_company", "fact_jobs"]) == before
+        stages.load_warehouse(lake.warehouse, silver.limit(10),
+                              {k: v.limit(1) for k, v in gold.items()})
+    assert _snapshot(lake.warehouse, kept) == before
 
 
 def test_top_repos_threshold(spark):
