@@ -18,7 +18,9 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def spark(scratch):
-    session = build_session("local[4]", app_name="talentlake-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="talentlake-tests", shuffle_partitions=8,
+                            extra_conf={"spark.sql.warehouse.dir":
+                                        os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
