@@ -26,6 +26,7 @@ from talentlake.streaming.job import (
     BATCH_COLUMNS,
     EVENT_BATCHES,
     REPO_BUCKETS,
+    TYPE_STATE_PARTITIONS,
     declare_event_tables,
     replace_repo_activity,
     start_event_job,
@@ -92,7 +93,8 @@ def stream_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_event_type_counts")
     lake = Lake(spark, run)
     q = snapshot_sink(ev.event_type_counts(ev.parse_events(topic_stream(spark, folder))),
-                      lake.gold, "event_type_counts", f"{run}/checkpoints/event_type_counts")
+                      lake.gold, "event_type_counts", f"{run}/checkpoints/event_type_counts",
+                      partitions=TYPE_STATE_PARTITIONS)
     await_queries(spark, [q])
     return lake.gold.table("event_type_counts")
 
@@ -128,7 +130,8 @@ def snapshot_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ev.parse_events(topic_stream(spark, folder))
     queries = [
         snapshot_sink(ev.event_type_counts(parsed), lake.warehouse, "github_event_type_stats",
-                      f"{run}/checkpoints/github_event_type_stats"),
+                      f"{run}/checkpoints/github_event_type_stats",
+                      partitions=TYPE_STATE_PARTITIONS),
         merged_snapshot_sink(ev.repo_activity(parsed), lake.warehouse, "github_repo_activity",
                              "repo_name", GITHUB_REPO_ACTIVITY,
                              f"{run}/checkpoints/github_repo_activity", REPO_BUCKETS),

@@ -7,8 +7,9 @@ checkpoint, so each resumes exactly where it stopped.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,27 @@ def _trigger(writer, trigger: Mapping[str, object] | None):
     return writer.trigger(**dict(trigger or AVAILABLE_NOW))
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A streaming query copies the session settings when it starts and keeps
+    its number of state partitions for the life of its checkpoint, so this
+    only needs to hold around ``start()``.  Size it to the key space: a few
+    partitions for a handful of keys, many for millions.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def archive_to_files(stream: DataFrame, path: str, checkpoint: str,
                      trigger: Mapping[str, object] | None = None,
                      fmt: str = "parquet", name: str | None = None) -> StreamingQuery:
@@ -105,19 +127,22 @@ def store_per_batch(stream: DataFrame, store: TableStore, table: str, checkpoint
 
 
 def snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, checkpoint: str,
-                  trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+                  trigger: Mapping[str, object] | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
     """After each micro-batch, replace ``table`` with the full running aggregate.
 
     The table keeps its declared column types (a count narrows to a 32-bit
     integer and fails on overflow).  Replacing is idempotent, so a replayed
-    batch leaves the same content.
+    batch leaves the same content.  ``partitions`` sets the number of state
+    partitions when the query starts from a new checkpoint.
     """
     def write_snapshot(batch: DataFrame, _batch_id: int) -> None:
         store.replace(table, batch)
 
     w = (aggregate.writeStream.outputMode("complete").foreachBatch(write_snapshot)
                   .option("checkpointLocation", checkpoint))
-    return _trigger(w, trigger).start()
+    with state_partitions(aggregate.sparkSession, partitions):
+        return _trigger(w, trigger).start()
 
 
 #: Column of a merged snapshot table that spreads its keys over buckets.
@@ -167,7 +192,8 @@ def merge_into_snapshot(store: TableStore, table: str, key: str, changed: DataFr
 
 def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, key: str,
                          schema: T.StructType, checkpoint: str, buckets: int = 16,
-                         trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+                         trigger: Mapping[str, object] | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Keep ``table`` equal to a running aggregate with an unbounded key space.
 
     The query runs in update mode, so each micro-batch carries only the keys
@@ -188,7 +214,8 @@ def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, ke
 
     w = (aggregate.writeStream.outputMode("update").foreachBatch(merge_batch)
                   .option("checkpointLocation", checkpoint))
-    return _trigger(w, trigger).start()
+    with state_partitions(aggregate.sparkSession, partitions):
+        return _trigger(w, trigger).start()
 
 
 def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery],

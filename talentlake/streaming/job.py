@@ -27,6 +27,8 @@ BATCH_COLUMNS = ("stream_id", "batch_id")
 #: Key buckets of the repository-activity table; a micro-batch rewrites only
 #: the buckets of repositories it saw.
 REPO_BUCKETS = 16
+#: State partitions of the event-type count: there are only a few dozen types.
+TYPE_STATE_PARTITIONS = 4
 
 
 def declare_event_tables(store: TableStore) -> None:
@@ -82,7 +84,8 @@ def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
                                                 BATCH_COLUMNS, trigger),
         "github_event_type_stats": snapshot_sink(event_type_counts(parsed), store,
                                                  "github_event_type_stats",
-                                                 f"{root}/github_event_type_stats", trigger),
+                                                 f"{root}/github_event_type_stats", trigger,
+                                                 TYPE_STATE_PARTITIONS),
         "github_repo_activity": merged_snapshot_sink(repo_activity(parsed), store,
                                                      "github_repo_activity", "repo_name",
                                                      GITHUB_REPO_ACTIVITY,
