@@ -200,3 +200,17 @@ def test_partition_values_needing_escapes(spark):
     got = {r.search_language: r["count"] for r in
            lake.raw.table("repos").groupBy("search_language").count().collect()}
     assert got == {"c#": 1, "a/b": 2, "x y:z": 3, None: 1, "python": 5}
+
+
+def test_csv_survey_delivery_keeps_text(spark, scratch):
+    # A small survey file made up for the test, delivered as CSV.
+    path = f"{scratch}/survey_delivery.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('ResponseId,Country,ConvertedCompYearly,LanguageHaveWorkedWith\n')
+        out.write('1, Côte d\'Ivoire ,NA," Python;SQL"\n')
+        out.write('2,"Bosnia, and ""Herzegovina""",NaN,\n')
+    lake = jobs.new_lake(spark, "test_csv_survey")
+    got = sorted(tuple(r) for r in
+                 collect.load_survey_file(spark, lake, path, "20240331", fmt="csv").collect())
+    assert got == [("1", " Côte d'Ivoire ", "NA", " Python;SQL"),
+                   ("2", 'Bosnia, and "Herzegovina"', "NaN", None)]
