@@ -109,3 +109,25 @@ def salary_by_contract(jobs: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("job_count"),
                      F.avg("salary_min").alias("avg_salary_min"),
                      F.avg("salary_max").alias("avg_salary_max")))
+
+
+def remote_work_by_country(survey: DataFrame) -> DataFrame:
+    """Respondents per survey country and remote-work answer (null is a group in each)."""
+    return (survey.groupBy("country", "remote_work")
+                  .agg(F.count(F.lit(1)).alias("developer_count")))
+
+
+def postings_by_search(bronze_postings: DataFrame) -> DataFrame:
+    """Collection volume per search country and query, from bronze postings.
+
+    ``postings`` counts rows as collected (refetched pages included),
+    ``distinct_adverts`` the distinct advert ids, and ``with_salary`` the rows
+    whose lower salary bound is a number.  The distinct count is an exact
+    two-phase aggregate, so a busy search is pre-deduplicated in every task.
+    """
+    salary = F.col("salary_min").cast("string").try_cast("double")
+    return (bronze_postings.groupBy("search_country", "search_query")
+                           .agg(F.count(F.lit(1)).alias("postings"),
+                                F.countDistinct("id").alias("distinct_adverts"),
+                                F.count(F.when(salary.isNotNull() & ~F.isnan(salary), 1))
+                                .alias("with_salary")))

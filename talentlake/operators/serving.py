@@ -109,6 +109,19 @@ def list_events(events: DataFrame, n: int = 100,
                   .orderBy(*[F.col(c).asc_nulls_last() for c in columns]).limit(n))
 
 
+def top_hiring_companies(silver_jobs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` companies with most postings, with their rank (ties by name).
+
+    Counting is a partial-then-final aggregate and the top-k keeps at most
+    ``k`` rows per partition, so a dominant employer costs nothing extra.
+    """
+    counts = (silver_jobs.where(F.col("company").isNotNull()).groupBy("company")
+                         .agg(F.count(F.lit(1)).alias("job_count")))
+    top = counts.orderBy(F.col("job_count").desc(), F.col("company").asc()).limit(k)
+    w = Window.orderBy(F.col("job_count").desc(), F.col("company").asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "company", "job_count")
+
+
 #: Languages the repository search asks for, as they read after cleaning.
 SEARCHED_LANGUAGES = ("python", "java", "javascript", "typescript", "go", "scala", "rust",
                       "kotlin", "c#", "php", "swift", "dart")

@@ -232,3 +232,18 @@ def language_demand(spark: SparkSession, folder: str) -> DataFrame:
 def salary_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Salary figures of postings per contract type and contract time."""
     return marts.salary_by_contract(silver_jobs(spark, folder))
+
+
+def remote_work_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey respondents per country and remote-work answer."""
+    return marts.remote_work_by_country(silver_survey(spark, folder))
+
+
+def postings_by_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected postings per search country and query."""
+    return marts.postings_by_search(read_table(spark, folder, "job_postings"))
+
+
+def top_hiring_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty companies with most postings."""
+    return serving.top_hiring_companies(silver_jobs(spark, folder))

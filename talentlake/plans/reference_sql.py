@@ -407,6 +407,27 @@ FROM ({SILVER_JOBS}) WHERE salary_min IS NOT NULL GROUP BY contract_type, contra
 """
 
 
+REMOTE_WORK_BY_COUNTRY = f"""
+SELECT country, remote_work, count(*) AS developer_count
+FROM ({SILVER_SURVEY}) GROUP BY country, remote_work
+"""
+
+POSTINGS_BY_SEARCH = """
+SELECT search_country, search_query, count(*) AS postings, count(DISTINCT id) AS distinct_adverts,
+       count(CASE WHEN TRY_CAST(salary_min AS DOUBLE) IS NOT NULL
+                   AND NOT isnan(TRY_CAST(salary_min AS DOUBLE)) THEN 1 END) AS with_salary
+FROM job_postings GROUP BY search_country, search_query
+"""
+
+TOP_HIRING_COMPANIES = f"""
+SELECT CAST(row_number() OVER (ORDER BY job_count DESC, company ASC) AS INTEGER) AS rank,
+       company, job_count
+FROM (SELECT company, count(*) AS job_count FROM ({SILVER_JOBS})
+      WHERE company IS NOT NULL GROUP BY company)
+ORDER BY job_count DESC, company ASC LIMIT 20
+"""
+
+
 def _int_counts(sql: str, count: str) -> str:
     cols = "* REPLACE (CAST(" + count + " AS INTEGER) AS " + count + ")"
     return f"SELECT {cols} FROM ({sql})"
@@ -468,4 +489,7 @@ def reference_sql() -> dict[str, str]:
         "foreign_key_violations": DANGLING_COMPANY_IDS,
         "language_demand": LANGUAGE_DEMAND,
         "salary_by_contract": SALARY_BY_CONTRACT,
+        "remote_work_by_country": REMOTE_WORK_BY_COUNTRY,
+        "postings_by_search": POSTINGS_BY_SEARCH,
+        "top_hiring_companies": TOP_HIRING_COMPANIES,
     }
