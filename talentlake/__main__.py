@@ -49,6 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--topic", default="github-events")
     stream.add_argument("--lake", required=True, help="root folder of the lake")
     stream.add_argument("--trigger", default="30 seconds", help="micro-batch interval")
+    stream.add_argument("--max-offsets", type=int,
+                        help="most Kafka messages one micro-batch reads")
+    for command in (run, stream):
+        command.add_argument("--shuffle-partitions", type=int,
+                             help="partitions of each shuffle (size one to fit an executor)")
+        command.add_argument("--max-partition-mb", type=int,
+                             help="largest slice of a file one scan task reads")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -57,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from talentlake.session import build_session
-    spark = build_session(app_name=f"talentlake-{args.command}")
+    spark = build_session(app_name=f"talentlake-{args.command}",
+                          shuffle_partitions=args.shuffle_partitions,
+                          max_partition_mb=args.max_partition_mb)
     if args.lake:
         spark.conf.set("talentlake.lake.root", args.lake)
 
@@ -78,8 +87,10 @@ def main(argv: list[str] | None = None) -> int:
     from talentlake.streaming.job import start_event_job
 
     if args.kafka_servers:
-        source = topic_source(spark, "kafka", options={
-            "kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic})
+        options = {"kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic}
+        if args.max_offsets:
+            options["maxOffsetsPerTrigger"] = str(args.max_offsets)
+        source = topic_source(spark, "kafka", options=options)
     elif args.input:
         source = topic_source(spark, "parquet", path=args.input)
     else:

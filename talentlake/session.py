@@ -28,12 +28,14 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "talentlake",
                   shuffle_partitions: int | None = None,
+                  max_partition_mb: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     ``shuffle_partitions`` should be sized so that one shuffle partition fits
     comfortably in an executor's memory at the target data volume; adaptive
     execution then merges partitions that turn out small.
+    ``max_partition_mb`` caps how much of a file one scan task reads.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "talentlake",
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_mb:
+        conf["spark.sql.files.maxPartitionBytes"] = f"{max_partition_mb}m"
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
