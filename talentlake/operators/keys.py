@@ -38,10 +38,17 @@ def _text_bytes(df: DataFrame, skip: Sequence[str]) -> Column:
     return total
 
 
+_INT_MAX = 2147483647
+
+
 def numbered_groups(df: DataFrame, order: Sequence[Column | str], id_name: str,
                     group: str | None = None, num_partitions: int | None = None,
-                    split_ties: bool = False) -> tuple[DataFrame, KeyStats]:
-    """Dense 32-bit ids 1..n in ``order``, restarting in every value of ``group``.
+                    split_ties: bool = False,
+                    id_type: str = "int") -> tuple[DataFrame, KeyStats]:
+    """Dense ids 1..n in ``order``, restarting in every value of ``group``.
+
+    Ids are 32-bit (``id_type="int"``, failing if a group has more rows than
+    that can number) or 64-bit (``id_type="long"``).
 
     Rows equal under ``order`` get consecutive ids in no particular order.
     With ``split_ties`` a hidden tie-breaker lets a run of equal rows spread
@@ -87,6 +94,10 @@ def numbered_groups(df: DataFrame, order: Sequence[Column | str], id_name: str,
         running[g] = running.get(g, 0) + row["n"]
         stats.rows[g] = running[g]
         stats.bytes[g] = stats.bytes.get(g, 0) + (row["b"] or 0)
+    too_many = {g: n for g, n in stats.rows.items() if n > _INT_MAX}
+    if id_type == "int" and too_many:
+        raise OverflowError(f"more rows than 32-bit ids can number: {too_many}; "
+                            f"use id_type='long'")
     offset_schema = T.StructType([T.StructField(_GROUP, T.StringType()),
                                   T.StructField(_PART, T.IntegerType()),
                                   T.StructField("_off", T.LongType())])
@@ -94,15 +105,16 @@ def numbered_groups(df: DataFrame, order: Sequence[Column | str], id_name: str,
     offsets_df = spark.createDataFrame(offsets, offset_schema)
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     numbered = (staged.join(F.broadcast(offsets_df), [_GROUP, _PART])
-                      .withColumn(id_name, (F.col("_off") + local + 1).cast("int")))
+                      .withColumn(id_name, (F.col("_off") + local + 1).cast(id_type)))
     keep = [c for c in df.columns if c != id_name]
     return numbered.select(id_name, *[F.col(f"`{c}`") for c in keep]), stats
 
 
 def dense_ids(df: DataFrame, order: Sequence[Column | str], id_name: str,
-              num_partitions: int | None = None, split_ties: bool = False) -> DataFrame:
-    """Number rows 1..n in ``order`` as a 32-bit ``id_name`` column placed first."""
-    return numbered_groups(df, order, id_name, None, num_partitions, split_ties)[0]
+              num_partitions: int | None = None, split_ties: bool = False,
+              id_type: str = "int") -> DataFrame:
+    """Number rows 1..n in ``order`` as an ``id_name`` column placed first."""
+    return numbered_groups(df, order, id_name, None, num_partitions, split_ties, id_type)[0]
 
 
 def unique_violations(table_name: str, df: DataFrame, key: str,

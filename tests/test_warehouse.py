@@ -167,3 +167,10 @@ def test_first_jobs_equal_published_listing(spark):
         published = serving.list_jobs(fact, dims, limit).collect()
         direct = serving.first_jobs(silver, limit).collect()
         assert [repr(tuple(r)) for r in direct] == [repr(tuple(r)) for r in published]
+
+
+def test_sixty_four_bit_ids_on_request(spark):
+    df = names(spark, ["b", "a", "c"])
+    got = dense_ids(df, ["company"], "id", id_type="long")
+    assert dict(got.dtypes)["id"] == "bigint"
+    assert sorted((r.id, r.company) for r in got.collect()) == [(1, "a"), (2, "b"), (3, "c")]
