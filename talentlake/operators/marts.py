@@ -131,3 +131,22 @@ def postings_by_search(bronze_postings: DataFrame) -> DataFrame:
                                 F.countDistinct("id").alias("distinct_adverts"),
                                 F.count(F.when(salary.isNotNull() & ~F.isnan(salary), 1))
                                 .alias("with_salary")))
+
+
+def collection_days(bronze_postings: DataFrame, bronze_repositories: DataFrame) -> DataFrame:
+    """Per collection day: posting and repository rows collected and distinct ids.
+
+    Each side is aggregated per day first (exact two-phase distinct counts),
+    so the join only meets one row per day and side.  A day that collected
+    only one source shows zeros for the other.
+    """
+    def per_day(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("collection_date").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.countDistinct("id").alias(f"distinct_{prefix}"))
+
+    joined = per_day(bronze_postings, "postings").join(
+        per_day(bronze_repositories, "repositories"), "collection_date", "full_outer")
+    counts = ["postings_rows", "distinct_postings", "repositories_rows", "distinct_repositories"]
+    return joined.select("collection_date",
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

@@ -247,3 +247,9 @@ def postings_by_search(spark: SparkSession, folder: str) -> DataFrame:
 def top_hiring_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty companies with most postings."""
     return serving.top_hiring_companies(silver_jobs(spark, folder))
+
+
+def collection_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings and repositories collected per collection day."""
+    postings, repos = _tables(spark, folder, "job_postings", "repositories")
+    return marts.collection_days(postings, repos)

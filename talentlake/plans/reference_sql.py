@@ -428,6 +428,20 @@ ORDER BY job_count DESC, company ASC LIMIT 20
 """
 
 
+COLLECTION_DAYS = """
+WITH p AS (SELECT collection_date, count(*) AS n, count(DISTINCT id) AS d
+           FROM job_postings GROUP BY collection_date),
+     r AS (SELECT collection_date, count(*) AS n, count(DISTINCT id) AS d
+           FROM repositories GROUP BY collection_date)
+SELECT coalesce(p.collection_date, r.collection_date) AS collection_date,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS postings_rows,
+       CAST(coalesce(p.d, 0) AS BIGINT) AS distinct_postings,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS repositories_rows,
+       CAST(coalesce(r.d, 0) AS BIGINT) AS distinct_repositories
+FROM p FULL OUTER JOIN r ON p.collection_date = r.collection_date
+"""
+
+
 def _int_counts(sql: str, count: str) -> str:
     cols = "* REPLACE (CAST(" + count + " AS INTEGER) AS " + count + ")"
     return f"SELECT {cols} FROM ({sql})"
@@ -492,4 +506,5 @@ def reference_sql() -> dict[str, str]:
         "remote_work_by_country": REMOTE_WORK_BY_COUNTRY,
         "postings_by_search": POSTINGS_BY_SEARCH,
         "top_hiring_companies": TOP_HIRING_COMPANIES,
+        "collection_days": COLLECTION_DAYS,
     }

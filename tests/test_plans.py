@@ -19,7 +19,7 @@ LAZY_JOBS = [
     (jobs, "export_json_records"), (jobs, "top_repos_per_language"), (jobs, "list_jobs"),
     (jobs, "language_demand"), (jobs, "salary_by_contract"),
     (jobs, "remote_work_by_country"), (jobs, "postings_by_search"),
-    (jobs, "top_hiring_companies"),
+    (jobs, "top_hiring_companies"), (jobs, "collection_days"),
     (collect_jobs, "unnest_pages"), (collect_jobs, "ingest_manifest"),
     (collect_jobs, "flatten_records"), (stream_jobs, "parse_event_messages"),
     (stream_jobs, "list_events"), (stream_jobs, "rank_event_types"),
