@@ -150,3 +150,19 @@ def collection_days(bronze_postings: DataFrame, bronze_repositories: DataFrame)
     counts = ["postings_rows", "distinct_postings", "repositories_rows", "distinct_repositories"]
     return joined.select("collection_date",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def star_quantiles_by_language(repositories: DataFrame, quantiles=(0.25, 0.5, 0.75),
+                               accuracy: int = 10_000) -> DataFrame:
+    """Approximate star quartiles per repository language, with exact counts.
+
+    Repositories without a star count are left out.  Like the salary
+    quartiles, each value is one present in the group, with a rank within
+    ``1 / accuracy`` of the requested fraction.
+    """
+    kept = repositories.where(F.col("stars").isNotNull())
+    q = F.percentile_approx("stars", list(quantiles), accuracy)
+    out = kept.groupBy("language").agg(F.count(F.lit(1)).alias("repo_count"), q.alias("_q"))
+    names = [f"p{int(round(x * 100))}" for x in quantiles]
+    return out.select("language", "repo_count",
+                      *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

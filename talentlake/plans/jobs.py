@@ -253,3 +253,8 @@ def collection_days(spark: SparkSession, folder: str) -> DataFrame:
     """Postings and repositories collected per collection day."""
     postings, repos = _tables(spark, folder, "job_postings", "repositories")
     return marts.collection_days(postings, repos)
+
+
+def star_quantiles_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate star quartiles of repositories per language."""
+    return marts.star_quantiles_by_language(silver_repositories(spark, folder))

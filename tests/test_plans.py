@@ -20,6 +20,7 @@ LAZY_JOBS = [
     (jobs, "language_demand"), (jobs, "salary_by_contract"),
     (jobs, "remote_work_by_country"), (jobs, "postings_by_search"),
     (jobs, "top_hiring_companies"), (jobs, "collection_days"),
+    (jobs, "star_quantiles_by_language"),
     (collect_jobs, "unnest_pages"), (collect_jobs, "ingest_manifest"),
     (collect_jobs, "flatten_records"), (stream_jobs, "parse_event_messages"),
     (stream_jobs, "list_events"), (stream_jobs, "rank_event_types"),

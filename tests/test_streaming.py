@@ -284,3 +284,20 @@ def test_merge_twice_is_idempotent_and_null_safe(spark, scratch):
     merge_into_snapshot(lake.gold, "activity", "repo_name", update, 4)
     got = sorted(repr(tuple(r)) for r in lake.gold.table("activity").collect())
     assert got == sorted(repr(r) for r in [("a", 5), ("b", 2), (None, 4)])
+
+
+def test_star_quantiles_rank_error(spark):
+    from talentlake.plans import jobs
+    repos = jobs.silver_repositories(spark, data_dir("sf0.1"))
+    got = {r.language: r for r in marts.star_quantiles_by_language(repos).collect()}
+    values = {}
+    for r in repos.where(F.col("stars").isNotNull()).select("language", "stars").collect():
+        values.setdefault(r.language, []).append(r.stars)
+    assert set(got) == set(values)
+    for lang, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[lang].repo_count == n
+        for q, v in ((0.25, got[lang].p25), (0.5, got[lang].p50), (0.75, got[lang].p75)):
+            lo, hi = vs.index(v), n - 1 - vs[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
