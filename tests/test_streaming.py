@@ -301,3 +301,17 @@ def test_star_quantiles_rank_error(spark):
         for q, v in ((0.25, got[lang].p25), (0.5, got[lang].p50), (0.75, got[lang].p75)):
             lo, hi = vs.index(v), n - 1 - vs[::-1].index(v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_export_parses_back_to_the_ranking(spark):
+    from talentlake.plans import jobs
+    folder = data_dir("sf0.01")
+    ranked = [r.asDict() for r in jobs.rank_categories(spark, folder).collect()]
+    exported = [json.loads(r.json) for r in jobs.export_json_records(spark, folder).collect()]
+    clean = [{k: (None if isinstance(v, float) and math.isnan(v) else v) for k, v in r.items()}
+             for r in ranked]
+    def key(r):
+        return json.dumps(r, sort_keys=True)
+
+    assert sorted(map(key, exported)) == sorted(map(key, clean))
+    assert list(exported[0]) == list(ranked[0])
