@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, html_text, piece_codec, token_counts
+from . import chat_format, decontamination, html_text, jaccard_join, piece_codec, token_counts
 from .shipping import ship_package
 
 
@@ -38,3 +38,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return (_table(spark, folder, "pages")
             .select("page_id", "url", html_text.extract_main_text("html").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat a benchmark passage, and which items they come from."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents").select("doc_id", "text"),
+                                               _table(spark, folder, "benchmark"), result="found")
+    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of word shingles and the component of near copies it belongs to."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"))
