@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat_format, decontamination, html_text, jaccard_join, piece_codec, token_counts
+from talentlake.session import materialize
+
+from . import (chat_format, decontamination, html_text, jaccard_join, piece_codec, quality_rules,
+               token_counts)
 from .shipping import ship_package
 
 
@@ -52,3 +55,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of word shingles and the component of near copies it belongs to."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether the weighed rules keep it."""
+    stats = materialize(_table(spark, folder, "documents").select("doc_id", quality_rules.text_statistics("text").alias("stats")))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return stats.select("doc_id", *(f"stats.{name}" for name in base),
+                        quality_rules.fails_outright(F.col("stats")).alias("base_failed"),
+                        quality_rules.judge_quality(stats).alias("kept"))
