@@ -38,9 +38,9 @@ def matches_of(text: Column, pattern: str, kind: str, group: int = 0, shortest:
         begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
 
         def step(state: Column, item: Column) -> Column:
-            start = state["at"] + F.length(item["0"])
-            end = start + F.length(item["1"])
-            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["2"].alias("value"))
+            start = state["at"] + F.length(item["before"])
+            end = start + F.length(item["match"])
+            span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["value"].alias("value"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
         spans = F.aggregate(steps, begin, step, lambda state: state["spans"])

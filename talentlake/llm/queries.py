@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.session import materialize
 
-from . import (chat_format, decontamination, html_text, jaccard_join, piece_codec, quality_rules,
+from . import (chat_format, decontamination, html_text, jaccard_join, piece_codec, quality_rules, secret_scan, surrogates,
                token_counts)
 from .shipping import ship_package
 
@@ -64,3 +64,27 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return stats.select("doc_id", *(f"stats.{name}" for name in base),
                         quality_rules.fails_outright(F.col("stats")).alias("base_failed"),
                         quality_rules.judge_quality(stats).alias("kept"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts of the known forms, and where they and random strings are."""
+    documents = _table(spark, folder, "documents")
+    model = secret_scan.train_model(secret_scan.labelled_samples(documents))
+    found = documents.select("doc_id", secret_scan.find_secrets("text", model).alias("spans"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id", *(count(kind) for kind in secret_scan.KNOWN),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose personal data is replaced by consistent surrogates."""
+    return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"),
+                                            spark.conf.get("talentlake.surrogate.key", "talentlake"))
