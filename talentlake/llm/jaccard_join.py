@@ -38,8 +38,9 @@ THRESHOLD = 75
 SAMPLE_ROWS, COMMON_SHARE, MIN_HOLDERS = 10_000, 0.0005, 6
 #: Index entries that a task packs at once.
 PACKED_ENTRIES = 4_000_000
-#: Groups up to this size are compared pair by pair; larger ones start with this many leaders.
-SMALL_GROUP, LEADERS = 8, 4
+#: Groups up to this size are compared pair by pair.  In larger ones a few members at a time are
+#: compared with the rest, this many times more in each round.
+SMALL_GROUP, GROWTH = 16, 4
 #: Up to so many pairs, the ids to compare are broadcast to the scan of the texts.
 BROADCAST_PAIRS = 1_000_000
 _SEGMENT_SALT, _BAND_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
@@ -142,13 +143,33 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([mix(s + _BAND_SALT).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per slot of the hash range: whether an odd number of shingles fall into it.
+
+    Each shingle that two sets don't share flips one bit, so sketches that differ in more bits than
+    linked sets may differ in shingles rule a link out.  There are about two slots to a shingle.
+    """
+    slots = 1 << max(6, (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    bits = np.bincount((shingles >> np.uint64(64 - slots.bit_length() + 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def fewest_differences(a: bytes, b: bytes) -> int:
+    """A lower bound for the elements in which two sketched sets differ."""
+    left, right = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(right) > len(left):  # neighbouring slots merge
+        bits = np.unpackbits(right)
+        right = np.packbits(bits[::2] ^ bits[1::2])
+    return int(np.bitwise_count(left ^ right).sum())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in small_batches(batch, 1):
             sets = shingle_sets(part.column(1))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_keys(sets))],
-                ["id", "n_shingles", "set_key"])
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_keys(sets)),
+                 pa.array([parity_sketch(s) for s in sets], pa.binary())], ["id", "n_shingles", "set_key", "sketch"])
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +234,8 @@ def _index(common: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]
 
 
 def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share an entry: all pairs of a small group, the members of a large one with their place."""
+    """Sets that share an entry: all pairs of a small group; of a large one the first member's pairs, and
+    all members with their place."""
     entries, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in batches:
         for own, refs, names in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
@@ -224,7 +246,9 @@ def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     order = np.argsort(entry, kind="stable")
     entry, key = entry[order], key[order]
     same = entry[1:] == entry[:-1]
-    shared = np.r_[False, same] | np.r_[same, False]
+    shared = np.zeros(len(entry), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
     entry, key = entry[shared], key[shared]
     order = np.lexsort((key, entry))
     entry, key = entry[order], key[order]
@@ -239,6 +263,8 @@ def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for step in range(1, SMALL_GROUP):
         at = np.flatnonzero((size <= SMALL_GROUP) & (place + step < size))
         pairs.append(np.stack([key[at], key[at + step]], axis=1))
+    at = np.flatnonzero((size > SMALL_GROUP) & (place > 0))
+    pairs.append(np.stack([key[at - place[at]], key[at]], axis=1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
     yield pa.RecordBatch.from_arrays(
         [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64()), pa.nulls(len(pairs), pa.int64())],
@@ -269,16 +295,26 @@ def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs of ids whose whole sets meet the threshold."""
-    pairs = materialize(pairs.distinct())
+@F.arrow_udf(BooleanType())
+def _may_link(size: pa.Array, sketch: pa.Array, other_size: pa.Array, other_sketch: pa.Array) -> pa.Array:
+    return pa.array([THRESHOLD * max(m, n) <= 100 * min(m, n) and fewest_differences(a, b) <= most_differences(m, n)
+                     for m, a, n, b in zip(*(c.to_pylist() for c in (size, sketch, other_size, other_sketch)))], pa.bool_())
+
+
+def _verify(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """The pairs of ids whose whole sets meet the threshold, None if no pair's sketches allow it."""
+    pairs = materialize(pairs.distinct().join(sketches.toDF("a", "m", "s"), "a").join(sketches.toDF("b", "n", "t"), "b")
+                        .where(_may_link("m", "s", "n", "t")).select("a", "b"))
+    count = pairs.count()
+    if not count:
+        return None
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
+    if count <= BROADCAST_PAIRS:
         wanted = F.broadcast(wanted)
     sets = materialize(texts.join(wanted, "id").select("id", "text").mapInArrow(
         _whole_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"))
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .where(_alike("left", "right")).select("a", "b"))
+    return materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                       .where(_alike("left", "right")).select("a", "b"))
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -291,7 +327,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    described = materialize(texts.mapInArrow(_describe, f"id {kind}, n_shingles long, set_key long"))
+    described = materialize(texts.mapInArrow(_describe, f"id {kind}, n_shingles long, set_key long, sketch binary"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = texts.where(F.col("text").isNotNull()).select("text")
     shared = materialize(
@@ -301,19 +337,25 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
     copies = described.where("n_shingles > 0").join(classes, "set_key").where("id != first").select("id", "first")
     in_pairs = shared.select(F.explode(F.array("a", "b")).alias("set_key")).where("set_key is not null").distinct()
-    firsts = materialize(classes.join(in_pairs, "set_key"))
+    firsts = materialize(classes.join(in_pairs, "set_key").withColumnRenamed("first", "id"))
+    sketches = materialize(described.join(firsts.select("id"), "id").select("id", "n_shingles", "sketch").distinct())
 
     def by_id(pairs: DataFrame) -> DataFrame:
         return (pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b")
                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
-    links = materialize(_verify(by_id(shared.where("b is not null").select("a", "b").distinct()), texts))
-    groups = (shared.where("entry is not null").join(firsts.toDF("a", "id"), "a").select("entry", "place", "id"))
-    low, high = 0, LEADERS
-    component = connected_components(links)
+    groups = shared.where("entry is not null").join(firsts.toDF("a", "id"), "a").select("entry", "place", "id")
+    links = spark.createDataFrame([], f"a {kind}, b {kind}")
+    component = links
+    pairs = by_id(shared.where("b is not null").select("a", "b").distinct())
+    low, high = 1, 2
     while True:
-        # Large groups: their first members are compared with all others, then the next ones, until
-        # no group has members left in different components.
+        found = _verify(pairs, sketches, texts)
+        if found is not None:
+            links = links.union(found)
+            component = connected_components(links)
+        # Most of a large group is soon in one component.  Its next members are compared with those in
+        # others, until no group has members left in different components.
         rest = groups.where(F.col("place") >= low).join(component.toDF("id", "c"), "id", "left").select(
             "entry", "place", "id", F.coalesce("c", "id").alias("c"))
         split = rest.groupBy("entry").agg(F.min("c").alias("lowest"), F.max("c").alias("highest")).where(
@@ -324,11 +366,18 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
         leaders = rest.where(F.col("place") < high).toDF("entry", "leader_place", "leader", "leader_c")
         pairs = rest.join(leaders, "entry").where("place > leader_place and c != leader_c").select(
             F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        links = materialize(links.union(_verify(pairs, texts)))
-        component = connected_components(links)
-        low, high = high, high * 4
+        low, high = high, high * GROWTH
 
     component = component.toDF("first", "c")
     return (described.join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))
             .join(component, "first", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("c", "first").alias("component_id")))
+
+
+def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` without near copies: of each component, the document with the smallest id stays."""
+    groups = similar_documents(documents, id_column, text)
+    dropped = materialize(groups.where(F.col("component_id") != F.col(id_column)).select(id_column))
+    if dropped.count() <= BROADCAST_PAIRS:
+        dropped = F.broadcast(dropped)
+    return documents.join(dropped, id_column, "left_anti")

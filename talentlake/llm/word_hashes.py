@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes hashed at once; a longer word is hashed whole.
-SLICE = 1 << 20
+SLICE = 1 << 16
 _random = np.random.default_rng(20240501)
 _BYTE_KEYS = _random.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
