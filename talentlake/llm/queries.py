@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.session import materialize
+from talentlake.session import materialize, new_run_dir
 
 from . import (chat_format, decontamination, html_text, jaccard_join, piece_codec, quality_rules, secret_scan, surrogates,
-               token_counts)
+               token_counts, token_files)
 from .shipping import ship_package
 
 
@@ -88,3 +88,11 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose personal data is replaced by consistent surrogates."""
     return surrogates.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"),
                                             spark.conf.get("talentlake.surrogate.key", "talentlake"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read them back: place, length and checksum of each."""
+    target = new_run_dir(spark, "token_files")
+    files = materialize(token_files.write_token_files(_table(spark, folder, "documents"), target))
+    return token_files.read_token_files(files, target).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
