@@ -1,0 +1,64 @@
+"""Small JSON notes on shared storage, each replaced as a whole.
+
+They go through Hadoop's file systems, so they work wherever Spark's tables can be.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Notes:
+    """Named JSON objects in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}.json")
+
+    def _files(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def write(self, name: str, note: dict) -> None:
+        """Store ``note``; readers see the old or the new one, never a part."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        target = self._path(name)
+        draft = hadoop.Path(target.getParent(), f"_{uuid.uuid4().hex}.json")
+        out = self._files(draft).create(draft)
+        out.write(bytearray(json.dumps(note), "utf-8"))
+        out.close()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        target = self._files(target).makeQualified(target)
+        hadoop.FileContext.getFileContext(target.toUri(), self.spark._jsc.hadoopConfiguration()).rename(
+            self._files(draft).makeQualified(draft), target, options)
+
+    def _read(self, path) -> dict:
+        source = self._files(path).open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+        finally:
+            source.close()
+
+    def read(self, name: str) -> dict | None:
+        path = self._path(name)
+        return self._read(path) if self._files(path).exists(path) else None
+
+    def read_all(self, folder: str) -> list[dict]:
+        """All notes whose names start with ``folder/``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{folder}")
+        if not self._files(path).exists(path):
+            return []
+        found = (status.getPath() for status in self._files(path).listStatus(path))
+        return [self._read(p) for p in found if p.getName().endswith(".json") and not p.getName().startswith("_")]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -8,7 +8,9 @@ policy to remove).  Partitioned tables swap single partitions the same way, so
 rewriting one collection day or one micro-batch leaves the others untouched.
 
 Tables live in a catalog database, so declared column types survive every
-replacement.  With a persistent metastore the tables outlive the session.
+replacement.  Each table's definition and the folders it currently consists of
+are noted beside its files, so a later session, or another program, finds it
+again whatever catalog it uses.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentlake.sources.pointers import Notes
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -47,6 +51,11 @@ def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _spec(values: dict) -> str:
+    """Partition values as SQL writes them."""
+    return ", ".join(f"{_quote(k)} = {_literal(v)}" for k, v in values.items())
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name and cast them to its types.
 
@@ -77,6 +86,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         self._created = False
+        self.notes = Notes(spark, f"{self.root}/_tables")
 
     def _ensure_database(self) -> None:
         """Create the catalog database on first use, so unused layers cost nothing."""
@@ -92,11 +102,37 @@ class TableStore:
     def _new_version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
-    def exists(self, name: str) -> bool:
+    def _in_catalog(self, name: str) -> bool:
         if not self._created and not self.spark.catalog.databaseExists(self.database):
             return False
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether the store holds ``name``; a table stored earlier is registered again."""
+        return self._in_catalog(name) or self._reopen(name)
+
+    def _reopen(self, name: str) -> bool:
+        note = self.notes.read(name)
+        if note is None or note.get("dropped"):
+            return False
+        self._ensure_database()
+        if "query" in note:
+            if not all(self.exists(n) for n in note["over"]):
+                raise RuntimeError(f"{name} is stored, but a table it shows is missing")
+            self._create_view(name, note["query"])
+            return True
+        self.spark.sql(note["definition"].replace("{table}", self.qualified(name))
+                       + f" LOCATION '{note['location']}'")
+        held = [p for p in self.notes.read_all(note["partitions"]) if p["location"]]
+        if held:
+            parts = " ".join(f"PARTITION ({_spec(p['values'])}) LOCATION '{p['location']}'" for p in held)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
+        return True
+
+    def _note_partition(self, name: str, spec: dict, location: str | None) -> None:
+        key = uuid.uuid5(uuid.NAMESPACE_URL, repr([(k, _dir_value(spec[k])) for k in sorted(spec)])).hex
+        self.notes.write(f"{self.notes.read(name)['partitions']}/{key}", {"values": spec, "location": location})
+
     # -- definition -----------------------------------------------------------
     def declare(self, name: str, schema: T.StructType,
                 partition_by: Sequence[str] = (), replace: bool = False,
@@ -117,13 +153,16 @@ class TableStore:
         if options:
             opts = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(str(v))}"
                                             for k, v in options.items()) + ")"
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({cols}) USING {fmt}{opts}{part} "
-                       f"LOCATION '{self._new_version(name)}'")
+        definition, location = f"CREATE TABLE {{table}} ({cols}) USING {fmt}{opts}{part}", self._new_version(name)
+        self.spark.sql(definition.replace("{table}", self.qualified(name)) + f" LOCATION '{location}'")
+        self.notes.write(name, {"definition": definition, "location": location,
+                                "partitions": f"{name}-{uuid.uuid4().hex[:8]}"})
 
     def schema(self, name: str) -> T.StructType:
-        return self.spark.table(self.qualified(name)).schema
+        return self.table(name).schema
 
     def table(self, name: str) -> DataFrame:
+        self.exists(name)
         return self.spark.table(self.qualified(name))
 
     # -- content --------------------------------------------------------------
@@ -152,6 +191,7 @@ class TableStore:
         """Point ``name`` at a staged version; readers see all of it at once."""
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(name))
+        self.notes.write(name, self.notes.read(name) | {"location": path})
 
     def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
                 fmt: str = "parquet", options: dict | None = None) -> int:
@@ -164,10 +204,16 @@ class TableStore:
         self.commit(name, path)
         return rows
 
-    def declare_view(self, name: str, query: str) -> None:
-        """Create or replace a view ``name`` over tables of this store."""
+    def _create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
+                       + query.replace("{database}", _quote(self.database)))
+
+    def declare_view(self, name: str, query: str, over: Sequence[str]) -> None:
+        """Create or replace a view ``name`` of the store's tables ``over``, which
+        ``query`` names as ``{database}.table``."""
         self._ensure_database()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self._create_view(name, query)
+        self.notes.write(name, {"query": query, "over": list(over)})
 
     def drop(self, name: str) -> None:
         """Remove the catalog entry of a table or view; its files are kept."""
@@ -175,6 +221,7 @@ class TableStore:
             return
         kind = self.spark.catalog.getTable(f"{self.database}.{name}").tableType
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+        self.notes.write(name, {"dropped": True})
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
                            fixed: dict | None = None, fmt: str = "parquet") -> list[dict]:
@@ -232,6 +279,7 @@ class TableStore:
         for spec in specs:
             clause = ", ".join(f"{_quote(p)} = {_literal(v)}" for p, v in spec.items())
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({clause})")
+            self._note_partition(name, spec, None)
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def _point_partitions(self, name: str, partition_by: Sequence[str], version: str,
@@ -259,6 +307,8 @@ class TableStore:
             parts = " ".join(f"PARTITION ({clause(s)}) LOCATION '{location(s)}'" for s in fresh)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
         self.spark.catalog.refreshTable(self.qualified(name))
+        for spec in specs:
+            self._note_partition(name, {p: spec[p] for p in partition_by}, location(spec))
 
     def _partitions(self, name: str, partition_by: Sequence[str],
                     only: dict | None = None) -> list[dict]:

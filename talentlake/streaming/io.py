@@ -154,16 +154,22 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def declare_merged_snapshot(store: TableStore, table: str, schema: T.StructType) -> None:
+def declare_merged_snapshot(store: TableStore, table: str, schema: T.StructType, buckets: int) -> int:
     """Declare ``table`` as a view of ``schema``'s columns over a table of the
-    same rows partitioned by key bucket (``<table>_buckets``)."""
+    same rows partitioned by key bucket (``<table>_buckets``).
+
+    Returns the number of buckets: ``buckets`` for a new table, and the number
+    that it was filled with for a stored one, since keys keep their buckets.
+    """
     inner = f"{table}_buckets"
     if not store.exists(inner):
         store.declare(inner, T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]),
                       [BUCKET])
+        store.notes.write(f"{inner}-count", {"buckets": buckets})
     if not store.exists(table):
         cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        store.declare_view(table, f"SELECT {cols} FROM {store.qualified(inner)}")
+        store.declare_view(table, f"SELECT {cols} FROM {{database}}.`{inner}`", [inner])
+    return store.notes.read(f"{inner}-count")["buckets"]
 
 
 def merge_into_snapshot(store: TableStore, table: str, key: str, changed: DataFrame,
@@ -205,9 +211,9 @@ def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, ke
     ``buckets`` trades per-batch catalog work (one atomic re-point per touched
     bucket) against rewrite size (a touched bucket holds about 1/``buckets``
     of all keys): raise it when micro-batches change few keys of a very large
-    key space.
+    key space.  A stored table keeps the number it was created with.
     """
-    declare_merged_snapshot(store, table, schema)
+    buckets = declare_merged_snapshot(store, table, schema, buckets)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         merge_into_snapshot(store, table, key, conform(batch, schema), buckets)
@@ -219,26 +225,23 @@ def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, ke
 
 
 def await_queries(spark: SparkSession, queries: Sequence[StreamingQuery],
-                  until: str = "all") -> None:
-    """Wait for a set of queries.
+                  until: str = "all", poll_seconds: float = 0.5) -> None:
+    """Wait for a set of queries, whatever else runs in the session.
 
     ``until='all'`` waits for each one (runs that process the available input
-    and stop).  ``until='any'`` ends the job as soon as one query stops, stops
-    the others, and re-raises the first failure.
+    and stop).  ``until='any'`` ends as soon as one of them stops.  Either way a
+    failure is raised at once, and no query of the set is left running.
     """
-    if until == "all":
-        for q in queries:
-            q.awaitTermination()
-            if q.exception():
-                raise q.exception()
-        return
     try:
-        spark.streams.awaitAnyTermination()
+        while True:
+            running = [q for q in queries if q.isActive]
+            for q in queries:
+                if q not in running and q.exception():
+                    raise q.exception()
+            if not running or (until == "any" and len(running) < len(queries)):
+                return
+            running[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
-    for q in queries:
-        if q.exception():
-            raise q.exception()

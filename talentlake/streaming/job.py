@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from talentlake.schemas import GITHUB_EVENTS_STREAM, GITHUB_REPO_ACTIVITY, WAREHOUSE
+from talentlake.sources.pointers import path_exists
 from talentlake.sources.tables import TableStore, conform
 from talentlake.streaming.events import event_type_counts, repo_activity
 from talentlake.streaming.io import (
@@ -30,6 +31,11 @@ REPO_BUCKETS = 16
 #: State partitions of the event-type count: there are only a few dozen types.
 TYPE_STATE_PARTITIONS = 4
 
+#: Table that holds what each sink has stored so far.
+SINK_TABLES = {"github_events_stream": EVENT_BATCHES,
+               "github_event_type_stats": "github_event_type_stats",
+               "github_repo_activity": "github_repo_activity_buckets"}
+
 
 def declare_event_tables(store: TableStore) -> None:
     """Declare the stream's warehouse tables if they are missing.
@@ -45,9 +51,9 @@ def declare_event_tables(store: TableStore) -> None:
     if not store.exists("github_events_stream"):
         cols = ", ".join(f"`{f.name}`" for f in GITHUB_EVENTS_STREAM.fields)
         store.declare_view("github_events_stream",
-                           f"SELECT {cols} FROM {store.qualified(EVENT_BATCHES)}")
+                           f"SELECT {cols} FROM {{database}}.`{EVENT_BATCHES}`", [EVENT_BATCHES])
     store.declare("github_event_type_stats", WAREHOUSE["github_event_type_stats"])
-    declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY)
+    declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY, REPO_BUCKETS)
 
 
 def drop_event_tables(store: TableStore) -> None:
@@ -60,8 +66,10 @@ def drop_event_tables(store: TableStore) -> None:
 def replace_repo_activity(store: TableStore, counts: DataFrame) -> None:
     """Replace the whole repository-activity table with ``counts`` (a batch rebuild)."""
     declare_event_tables(store)
-    rows = conform(counts, GITHUB_REPO_ACTIVITY).withColumn(BUCKET,
-                                                            bucket_of("repo_name", REPO_BUCKETS))
+    buckets = declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY, REPO_BUCKETS)
+    # One task per bucket, unless adaptive execution splits a large one.
+    rows = conform(counts, GITHUB_REPO_ACTIVITY).withColumn(
+        BUCKET, bucket_of("repo_name", buckets)).hint("rebalance", BUCKET)
     store.replace_all_partitions("github_repo_activity_buckets", rows, [BUCKET])
 
 
@@ -75,8 +83,11 @@ def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
     event-type counts (a few rows, replaced whole after each batch) and the
     repository counts (unbounded keys, merged bucket by bucket).
     """
-    declare_event_tables(store)
     root = checkpoint_root.rstrip("/")
+    for sink, table in SINK_TABLES.items():
+        if path_exists(store.spark, f"{root}/{sink}/offsets") and not store.exists(table):
+            raise RuntimeError(f"{sink} has progress under {root}, but its table {table} is missing")
+    declare_event_tables(store)
     return {
         "silver_events": archive_to_files(parsed, archive_path, f"{root}/silver_events", trigger),
         "github_events_stream": store_per_batch(parsed, store, EVENT_BATCHES,

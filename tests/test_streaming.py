@@ -276,7 +276,7 @@ def test_merge_twice_is_idempotent_and_null_safe(spark, scratch):
     schema = T.StructType([T.StructField("repo_name", T.StringType()),
                            T.StructField("event_count", T.IntegerType())])
     lake = Lake(spark, f"{scratch}/merge_twice_lake")
-    declare_merged_snapshot(lake.gold, "activity", schema)
+    declare_merged_snapshot(lake.gold, "activity", schema, 4)
     first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema)
     merge_into_snapshot(lake.gold, "activity", "repo_name", first, 4)
     update = spark.createDataFrame([("a", 5), (None, 4)], schema)
@@ -315,3 +315,69 @@ def test_export_parses_back_to_the_ranking(spark):
 
     assert sorted(map(key, exported)) == sorted(map(key, clean))
     assert list(exported[0]) == list(ranked[0])
+
+
+def test_lake_is_found_again_by_another_catalog(spark, scratch):
+    from talentlake.streaming.job import start_event_job
+
+    def run(root, prefix, topic):
+        lake = Lake(spark, root, prefix=prefix)
+        queries = start_event_job(ev.parse_events(_stream(spark, topic)), f"{root}/archive", lake.warehouse,
+                                  f"{root}/checkpoints")
+        await_queries(spark, list(queries.values()))
+        types = {tuple(r) for r in lake.warehouse.table("github_event_type_stats").collect()}
+        repos = {tuple(r) for r in lake.warehouse.table("github_repo_activity").collect()}
+        return (spark.read.parquet(f"{root}/archive").count(),
+                lake.warehouse.table("github_events_stream").count(), types, repos)
+
+    topic = _stage_topic(spark, scratch, "reopened_topic", [0])
+    run(f"{scratch}/reopened", "first_process", topic)
+    _stage_topic(spark, scratch, "reopened_topic", [1, 2])
+    cut = run(f"{scratch}/reopened", "second_process", topic)
+    assert cut == run(f"{scratch}/uncut", "one_process", topic)
+
+
+def test_progress_without_its_table_stops_the_job(spark, scratch):
+    import os
+
+    import pytest
+
+    from talentlake.streaming.job import start_event_job
+    os.makedirs(f"{scratch}/orphan/github_repo_activity/offsets")
+    with pytest.raises(RuntimeError, match="github_repo_activity"):
+        start_event_job(None, "", Lake(spark, f"{scratch}/orphan_lake").warehouse, f"{scratch}/orphan")
+
+
+def test_stored_snapshot_keeps_its_bucket_count(spark, scratch):
+    from talentlake.streaming.io import declare_merged_snapshot, merge_into_snapshot
+    store = Lake(spark, f"{scratch}/bucket_lake").gold
+    schema = T.StructType([T.StructField("repo_name", T.StringType()), T.StructField("event_count", T.LongType())])
+    for wanted, low, count in ((4, 0, 1), (64, 37, 2)):
+        buckets = declare_merged_snapshot(store, "activity", schema, wanted)
+        changed = spark.range(low, 40).select(F.concat(F.lit("r"), "id").alias("repo_name"), F.lit(count).cast("long").alias("event_count"))
+        merge_into_snapshot(store, "activity", "repo_name", changed, buckets)
+    rows = {r.repo_name: r.event_count for r in store.table("activity").collect()}
+    assert store.table("activity").count() == 40 and buckets == 4
+    assert rows == {f"r{i}": 2 if i >= 37 else 1 for i in range(40)}
+
+
+def test_waiting_ignores_streams_of_others_and_stops_all_on_failure(spark, scratch):
+    import time
+
+    import pytest
+    topic = _stage_topic(spark, scratch, "wait_topic", [0])
+    parsed = ev.parse_events(_stream(spark, topic))
+    parsed.writeStream.format("noop").trigger(availableNow=True).option(
+        "checkpointLocation", f"{scratch}/wait_other").start().awaitTermination()
+
+    def fail_late(batch, _):
+        time.sleep(3)
+        raise ValueError("made up for the test")
+
+    idle = parsed.writeStream.format("noop").trigger(processingTime="1 second").option(
+        "checkpointLocation", f"{scratch}/wait_idle").start()
+    failing = parsed.writeStream.foreachBatch(fail_late).option("checkpointLocation", f"{scratch}/wait_fail").start()
+    began = time.time()
+    with pytest.raises(Exception, match="made up for the test"):
+        await_queries(spark, [idle, failing], until="any")
+    assert time.time() - began > 2 and not idle.isActive
