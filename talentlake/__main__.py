@@ -1,7 +1,9 @@
-"""Command line: run a named job, or start the event streaming job.
+"""Command line: run a named job, fill and read a lake, or start the event streaming job.
 
     python -m talentlake list
     python -m talentlake run rank_categories --input /data/lake-input [--output out --format json]
+    python -m talentlake load --input /data/lake-input --lake /shared/lake
+    python -m talentlake show fact_jobs --lake /shared/lake
     python -m talentlake stream --input /data/topic-files --lake /shared/lake --trigger "30 seconds"
     python -m talentlake stream --kafka-servers host:9092 --topic github-events --lake /shared/lake
 
@@ -14,9 +16,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from talentlake.plans import collect_jobs, jobs, stream_jobs
+from talentlake.plans import collect_jobs, jobs, market_jobs, stream_jobs
+from talentlake.plans.stages import Lake, refresh_lake
+from talentlake.sources.files import read_table
 
-JOB_MODULES = (jobs, collect_jobs, stream_jobs)
+JOB_MODULES = (jobs, collect_jobs, stream_jobs, market_jobs)
 HIDDEN = {"new_lake", "star_schema", "silver_jobs", "silver_repositories", "silver_survey",
           "topic_stream", "parsed_batch", "rebuild_counts_from_archive"}
 
@@ -43,6 +47,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", help="output format (parquet, json, csv)")
     run.add_argument("--lake", help="root folder for tables the job writes")
+    load = sub.add_parser("load", help="refresh a lake's silver, gold and warehouse tables")
+    load.add_argument("--input", required=True, help="folder holding <table>.parquet files")
+    load.add_argument("--lake", required=True, help="root folder of the lake")
+    show = sub.add_parser("show", help="read a stored warehouse table")
+    show.add_argument("table")
+    show.add_argument("--lake", required=True, help="root folder of the lake")
+    for command in (load, show):
+        command.add_argument("--output", help="write the result here instead of printing it")
+        command.add_argument("--format", default="parquet", help="output format (parquet, json, csv)")
     stream = sub.add_parser("stream", help="run the four-sink event streaming job")
     stream.add_argument("--input", help="folder of topic files (value, partition, offset, ...)")
     stream.add_argument("--kafka-servers", help="Kafka bootstrap servers")
@@ -51,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--trigger", default="30 seconds", help="micro-batch interval")
     stream.add_argument("--max-offsets", type=int,
                         help="most Kafka messages one micro-batch reads")
-    for command in (run, stream):
+    for command in (run, load, show, stream):
         command.add_argument("--shuffle-partitions", type=int,
                              help="partitions of each shuffle (size one to fit an executor)")
         command.add_argument("--max-partition-mb", type=int,
@@ -70,18 +83,26 @@ def main(argv: list[str] | None = None) -> int:
     if args.lake:
         spark.conf.set("talentlake.lake.root", args.lake)
 
-    if args.command == "run":
-        fn = job_names().get(args.job)
-        if fn is None:
-            parser.error(f"unknown job {args.job!r}; see 'python -m talentlake list'")
-        result = fn(spark, args.input)
+    if args.command != "stream":
+        if args.command == "run":
+            fn = job_names().get(args.job)
+            if fn is None:
+                parser.error(f"unknown job {args.job!r}; see 'python -m talentlake list'")
+            result = fn(spark, args.input)
+        elif args.command == "load":
+            tables = (read_table(spark, args.input, n) for n in ("job_postings", "repositories", "survey_responses"))
+            result = refresh_lake(Lake(spark, args.lake, prefix="talentlake"), *tables)
+        else:
+            store = Lake(spark, args.lake, prefix="talentlake").warehouse
+            if not store.exists(args.table):
+                parser.error(f"{args.lake} holds no table {args.table!r}")
+            result = store.table(args.table)
         if args.output:
             result.write.format(args.format).save(args.output)
         else:
             result.show(50, truncate=False)
         return 0
 
-    from talentlake.plans.stages import Lake
     from talentlake.streaming import events as ev
     from talentlake.streaming.io import await_queries, topic_source
     from talentlake.streaming.job import start_event_job

@@ -22,7 +22,10 @@ def json_decode(value: Column | str, schema: T.StructType) -> Column:
     field keeps its digits.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), schema)
+    # Inside a list, text before or after the object makes the whole value invalid.
+    listed = F.from_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0))).otherwise(
+        F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

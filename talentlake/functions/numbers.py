@@ -17,9 +17,11 @@ def safe_double(c: Column | str) -> Column:
     """Parse a value as a double.
 
     Surrounding ASCII white space is ignored, ``NaN`` gives NaN, and empty or
-    unparseable text (``n/a``, ``NA``) gives null.
+    unparseable text (``n/a``, ``NA``) gives null, and so do the type suffixes and
+    hexadecimal forms of programming languages (``45000d``, ``0x1p3``).
     """
-    return _col(c).cast("string").try_cast("double")
+    text = _col(c).cast("string")
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$|[xX]"), text.try_cast("double"))
 
 
 def safe_int(c: Column | str) -> Column:

@@ -15,17 +15,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_iso_timestamp(c: Column | str) -> Column:
+    """Read any ISO text as :func:`parse_utc_timestamp` does, also with ``T`` but no zone,
+    or with an offset such as ``+02:00``."""
+    text = _col(c).cast("string")
+    return F.coalesce(parse_utc_timestamp(text), F.try_to_timestamp(text, F.lit(ISO_WITH_ZONE)),
+                      F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(ISO_WITH_ZONE)))
+
+
 def parse_utc_timestamp(c: Column | str) -> Column:
-    """Read ISO text as a timestamp; text without a zone is taken as UTC.
+    """Read UTC text as a timestamp.
 
     ``2024-01-04T10:14:58Z``, ``2024-01-04 10:14:58`` and ``2024-01-04``
-    (midnight) are understood; anything else gives null.  Zone-less text gets
+    (midnight) are understood; anything else, other offsets included, gives null.  Zone-less text gets
     an explicit ``Z`` before parsing, so the result is the same whatever the
     session time zone is.
     """
     text = _col(c).cast("string")
     return F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_WITH_ZONE)),
+        F.when(text.endswith("Z"), F.try_to_timestamp(text, F.lit(ISO_WITH_ZONE))),
         F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(SPACE_WITH_ZONE)),
         F.try_to_timestamp(F.concat(text, F.lit("T00:00:00Z")), F.lit(ISO_WITH_ZONE)),
     )

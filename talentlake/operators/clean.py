@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from talentlake.functions import (
     field_or_flat,
     lower_text,
+    parse_iso_timestamp,
     parse_utc_timestamp,
     safe_double,
     safe_int,
@@ -63,24 +64,29 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna") -> DataFrame:
     ), source)
 
 
-def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
-    """Clean bronze repositories: one row per id, then name and language required.
+def latest_repositories(bronze: DataFrame) -> DataFrame:
+    """The newest row of each repository id, with ``_stars`` and ``_updated`` parsed.
 
-    The surviving row of an id is the latest collection day, then the latest
-    update, then the most stars (nulls last), then the smallest search
-    language.  The filters run after the dedup, so an id whose newest record
-    lacks a name disappears.
+    That is the latest collection day, then the latest update, then the most
+    stars (nulls last), then the smallest search language.
     """
     staged = bronze.withColumns({
         "_stars": safe_int(_opt(bronze, "stargazers_count")),
-        "_updated": parse_utc_timestamp(_opt(bronze, "updated_at")),
+        "_updated": parse_iso_timestamp(_opt(bronze, "updated_at")),
     })
-    latest = dedup_by_key(staged, ["id"], [
+    return dedup_by_key(staged, ["id"], [
         F.col("collection_date").desc_nulls_last(),
         F.col("_updated").desc_nulls_last(),
         F.col("_stars").desc_nulls_last(),
         F.col("search_language").asc_nulls_last(),
     ])
+
+
+def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
+    """Clean bronze repositories: one row per id (:func:`latest_repositories`), then
+    name and language required, so an id whose newest record lacks a name disappears.
+    """
+    latest = latest_repositories(bronze)
     kept = require_not_null(latest, ["name", "language"])
     return tag_source(kept.select(
         F.col("id").cast("long").alias("repository_id"),
@@ -90,9 +96,9 @@ def silver_repositories(bronze: DataFrame, source: str = "github") -> DataFrame:
         F.col("_stars").alias("stars"),
         safe_int(_opt(kept, "forks_count")).alias("forks"),
         safe_int(_opt(kept, "open_issues_count")).alias("open_issues"),
-        parse_utc_timestamp(_opt(kept, "created_at")).alias("created_at"),
+        parse_iso_timestamp(_opt(kept, "created_at")).alias("created_at"),
         F.col("_updated").alias("updated_at"),
-        parse_utc_timestamp(_opt(kept, "pushed_at")).alias("pushed_at"),
+        parse_iso_timestamp(_opt(kept, "pushed_at")).alias("pushed_at"),
         _opt(kept, "html_url").alias("html_url"),
         trim_spaces(field_or_flat(kept, "owner", "login")).alias("owner"),
     ), source)

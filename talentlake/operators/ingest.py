@@ -27,11 +27,18 @@ def flatten_records(df: DataFrame) -> DataFrame:
     return df.select(*flatten_columns(df.schema))
 
 
-def posting_archive(pages: DataFrame) -> DataFrame:
-    """Raw posting records of the pages, as received, stamped with search and day."""
-    return page_records(pages, "postings",
-                        ("search_country", "search_query", "collection_date")).select(
-        "record.*", "search_country", "search_query", "collection_date")
+STAMPS = ("source", "collection_date", "search_country", "search_query", "search_language")
+
+
+def raw_records(pages: DataFrame, source: str) -> DataFrame:
+    """Every record of ``source`` with its page, place and stamps: ``raw`` is its JSON text as
+    received and ``record`` its known fields."""
+    return page_records(pages, source, STAMPS)
+
+
+def record_archive(records: DataFrame) -> DataFrame:
+    """What the archive keeps of raw records: all of each one, and where it came from."""
+    return records.select("page_id", "position", F.col("raw").alias("record"), *STAMPS)
 
 
 def posting_bronze(records: DataFrame) -> DataFrame:
@@ -41,7 +48,7 @@ def posting_bronze(records: DataFrame) -> DataFrame:
     and ``category_label``; salaries are doubles; every other field keeps its
     text exactly; the search stamps come from the page.
     """
-    return records.select(
+    return records.select("record.*", *STAMPS).select(
         "id", "title", "description",
         F.col("company.display_name").alias("company_display_name"),
         F.col("location.display_name").alias("location_display_name"),
@@ -51,19 +58,13 @@ def posting_bronze(records: DataFrame) -> DataFrame:
         "contract_type", "created", "search_country", "search_query", "collection_date")
 
 
-def repository_archive(pages: DataFrame) -> DataFrame:
-    """Raw repository records of the pages, as received, stamped with search and day."""
-    return page_records(pages, "repositories", ("search_language", "collection_date")).select(
-        "record.*", "search_language", "collection_date")
-
-
 def repository_bronze(records: DataFrame) -> DataFrame:
     """Flat bronze repositories from raw records: one row per record, repeats kept.
 
     The owner's login becomes ``owner_login``; the three counters are longs;
     text fields keep their text exactly.
     """
-    return records.select(
+    return records.select("record.*", *STAMPS).select(
         F.col("id").try_cast("long").alias("id"), "name", "full_name",
         F.col("owner.login").alias("owner_login"), "language",
         *[F.col(c).try_cast("long").alias(c)

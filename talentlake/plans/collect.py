@@ -9,7 +9,12 @@ from talentlake.operators import ingest
 from talentlake.plans import stages
 from talentlake.plans.stages import Lake
 from talentlake.session import materialize, run_concurrently
-from talentlake.sources.files import CSV_OPTIONS, archive_delivery, raw_json_snapshot
+from talentlake.sources.files import (
+    CSV_OPTIONS,
+    CSV_ROWS_PER_FILE,
+    archive_delivery,
+    raw_json_snapshot,
+)
 
 
 def _land(lake: Lake, archive_name: str, archive: DataFrame, archive_keys: list[str],
@@ -24,7 +29,8 @@ def _land(lake: Lake, archive_name: str, archive: DataFrame, archive_keys: list[
         if not lake.bronze.exists(bronze_name):
             lake.bronze.declare(bronze_name, bronze.schema, fmt="csv", options=CSV_OPTIONS)
         return 0
-    return lake.bronze.replace(bronze_name, bronze, fmt="csv", options=CSV_OPTIONS)
+    return lake.bronze.replace(bronze_name, bronze, fmt="csv",
+                               options={**CSV_OPTIONS, "maxRecordsPerFile": CSV_ROWS_PER_FILE})
 
 
 def collect_postings(lake: Lake, pages: DataFrame) -> DataFrame:
@@ -35,19 +41,18 @@ def collect_postings(lake: Lake, pages: DataFrame) -> DataFrame:
     header and is never replaced by an empty collection.  Returns the bronze
     rows of this run.
     """
-    records = materialize(ingest.posting_archive(pages.where(F.col("source") == "postings")))
+    records = materialize(ingest.raw_records(pages, "postings"))
     rows = ingest.posting_bronze(records)
-    _land(lake, "postings", records, ["collection_date"], "job_postings", rows)
+    _land(lake, "postings", ingest.record_archive(records), ["collection_date"], "job_postings", rows)
     return rows
 
 
 def collect_repositories(lake: Lake, pages: DataFrame) -> DataFrame:
     """Fetched code-search pages to the raw archive (by day and search language)
     and bronze repositories, keeping the previous bronze when nothing was found."""
-    records = materialize(ingest.repository_archive(
-        pages.where(F.col("source") == "repositories")))
+    records = materialize(ingest.raw_records(pages, "repositories"))
     rows = ingest.repository_bronze(records)
-    _land(lake, "repositories", records, ["collection_date", "search_language"],
+    _land(lake, "repositories", ingest.record_archive(records), ["collection_date", "search_language"],
           "repositories", rows)
     return rows
 

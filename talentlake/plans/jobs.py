@@ -182,13 +182,8 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Silver and gold from the tables, then a checked, full warehouse refresh."""
-    lake = new_lake(spark, "load_warehouse")
-    jobs, repos, survey = _tables(spark, folder, "job_postings", "repositories",
-                                  "survey_responses")
-    stages.bronze_to_silver(lake, jobs, repos, survey)
-    stages.build_gold(lake)
-    gold = {n: lake.gold.table(n) for n in stages.GOLD_TABLES}
-    return stages.load_warehouse(lake.warehouse, lake.silver.table("silver_jobs"), gold)
+    return stages.refresh_lake(new_lake(spark, "load_warehouse"), *_tables(
+        spark, folder, "job_postings", "repositories", "survey_responses"))
 
 
 # -- serving over the published gold copies ----------------------------------------

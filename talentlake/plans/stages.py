@@ -197,3 +197,11 @@ def load_warehouse(store: TableStore, silver_jobs: DataFrame,
     for name in tables:
         store.commit(name, staged[name])
     return counts_frame(store.spark, [(n, results[n][1]) for n in tables], NAMED_COUNT_SCHEMA)
+
+
+def refresh_lake(lake: Lake, jobs: DataFrame, repositories: DataFrame, survey: DataFrame) -> DataFrame:
+    """Bronze tables through silver and gold into the warehouse; report rows per warehouse table."""
+    bronze_to_silver(lake, jobs, repositories, survey)
+    build_gold(lake)
+    return load_warehouse(lake.warehouse, lake.silver.table("silver_jobs"),
+                          {n: lake.gold.table(n) for n in GOLD_TABLES})

@@ -55,9 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session: ``spark.checkpoint.dir`` or the directory set
-    with ``SparkContext.setCheckpointDir``.  When neither is set, a folder
-    under the session's warehouse directory (``spark.sql.warehouse.dir``,
-    shared storage on a cluster) is registered as the checkpoint directory.
+    with ``SparkContext.setCheckpointDir``.  When neither is set, a session on
+    this machine alone uses a folder under its warehouse directory; on a cluster
+    that is an error, since executors could not read each other's files.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -66,7 +66,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not conf:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
                                "executor can reach")
         conf = warehouse.rstrip("/") + "/_talentlake_checkpoints"

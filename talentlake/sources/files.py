@@ -68,8 +68,10 @@ def raw_json_snapshot(store: TableStore, name: str, df: DataFrame,
     """Archive records as JSON under one folder per partition (such as a collection day).
 
     Rewriting a day replaces that day's archive only; other days are kept.
+    Rows are gathered by partition first, so a day becomes a few files instead
+    of one for every task, and a very large day is still written by several.
     """
-    return store.replace_partitions(name, df, partition_by, fmt="json")
+    return store.replace_partitions(name, df.hint("rebalance", *partition_by), partition_by, fmt="json")
 
 
 def archive_delivery(store: TableStore, name: str, df: DataFrame, date: str,

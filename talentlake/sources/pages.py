@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentlake.functions.json import json_decode
+
 _S = T.StringType()
 
 
@@ -42,16 +44,11 @@ LIST_FIELD = {"postings": "results", "repositories": "items"}
 RECORD_SCHEMA = {"postings": POSTING_RECORD, "repositories": REPOSITORY_RECORD}
 
 
-def page_list(body: Column, list_field: str, record: T.StructType) -> Column:
-    """The record list of a page body; null when the body is not valid JSON or
-    the list is absent.
-
-    The list is first read as raw JSON elements and each element is then
-    parsed on its own, so one element of an unexpected shape becomes a row of
-    nulls instead of voiding the whole page.
-    """
-    raw = F.from_json(body, T.StructType([T.StructField(list_field, T.ArrayType(T.StringType()))]))
-    return F.transform(raw.getField(list_field), lambda e: F.from_json(e, record))
+def page_elements(body: Column, list_field: str) -> Column:
+    """The record list of a page body, each element as the JSON text received; null when
+    the body is not valid JSON or the list is absent."""
+    page = json_decode(body, T.StructType([T.StructField(list_field, T.ArrayType(T.StringType()))]))
+    return page.getField(list_field)
 
 
 def usable(pages: DataFrame) -> Column:
@@ -63,19 +60,22 @@ def page_records(pages: DataFrame, source: str, keep: tuple[str, ...] = ()) -> D
     """One row per record of the successful pages of ``source``.
 
     Columns: ``page_id``, ``position`` (1-based place in the list), the page
-    columns named in ``keep`` and ``record`` (a struct).  Failed requests,
-    bodies that are not valid JSON and absent or empty lists give no rows.
+    columns named in ``keep``, ``raw`` (the element's JSON text, with every key
+    received) and ``record`` (a struct of the known fields).  Each element is
+    parsed on its own, so one of an unexpected shape becomes a row of nulls.
+    Failed requests, bodies that are not valid JSON and absent or empty lists
+    give no rows.
     """
-    lst = page_list(F.col("body"), LIST_FIELD[source], RECORD_SCHEMA[source])
     chosen = pages.where((F.col("source") == F.lit(source)) & usable(pages))
-    return chosen.select("page_id", *keep, F.posexplode(lst).alias("_pos", "record")).select(
-        "page_id", (F.col("_pos") + 1).cast("int").alias("position"), *keep, "record")
+    listed = chosen.select("page_id", *keep, F.posexplode(
+        page_elements(F.col("body"), LIST_FIELD[source])).alias("_pos", "raw"))
+    return listed.select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), *keep,
+                         F.coalesce("raw", F.lit("null")).alias("raw"),
+                         F.from_json("raw", RECORD_SCHEMA[source]).alias("record"))
 
 
 def list_sizes(pages: DataFrame) -> Column:
     """Records carried by each page: 0 for failed, unparseable or empty pages."""
-    postings = page_list(F.col("body"), "results", T.StructType(_fields("id")))
-    repos = page_list(F.col("body"), "items", T.StructType(_fields("id")))
-    lst = F.when(F.col("source") == "postings", postings).when(
-        F.col("source") == "repositories", repos)
-    return F.when(usable(pages) & lst.isNotNull(), F.size(lst)).otherwise(F.lit(0))
+    sizes = F.coalesce(*(F.when(F.col("source") == source, F.size(page_elements(F.col("body"), name)))
+                         for source, name in LIST_FIELD.items()), F.lit(0))
+    return F.when(usable(pages), F.greatest(sizes, F.lit(0))).otherwise(F.lit(0))

@@ -184,7 +184,7 @@ def test_odd_list_elements_each_give_one_row(spark):
     got = sorted(tuple(r) for r in ingest.unnest_pages(df).collect())
     assert got == [(9, "postings", 1, None), (9, "postings", 2, None),
                    (9, "postings", 3, "12"), (9, "postings", 4, "13")]
-    rows = ingest.posting_bronze(ingest.posting_archive(df)).collect()
+    rows = ingest.posting_bronze(ingest.raw_records(df, "postings")).collect()
     assert len(rows) == 4
     assert [r.company_display_name for r in rows] == [None, None, None, None]
 
