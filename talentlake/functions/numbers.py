@@ -20,8 +20,8 @@ def safe_double(c: Column | str) -> Column:
     unparseable text (``n/a``, ``NA``) gives null, and so do the type suffixes and
     hexadecimal forms of programming languages (``45000d``, ``0x1p3``).
     """
-    text = _col(c).cast("string")
-    return F.when(~text.rlike(r"[0-9.][dDfF]\s*$|[xX]"), text.try_cast("double"))
+    # A mark that no number holds takes the place of such forms; a null check still reaches the scan.
+    return F.regexp_replace(_col(c).cast("string"), r"[0-9.][dDfF]\s*$|[xX]", "?").try_cast("double")
 
 
 def safe_int(c: Column | str) -> Column:
