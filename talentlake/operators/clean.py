@@ -40,15 +40,17 @@ def _opt(df: DataFrame, name: str):
     return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string")
 
 
-def silver_jobs(bronze: DataFrame, source: str = "adzuna") -> DataFrame:
+def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False) -> DataFrame:
     """Clean bronze postings.
 
     Whole-row dedup first, so an advert found by two searches stays twice;
     then title and company are required.  The title is lower-cased, then
     spaces are trimmed from it and from the other text fields; salaries are
-    parsed safely and ``created`` becomes a UTC timestamp.
+    parsed safely and ``created`` becomes a UTC timestamp.  With ``repeats``
+    identical rows stay, which spares shuffling them where only distinct names
+    are wanted.
     """
-    deduped = dedup_rows(bronze)
+    deduped = bronze if repeats else dedup_rows(bronze)
     kept = require_not_null(deduped, [_opt(deduped, "title"),
                                       field_or_flat(deduped, "company", "display_name")])
     return tag_source(kept.select(

@@ -30,7 +30,7 @@ class KeyStats:
 
 
 def _text_bytes(df: DataFrame, skip: Sequence[str]) -> Column:
-    sizes = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
              for c in df.columns if c not in skip]
     total = sizes[0]
     for s in sizes[1:]:

@@ -32,7 +32,7 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     One aggregate pass gives the row count and the total text size; both must
     be under their limits.  Only ever broadcast after this check.
     """
-    sizes = [F.coalesce(F.length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 8
              for c in df.columns]
     total = sizes[0]
     for s in sizes[1:]:
@@ -89,16 +89,17 @@ def _lookup(left: DataFrame, dim: DataFrame, on: str, take: str, alias: str,
 
 
 def fact_jobs(silver_jobs: DataFrame, dims: dict[str, DataFrame],
-              broadcast: dict[str, bool] | None = None) -> DataFrame:
+              broadcast: dict[str, bool] | None = None, id_type: str = "int") -> DataFrame:
     """Every silver posting with a dense ``job_id`` and dimension ids for names.
 
     Job ids follow the silver columns in order (text by bytes, nulls first,
     NaN above every number); identical rows take consecutive ids.  A null or
     unknown name gives a null id.  ``created_at`` becomes UTC text
-    ``YYYY-MM-DDTHH:MM:SSZ``.
+    ``YYYY-MM-DDTHH:MM:SSZ``.  ``id_type="long"`` numbers more postings than a
+    32-bit id can.
     """
     broadcast = broadcast or {}
-    numbered = dense_ids(silver_jobs, list(FACT_ORDER), "job_id", split_ties=True)
+    numbered = dense_ids(silver_jobs, list(FACT_ORDER), "job_id", split_ties=True, id_type=id_type)
     out = numbered
     for d in DIMENSIONS:
         out = _lookup(out, dims[d].withColumnRenamed(f"{d}_name", d), d, f"{d}_id",

@@ -130,9 +130,9 @@ def dim_category(spark: SparkSession, folder: str) -> DataFrame:
 def star_schema(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame],
                                                              dict[str, bool]]:
     """The fact, its dimensions and which dimensions are small enough to broadcast."""
-    silver = silver_jobs(spark, folder)
-    dims, broadcast = dimensions_with_sizes(silver)
-    return build_fact(silver, dims, broadcast), dims, broadcast
+    postings = read_table(spark, folder, "job_postings")
+    dims, broadcast = dimensions_with_sizes(clean.silver_jobs(postings, repeats=True))
+    return build_fact(clean.silver_jobs(postings), dims, broadcast), dims, broadcast
 
 
 def fact_jobs(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from talentlake.operators import clean
 from talentlake.plans import collect_jobs, jobs, stream_jobs
 from tests.conftest import data_dir
 
@@ -76,3 +77,10 @@ def test_small_dimensions_join_by_broadcast(spark):
     text = plan(jobs.fact_jobs(spark, data_dir("sf0.01")))
     assert text.count("BroadcastHashJoin LeftOuter") == 4
     assert "SortMergeJoin" not in text
+
+
+def test_dimension_names_are_read_without_descriptions(spark):
+    postings = spark.read.parquet(f"{data_dir()}/job_postings.parquet")
+    plan = clean.silver_jobs(postings, repeats=True).select("company").distinct()._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert "description" not in physical
