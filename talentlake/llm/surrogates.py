@@ -104,13 +104,14 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text", id
     """``documents`` with surrogates in ``text``, and the same columns.
 
     Texts without personal data, null and empty ones stay as they are, and only the others are
-    shuffled.  Rows with equal id and text are treated alike.
+    written once and shuffled.  Rows with equal id and text are treated alike.
     """
     found, mark = "_entities", "_row"
     entities = F.regexp_extract_all(F.col(text), F.lit(ANY_FORM), F.lit(0))
     marked = documents.withColumn(found, entities)
     clean = documents.where(F.coalesce(~F.col(text).rlike(ANY_FORM), F.lit(True)))
-    touched = marked.where(F.size(found) > 0).withColumn(mark, F.struct(F.col(id_column), F.xxhash64(text)))
+    touched = materialize(marked.where(F.size(found) > 0).withColumn(
+        mark, F.struct(F.col(id_column), F.xxhash64(text))))
     surrogates = draw_surrogates(touched.select(F.explode(found).alias("entity")), key)
     placed = (touched.select(mark, F.posexplode(found).alias("at", "entity")).join(surrogates, "entity")
               .groupBy(mark).agg(F.array_sort(F.collect_set(F.struct("at", "surrogate"))).alias("drawn")))
