@@ -32,10 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = materialize(links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-    seen = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
+        # Finished when every node has one link and none leads to a node that has one itself.
+        more = links.groupBy("u").count().where("count > 1").select("u").union(links.select("v").join(
+            links.select(F.col("u").alias("v")), "v", "left_semi"))
+        if more.isEmpty():
             return links
-        seen = state
         links = materialize(_small_star(_large_star(links)))

@@ -8,8 +8,8 @@ into components.
 
 Empty segments can't be indexed.  A few segments of each size band therefore also index their
 contents with one shingle deleted, which finds pairs that differ by one shingle there and so counts
-for two segments.  A document whose segments still don't add up is indexed by its lowest shingles
-as well, one more than it may lack in a partner.
+for two segments.  A document whose segments still don't add up is indexed by its first shingles
+as well, one more than it may lack in a partner, in an order that puts common ones last.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ SAMPLE_ROWS, COMMON_SHARE, MIN_HOLDERS = 10_000, 0.0005, 6
 PACKED_ENTRIES = 4_000_000
 #: Groups up to this size are compared pair by pair.  In larger ones a few members at a time are
 #: compared with the rest, this many times more in each round.
-SMALL_GROUP, GROWTH = 16, 4
+SMALL_GROUP, GROWTH, ORDERS = 16, 16, 8
 #: Up to so many pairs, the ids to compare are broadcast to the scan of the texts.
 BROADCAST_PAIRS = 1_000_000
 _SEGMENT_SALT, _BAND_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
@@ -114,7 +114,9 @@ def index_entries(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     if not size:
         return np.zeros(0, np.uint64)
     if len(common):
-        shingles = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
+        frequent = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+        shingles = shingles[~frequent]
+        whole = np.concatenate([shingles, whole[frequent]])
     own = band_of(size)
     covered, mixed, rare = len(shingles) > 0, mix(shingles + _SEGMENT_SALT), len(shingles)
     for band in (own, own - 1):
@@ -250,7 +252,8 @@ def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     shared[1:] |= same
     shared[:-1] |= same
     entry, key = entry[shared], key[shared]
-    order = np.lexsort((key, entry))
+    # Members come in one of a few orders, so that a document meets different first members.
+    order = np.lexsort((mix(key.view(np.uint64) + entry % np.uint64(ORDERS)), entry))
     entry, key = entry[order], key[order]
     fresh = np.ones(len(entry), bool)
     fresh[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])
@@ -302,7 +305,7 @@ def _may_link(size: pa.Array, sketch: pa.Array, other_size: pa.Array, other_sket
 
 
 def _verify(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """The pairs of ids whose whole sets meet the threshold, None if no pair's sketches allow it."""
+    """The pairs of ids whose whole sets meet the threshold, None if there are none."""
     pairs = materialize(pairs.distinct().join(sketches.toDF("a", "m", "s"), "a").join(sketches.toDF("b", "n", "t"), "b")
                         .where(_may_link("m", "s", "n", "t")).select("a", "b"))
     count = pairs.count()
@@ -313,8 +316,9 @@ def _verify(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFram
         wanted = F.broadcast(wanted)
     sets = materialize(texts.join(wanted, "id").select("id", "text").mapInArrow(
         _whole_sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary"))
-    return materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                       .where(_alike("left", "right")).select("a", "b"))
+    links = materialize(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+                        .where(_alike("left", "right")).select("a", "b"))
+    return None if links.isEmpty() else links
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

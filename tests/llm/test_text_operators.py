@@ -92,7 +92,7 @@ def test_known_secrets_and_random_strings(spark, documents):
     texts = [None, "", "é password = 'abc' Token:\"abcdef1\" api_key=x", "AKIA" + "A1" * 8 + " and " + "0f" * 12, "token=" + "ab12" * 8,
              "see Zq9XvB2mK7pLw4TnR8yC now and internationalization-of-words"]
     samples = spark.createDataFrame(
-        [("Zx81kQpV93LmT7wRb5Yc", True), *((w, False) for w in ("identifier", "organisation", "international", "wording", "now_and_then"))],
+        [("Zx81kQpV93LmT7wRb5Yc", True), *((w, False) for w in ("identifier", "organisation", "international", "wording", "now_and_then") * 40)],
         "value string, is_secret boolean")
     model = secret_scan.train_model(samples)
     found = [[(s.start, s.end, s.kind) for s in r[0] or ()] for r in documents(*texts).orderBy("doc_id").select(
