@@ -4,7 +4,8 @@ The same entity gets the same surrogate wherever it occurs, so references betwee
 A surrogate has its original's type and format: digits stay digits, vowels stay vowels of the same
 script and case, and a name keeps its title and a final vowel, which mark gender.  Surrogates
 follow from a secret key.  All entities' surrogates are compared with each other and with the real
-entities, and those that collide are drawn again.
+entities, and those that collide are drawn again, with added characters once a few draws failed:
+short entities have fewer surrogates of their own length than a large corpus needs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMN
 KEPT = {"phone": r"^\+[0-9]{1,3}(?=[ (.-])", "email": r"\.[A-Za-z]+$",
         "name": rf"^(?:{TITLES})\.? |[aeiouаяоeиαηω](?![\p{{L}}'-])"}
 
+#: Draws that keep an entity's length; each later one adds a character more.
+SAME_LENGTH_DRAWS = 3
+
 
 def _number(*parts: Column) -> Column:
     """A number drawn from the parts, the key first."""
@@ -67,9 +71,22 @@ def _keep(entity: Column, kept: str, seed: Column) -> Column:
         _disguise(part, F.concat_ws("\x1f", seed, part)), F.coalesce(own, F.lit(""))))), "")
 
 
-def surrogate(entity: Column, kind: Column, key: str, draw: Column) -> Column:
-    """The surrogate of an entity at its ``draw``-th try."""
-    seed = F.concat_ws("\x1f", F.lit(key), kind, entity, draw.cast("string"))
+def _widen(entity: Column, kind: Column, added: int) -> Column:
+    """``entity`` with ``added`` more characters to draw, where its form allows them."""
+    def letters(syllable: str) -> Column:
+        return F.lit((syllable * added)[:added])
+    script = F.when(entity.rlike(r"\p{IsCyrillic}"), letters("на")).when(
+        entity.rlike(r"\p{IsGreek}"), letters("να")).otherwise(letters("na"))
+    return (F.when(kind == "email", F.concat(letters("na"), entity))
+            .when(kind == "name", F.concat(F.regexp_replace(entity, r".$", ""), script, F.right(entity, F.lit(1))))
+            .otherwise(F.concat(entity, F.lit("0" * added))))
+
+
+def surrogate(entity: Column, kind: Column, key: str, draw: int) -> Column:
+    """The surrogate of an entity at its ``draw``-th try, from 0."""
+    seed = F.concat_ws("\x1f", F.lit(key), kind, entity, F.lit(str(draw)))
+    if draw >= SAME_LENGTH_DRAWS:
+        entity = _widen(entity, kind, draw - SAME_LENGTH_DRAWS + 1)
     octets = let(_number(seed), lambda n: F.concat_ws(".", n % 223 + 1, *(
         F.shiftright(n, bits) % 256 for bits in (8, 16, 24))))
     out = F.when(kind == "ip", octets)
@@ -87,7 +104,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     entities = materialize(entities.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))))
     done, waiting, draw = None, entities, 0
     while True:
-        drawn = materialize(waiting.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, F.lit(draw))))
+        drawn = materialize(waiting.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, draw)))
         taken = entities.select(F.col("entity").alias("surrogate"))
         if done is not None:
             taken = taken.union(done.select("surrogate"))

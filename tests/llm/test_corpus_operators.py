@@ -151,3 +151,13 @@ def test_colliding_surrogates_are_drawn_again(spark):
     rows = surrogates.draw_surrogates(entities.where("entity < 45"), "key").collect()
     assert len({r.surrogate for r in rows}) == len(rows) == 35
     assert not {r.surrogate for r in rows} & {r.entity for r in rows}
+
+
+def test_short_entities_get_surrogates_when_all_of_their_length_are_taken(spark):
+    # Made-up names and addresses.
+    names = [f"Mr {first}u" for first in "BCDFGHJKLMNPQRSTVWXYZ"]
+    rows = surrogates.draw_surrogates(spark.createDataFrame([(e,) for e in [*names, "_@-.com", "+-@_.com"]], "entity string"), "key").collect()
+    new = {r.entity: r.surrogate for r in rows}
+    assert len(set(new.values())) == len(new) == 23 and not set(new) & set(new.values())
+    assert all(re.fullmatch("Mr [A-Z][a-z]+u", new[name]) for name in names)
+    assert re.fullmatch(r"[a-z]+_@-\.com", new["_@-.com"])
