@@ -2,8 +2,10 @@
 
 The same entity gets the same surrogate wherever it occurs, so references between texts survive.
 A surrogate has its original's type and format: digits stay digits, vowels stay vowels of the same
-script and case, and a name keeps its title and a final vowel, which mark gender.  Surrogates
-follow from a secret key.  All entities' surrogates are compared with each other and with the real
+script and case, and a name keeps its title and a final vowel, which mark gender.  Names are found
+after a title; each of their parts is an entity of its own and is replaced wherever it recurs in the
+document, so "Mrs. Anna Novak", "Dr. Novak" and a later "Novak" stay one person.  Surrogates follow
+from a secret key.  All entities' surrogates are compared with each other and with the real
 entities, and those that collide are drawn again, with added characters once a few draws failed:
 short entities have fewer surrogates of their own length than a large corpus needs.
 """
@@ -17,7 +19,18 @@ from talentlake.session import materialize
 
 from .expressions import let
 
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа"
+TITLES = ("Mr|Mrs|Ms|Mx|Miss|Mister|Dr|Doctor|Prof|Professor|Sir|Dame|Herrn?|Frau|Fräulein|Monsieur|Madame|Mme|"
+          "Mademoiselle|Mlle|Señorita|Señora|Señor|Srta|Sra|Sr|Signora|Signor|Господин|Госпожа|Доктор|Профессор")
+#: Capitalised words that follow a title without being a name, as in "Don't Miss The Start".
+NO_NAMES = ("A|An|And|Any|As|At|But|By|For|From|He|Her|Him|His|How|If|In|Is|It|My|Of|On|Or|Our|Out|She|That|The|Their|"
+            "They|This|To|Was|We|What|When|Who|With|You|Your")
+PARTICLES = "van|von|der|den|de|del|della|la|le|di|da|dos|du|zu|zum|zur|ter|ten|bin|ibn|al|el"
+LETTER = r"[\p{L}\p{M}]"
+#: One part of a name: "Anna", "O'Brien", but not the "'s" of "Novak's"; "Smith-Jones" has two.
+NAME_PART = (rf"(?<!{LETTER})(?!(?:{NO_NAMES}|{TITLES})(?!{LETTER}))\p{{Lu}}(?:{LETTER}|['’]{LETTER}(?={LETTER})){LETTER}*+"
+             rf"(?:['’](?!s(?!{LETTER})){LETTER}++|-(?!\p{{Lu}}){LETTER}++)*+")
+#: A word of a name, after initials and particles.
+NAME_WORD = rf"(?:\p{{Lu}}(?:\. ?| )|(?:{PARTICLES})[ -])*+{NAME_PART}(?:-{NAME_PART})*+"
 #: Forms of personal data; earlier ones win where several would match.
 FORMS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -25,16 +38,17 @@ FORMS = {
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])|(?<![0-9])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})\.? )++{NAME_WORD}(?: {NAME_WORD}){{0,2}}",
 }
 ANY_FORM = "|".join(f"(?:{form})" for form in FORMS.values())
+NOT_NAMES = "|".join(f"(?:{form})" for kind, form in FORMS.items() if kind != "name")
 #: Characters that stand in for each other.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
            "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
            "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
-#: What stays as it is: a country code, a top-level domain, a title, a name's final vowel.
+#: What stays as it is: a country code, a top-level domain, the final vowel of a name's part.
 KEPT = {"phone": r"^\+[0-9]{1,3}(?=[ (.-])", "email": r"\.[A-Za-z]+$",
-        "name": rf"^(?:{TITLES})\.? |[aeiouаяоeиαηω](?![\p{{L}}'-])"}
+        "name": r"[aeiouаяоeиαηω]$"}
 
 #: Draws that keep an entity's length; each later one adds a character more.
 SAME_LENGTH_DRAWS = 3
@@ -46,7 +60,7 @@ def _number(*parts: Column) -> Column:
 
 
 def _kind(entity: Column) -> Column:
-    found = F.coalesce(*(F.when(entity.rlike(f"^(?:{form})$"), name) for name, form in FORMS.items()))
+    found = F.coalesce(*(F.when(entity.rlike(f"^(?:{form})$"), name) for name, form in {**FORMS, "name": NAME_PART}.items()))
     return F.coalesce(found, F.lit("other"))
 
 
@@ -117,22 +131,34 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return done
 
 
+def _pattern_of(found: Column) -> Column:
+    """Pattern of all entities of a document in which ``found`` matched: parts of names count wherever they stand."""
+    names = F.filter(found, lambda entity: entity.rlike(f"^(?:{FORMS['name']})$"))
+    parts = F.array_distinct(F.flatten(F.transform(names, lambda name: F.regexp_extract_all(name, F.lit(NAME_PART), F.lit(0)))))
+    return let(parts, lambda p: F.when(F.size(p) == 0, NOT_NAMES).otherwise(F.concat(
+        F.lit(rf"{NOT_NAMES}|(?=\p{{Lu}})(?<!{LETTER})(?:"), F.array_join(p, "|"), F.lit(rf")(?!{LETTER})"))))
+
+
 def replace_personal_data(documents: DataFrame, key: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """``documents`` with surrogates in ``text``, and the same columns.
 
     Texts without personal data, null and empty ones stay as they are, and only the others are
     written once and shuffled.  Rows with equal id and text are treated alike.
     """
-    found, mark = "_entities", "_row"
-    entities = F.regexp_extract_all(F.col(text), F.lit(ANY_FORM), F.lit(0))
-    marked = documents.withColumn(found, entities)
+    found, mark, pattern = "_entities", "_row", "_pattern"
+
+    def entities(pattern: Column) -> Column:
+        return F.regexp_extract_all(F.col(text), pattern, F.lit(0))
+
     clean = documents.where(F.coalesce(~F.col(text).rlike(ANY_FORM), F.lit(True)))
-    touched = materialize(marked.where(F.size(found) > 0).withColumn(
-        mark, F.struct(F.col(id_column), F.xxhash64(text))))
+    touched = materialize(documents.where(F.col(text).rlike(ANY_FORM))
+                          .withColumn(pattern, _pattern_of(entities(F.lit(ANY_FORM))))
+                          .withColumn(found, entities(F.col(pattern)))
+                          .withColumn(mark, F.struct(F.col(id_column), F.xxhash64(text))))
     surrogates = draw_surrogates(touched.select(F.explode(found).alias("entity")), key)
     placed = (touched.select(mark, F.posexplode(found).alias("at", "entity")).join(surrogates, "entity")
               .groupBy(mark).agg(F.array_sort(F.collect_set(F.struct("at", "surrogate"))).alias("drawn")))
-    pieces = F.zip_with(F.split(text, ANY_FORM, -1), F.transform("drawn", lambda d: d["surrogate"]),
+    pieces = F.zip_with(F.split(text, F.col(pattern), -1), F.transform("drawn", lambda d: d["surrogate"]),
                         lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     changed = touched.join(placed, mark).withColumn(text, F.array_join(pieces, "")).select(*documents.columns)
     return clean.unionByName(changed)

@@ -146,6 +146,21 @@ def test_surrogates_are_consistent_and_distinct(documents):
     assert re.fullmatch(rf"Again {re.escape(match[3])}; Госпожа [А-Я][а-я]{{5}}а", new[5]) and new[6] == new[5]
 
 
+def test_parts_of_names_keep_their_surrogates(documents):
+    # Made-up people.
+    texts = documents("Mrs. Anna Novak met Prof. Dr. J. Smith-Wood. Novak's note: Anna and Wood, not Novakova.", "Dr. Novak left.",
+                      "Novak", "Don't Miss The Start of The Show, Mr. O'Brien! O'Brien?", "Herr von Braun; Braun, ann@corp.org")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(texts, "key").collect()}
+    match = re.fullmatch(r"Mrs\. (\w+a) (\w+) met Prof\. Dr\. J\. (\w+)-(\w+)\. (\w+)'s note: (\w+) and (\w+), not Novakova\.", new[1])
+    anna, novak, smith, wood, *again = match.groups()
+    assert again == [novak, anna, wood] and not {anna, novak, smith, wood} & {"Anna", "Novak", "Smith", "Wood"}
+    assert new[2] == f"Dr. {novak} left." and new[3] == "Novak"
+    match = re.fullmatch(r"Don't Miss The Start of The Show, Mr\. (\w'\w+)! (\w'\w+)\?", new[4])
+    assert match[1] == match[2] != "O'Brien"
+    match = re.fullmatch(r"Herr von (\w+); (\w+), \w+@\w+\.org", new[5])
+    assert match[1] == match[2] != "Braun"
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     entities = spark.range(10, 90).select(F.col("id").cast("string").alias("entity")).union(spark.createDataFrame([("10",)], "entity string"))
     rows = surrogates.draw_surrogates(entities.where("entity < 45"), "key").collect()
@@ -155,9 +170,9 @@ def test_colliding_surrogates_are_drawn_again(spark):
 
 def test_short_entities_get_surrogates_when_all_of_their_length_are_taken(spark):
     # Made-up names and addresses.
-    names = [f"Mr {first}u" for first in "BCDFGHJKLMNPQRSTVWXYZ"]
+    names = [f"{first}u" for first in "BCDFGHJKLMNPQRSTVWXYZ"]
     rows = surrogates.draw_surrogates(spark.createDataFrame([(e,) for e in [*names, "_@-.com", "+-@_.com"]], "entity string"), "key").collect()
     new = {r.entity: r.surrogate for r in rows}
     assert len(set(new.values())) == len(new) == 23 and not set(new) & set(new.values())
-    assert all(re.fullmatch("Mr [A-Z][a-z]+u", new[name]) for name in names)
+    assert all(re.fullmatch("[A-Z][a-z]+u", new[name]) for name in names)
     assert re.fullmatch(r"[a-z]+_@-\.com", new["_@-.com"])
