@@ -20,8 +20,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
-DROPPED_TAGS = frozenset("head script style noscript template nav header footer aside form button "
-                         "select textarea iframe object svg canvas audio video dialog menu".split())
+DROPPED_TAGS = frozenset("head script style noscript template button select textarea iframe object svg "
+                         "canvas audio video".split())
+#: Page furniture, unless the page's main text lies in it.
+FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 #: Class and id words of page furniture, matched as the first or last word of a name.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment "
                           "comments consent cookie cookies disqus footer gdpr header login masthead menu "
@@ -41,23 +43,22 @@ ARTICLES = ("article", "main")
 class Node:
     """An element with its text so far; ``parts`` mixes text and child elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density",
+                 "furniture", "article", "plain", "in_articles")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
+        self.furniture = self.article = False
+        self.plain = self.in_articles = 0
 
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in DROPPED_TAGS:
-        return True
-    if tag in ("html", "body", *ARTICLES):
-        return False
+def _named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
         value = (value or "").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -96,7 +97,11 @@ class _TreeBuilder(HTMLParser):
             return
         if tag == "body" and self.top.tag == "head":
             self.top = self.top.parent
-        node = Node(tag, self.top, self.top.dropped or _is_furniture(tag, attrs))
+        node = Node(tag, self.top, self.top.dropped or tag in DROPPED_TAGS)
+        if tag in ARTICLES:
+            node.article = tag == "main" or not _named_furniture(attrs)
+        elif tag != "body":
+            node.furniture = tag in FURNITURE_TAGS or _named_furniture(attrs)
         self.top.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -111,6 +116,25 @@ class _TreeBuilder(HTMLParser):
             self.top.parts.append(data)
 
 
+def _drop_furniture(nodes: list[Node]) -> None:
+    """Drop page furniture, but no wrapper around most unlinked text of the page or of its articles."""
+    for node in reversed(nodes):
+        if node.dropped:
+            continue
+        node.plain += sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str))
+        if node.tag == "a":
+            node.plain = 0
+        if node.article:
+            node.in_articles = node.plain
+        if node.parent is not None:
+            node.parent.plain += node.plain
+            node.parent.in_articles += node.in_articles
+    root = nodes[0]
+    for node in nodes[1:]:
+        wraps = 2 * node.plain > root.plain or 2 * node.in_articles >= max(root.in_articles, 1)
+        node.dropped = node.dropped or node.parent.dropped or node.furniture and not wraps
+
+
 def _measure(nodes: list[Node]) -> None:
     """Count characters and tags bottom-up, then turn them into densities."""
     for node in reversed(nodes):
@@ -164,6 +188,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     nodes = parser.order
+    _drop_furniture(nodes)
     _measure(nodes)
     sums = {node: sum(c.density for c in node.children()) or node.density for node in nodes
             if node.chars and not node.dropped}

@@ -82,6 +82,11 @@ def test_conversation_reads_back(spark):
      "First long paragraph of the story. Second one, shorter."),
     ("<main><section><p>aaaa bbb</p><p>cc</p></section><section><p>dd</p></section></main>", "aaaa bbb cc dd"),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<div id=page class=right-sidebar><nav>Menu</nav><article><p>The story.</p></article><div class=sidebar>More</div></div>", "The story."),
+    ("<form><div class=menu><a href=a>A</a></div><div><p>First long paragraph.</p><p>Second one.</p></div></form>",
+     "First long paragraph. Second one."),
+    ("<main><div class=content-with-sidebar><p>The whole story.</p></div></main>", "The whole story."),
+    ("<article><p>The whole story.</p><div id=comments><article class=comment-body>me too</article></div></article>", "The whole story."),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
