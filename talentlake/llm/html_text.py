@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -116,6 +117,44 @@ class _TreeBuilder(HTMLParser):
             self.top.parts.append(data)
 
 
+def _is_inline(part: str | Node) -> bool:
+    """Whether a part of an element runs on in its text: no block in it, and nothing dropped."""
+    stack = [part]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, Node):
+            if item.dropped or item.furniture or item.tag not in INLINE and item.tag != "br":
+                return False
+            stack.extend(item.parts)
+    return True
+
+
+def _wrap_loose_text(nodes: list[Node]) -> list[Node]:
+    """Give each run of text that lies directly in the page or its body a block of its own."""
+    wrapped = False
+    for top in [node for node in nodes if node.tag in ("html", "body") and not node.dropped]:
+        if not any(isinstance(p, str) and p.strip() for p in top.parts):
+            continue
+        parts: list[str | Node] = []
+        for inline, run in groupby(top.parts, _is_inline):
+            run = list(run)
+            if inline and any(isinstance(p, str) and p.strip() for p in run):
+                block = Node("p", top)
+                block.parts = run
+                for child in block.children():
+                    child.parent = block
+                run = [block]
+            parts += run
+        top.parts, wrapped = parts, True
+    if not wrapped:
+        return nodes
+    order, stack = [], [nodes[0]]
+    while stack:
+        order.append(stack.pop())
+        stack.extend(reversed(order[-1].children()))
+    return order
+
+
 def _drop_furniture(nodes: list[Node]) -> None:
     """Drop page furniture, but no wrapper around most unlinked text of the page or of its articles."""
     for node in reversed(nodes):
@@ -187,7 +226,7 @@ def main_text(html: str | None) -> str:
     parser = _TreeBuilder()
     parser.feed(html)
     parser.close()
-    nodes = parser.order
+    nodes = _wrap_loose_text(parser.order)
     _drop_furniture(nodes)
     _measure(nodes)
     sums = {node: sum(c.density for c in node.children()) or node.density for node in nodes

@@ -86,6 +86,10 @@ def test_conversation_reads_back(spark):
     ("<form><div class=menu><a href=a>A</a></div><div><p>First long paragraph.</p><p>Second one.</p></div></form>",
      "First long paragraph. Second one."),
     ("<main><div class=content-with-sidebar><p>The whole story.</p></div></main>", "The whole story."),
+    ("<body><nav><a href=a>Home</a> <a href=b>News</a></nav>The first long paragraph of this story.<br>The <b>second</b> long "
+     "paragraph of it.<div><p>A box with a paragraph of text.</p><p>And one more paragraph in it.</p></div>The end of this long story.</body>",
+     "The first long paragraph of this story. The second long paragraph of it. A box with a paragraph of text. "
+     "And one more paragraph in it. The end of this long story."),
     ("<article><p>The whole story.</p><div id=comments><article class=comment-body>me too</article></div></article>", "The whole story."),
 ])
 def test_main_text(html, text):
