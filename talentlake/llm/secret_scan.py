@@ -49,21 +49,35 @@ class SecretModel:
     """Log-likelihood ratio of each pair of neighbouring characters, random against ordinary."""
 
     ratios: tuple[float, ...]
+    #: Negative log-likelihood of each pair among ordinary identifiers alone.
+    surprises: tuple[float, ...] = (0.0,) * (len(ALPHABET) + 1) ** 2
     #: Mean ratio per pair, and in all, from which a token is reported.
     least_mean: float = 0.5
     least_total: float = math.log(1e6)
+    #: The same mean for tokens without digits, which are mostly words.
+    least_letter_mean: float = 2.5
 
-    def score(self, token: Column) -> Column:
-        """Ratio in all; tokens are taken from their second character on."""
-        size, table = len(ALPHABET) + 1, F.array(*map(F.lit, self.ratios))
+    def score(self, token: Column, values: tuple[float, ...] | None = None) -> Column:
+        """Ratio in all, or the sum of other ``values`` of pairs; tokens are taken from their second character on."""
+        size, table = len(ALPHABET) + 1, F.array(*map(F.lit, values or self.ratios))
         return let(_symbols(token), lambda at: F.aggregate(
             F.sequence(F.lit(1), F.size(at) - 1), F.lit(0.0),
             lambda total, i: total + F.get(table, F.get(at, i - 1) * size + F.get(at, i))))
 
     def is_random(self, token: Column) -> Column:
-        """Whether to report a token; digits alone are a number and letters alone a word."""
-        return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), let(self.score(token), lambda total: (total >= self.least_total) & (
-            total >= self.least_mean * (F.length(token) - 1)))).otherwise(False)
+        """Whether to report a token; digits alone are a number.
+
+        Without digits, a token's letters are held against random ones regardless of case, as capitals
+        inside a word are common in code and rare in other texts.
+        """
+        def beyond(total: Column, pairs: Column, least_mean: float) -> Column:
+            return (total >= self.least_total) & (total >= least_mean * pairs)
+
+        mixed = let(self.score(token), lambda total: beyond(total, F.length(token) - 1, self.least_mean))
+        letters = let(F.lower(F.regexp_replace(token, "[^A-Za-z]", "")), lambda word: F.when(F.length(word) > 1, let(
+            self.score(word, self.surprises) - math.log(26) * (F.length(word) - 1),
+            lambda total: beyond(total, F.length(word) - 1, self.least_letter_mean))).otherwise(False))
+        return F.when(~token.rlike("[A-Za-z]"), False).when(token.rlike("[0-9]"), mixed).otherwise(letters)
 
 
 def train_model(samples: DataFrame, value: str = "value", secret: str = "is_secret") -> SecretModel:
@@ -93,7 +107,8 @@ def train_model(samples: DataFrame, value: str = "value", secret: str = "is_secr
     total = sum(counts[False])
     overall = [(sum(counts[False][i::size]) + 1) / (total + size) for i in range(size)]
     random, ordinary = shares(True, [1 / size] * size, size), shares(False, overall, 10.0)
-    return SecretModel(tuple(round(math.log(a / b), 4) for a, b in zip(random, ordinary)))
+    return SecretModel(tuple(round(math.log(a / b), 4) for a, b in zip(random, ordinary)),
+                       tuple(round(-math.log(b), 4) for b in ordinary))
 
 
 def labelled_samples(documents: DataFrame, text: str = "text", rows: int = 20_000) -> DataFrame:

@@ -113,6 +113,15 @@ def test_known_secrets_and_random_strings(spark, documents):
     assert found[5] == [(4, 24, "random")]
 
 
+def test_random_letters_are_found_and_words_are_not(spark, documents):
+    # Made-up credentials.
+    words = "internationalization getElementsByClassName responsibilities_of_administrators some/path/to/documents".split()
+    samples = spark.createDataFrame([(w, False) for w in [*words, "identifier", "organisation", "under_the_name"] * 40], "value string, is_secret boolean")
+    texts = documents("mail xqzjvkwpfhbgtmwq now", "key QzXvKjWpHfTbGmRq", f"{' '.join(words)} ---------------- a---------------")
+    found = texts.orderBy("doc_id").select(secret_scan.find_secrets("text", secret_scan.train_model(samples))).collect()
+    assert [[(s.start, s.end, s.kind) for s in r[0]] for r in found] == [[(5, 21, "random")], [(4, 20, "random")], []]
+
+
 def test_model_without_ordinary_samples_reports_nothing(spark):
     model = secret_scan.train_model(spark.createDataFrame([], "value string, is_secret boolean"))
     assert set(model.ratios) == {0.0}
