@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from talentlake.session import materialize, new_run_dir
 
-from . import (chat_format, decontamination, html_text, jaccard_join, piece_codec, quality_rules, secret_scan, surrogates,
-               token_counts, token_files)
+from . import (chat_format, collocations, decontamination, html_text, jaccard_join, piece_codec, product_search,
+               quality_rules, secret_scan, spelling, surrogates, token_counts, token_files)
 from .shipping import ship_package
 
 
@@ -96,3 +96,18 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     files = materialize(token_files.write_token_files(_table(spark, folder, "documents"), target))
     return token_files.read_token_files(files, target).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector."""
+    return product_search.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def spelling_forms(occurrences: DataFrame) -> DataFrame:
+    """Frequent words with the word each looks like a misspelling of, and where such forms lead."""
+    return spelling.spelling_variants(occurrences)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
