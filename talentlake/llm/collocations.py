@@ -3,9 +3,9 @@
 Frequent phrases are mined with a sample.  Phrases that are frequent in the sample are proposed, and
 one pass over all texts counts them exactly, together with their border: all phrases of two or more
 words that aren't proposed, though both their parts of one word less are.  A border phrase that turns
-out frequent is a failure of the sample: phrases that it is a part of were never counted.  Further
-passes then count just those, until no pass finds a new frequent phrase.  Results don't depend on the
-sample, only the number of passes does.
+out frequent is a failure of the sample: phrases that it is a part of were never counted.  An expansion pass
+then counts all of those, however long, which closes the set: failures are rare, so phrases around them are
+few.  Results don't depend on the sample, only the work does.
 
 Proposals travel as a bitmap of fixed size.  Where two phrases share a bit, a few more phrases are
 counted than needed.
@@ -28,6 +28,7 @@ from .word_hashes import Words, find_words, mix, separator_table, small_batches
 #: Bytes that end a piece of text; phrases don't cross them.  Spaces and tabs part words within it.
 PIECE_ENDS = np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)
 IN_WORD = separator_table(np.array([b for b in range(128) if b not in (9, 32) and b not in PIECE_ENDS]))
+_ENDS_PIECE = np.isin(np.arange(256), PIECE_ENDS)
 #: Share of the texts that proposes phrases.
 SAMPLE_SHARE = 1 / 32
 #: Bits of the bitmap of phrases, as a power of two: 16 MB.
@@ -40,7 +41,7 @@ _COUNTS = "lang string, phrase string, n_words int, key long, count long"
 
 def _pieces(words: Words) -> np.ndarray:
     """Number of each word's piece."""
-    ends = np.cumsum(np.isin(words.data, PIECE_ENDS))[words.starts] if len(words.starts) else words.starts
+    ends = np.cumsum(_ENDS_PIECE[words.data], dtype=np.int32)[words.starts] if len(words.starts) else words.starts
     fresh = np.ones(len(words.rows), bool)
     fresh[1:] = (words.rows[1:] != words.rows[:-1]) | (ends[1:] != ends[:-1])
     return np.cumsum(fresh)
@@ -69,9 +70,13 @@ def _texts(words: Words, at: np.ndarray, length: int) -> pa.Array:
         len(at), pa.py_buffer(offsets[::length].astype(np.int32)), pa.py_buffer(data))
 
 
-def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = keys >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _holds(bitmap: np.ndarray, keys: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """Whether ``bitmap`` has the keys, looked up only ``where`` they could matter."""
+    at = np.flatnonzero(where)
+    bits = keys[at] >> np.uint64(64 - BITMAP_BITS)
+    out = np.zeros(len(keys), bool)
+    out[at] = bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
+    return out
 
 
 def _salts(langs: pa.Array) -> np.ndarray:
@@ -90,9 +95,11 @@ def _sample_keys(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count phrases with both parts in the bitmap ``known``, but not those with both in ``before``.
+    """Count all words, the words of each language (as a null phrase) and phrases with both parts in the
+    bitmap ``known``.
 
-    Without ``before`` this also counts all words, and the words of each language as a null phrase.
+    With ``before``, count what a pass with that bitmap left out: phrases whose parts are in ``known`` or are
+    counted themselves, unless both are in ``before``.
     """
     def rows(langs: pa.Array, phrases: pa.Array, length: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -100,7 +107,7 @@ def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]],
              pa.array(counts.astype(np.int64))], ["lang", "phrase", "n_words", "key", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, done = known.value, None if before is None else before.value
+        wanted, done = (None if b is None else np.frombuffer(zlib.decompress(b.value), np.uint8) for b in (known, before))
         for batch in batches:
             for part in small_batches(batch, 1, COUNTED_BYTES):
                 words, langs = find_words(part.column(1), IN_WORD), part.column(0)
@@ -111,14 +118,16 @@ def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]],
                     yield rows(langs, pa.nulls(len(part), pa.string()), 0, np.zeros(len(part), np.uint64), held)
                 extends = counted = None
                 for length, (valid, keys) in enumerate(_phrase_keys(words, _pieces(words), _salts(langs), longest), 1):
-                    if length == 1:
-                        chosen = valid if done is None else np.zeros(len(keys), bool)
-                    else:
-                        chosen = valid & extends[:-1] & extends[1:]
+                    both = valid if length == 1 else valid & extends[:-1] & extends[1:]
+                    chosen = both
+                    if done is not None:
+                        chosen = np.zeros(len(keys), bool) if length == 1 else both & ~(counted[:-1] & counted[1:])
+                    # Both bitmaps hold the parts of every phrase that they hold.
+                    if length < longest:
+                        extends = _holds(wanted, keys, both)
                         if done is not None:
-                            chosen &= ~(counted[:-1] & counted[1:])
-                    extends = valid & _holds(wanted, keys)
-                    counted = valid & _holds(done, keys) if done is not None else None
+                            counted = _holds(done, keys, extends)
+                            extends |= chosen
                     at = np.flatnonzero(chosen)
                     found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                     if len(found):
@@ -153,18 +162,17 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
                              F.coalesce(F.col(text), F.lit("")).alias("text"))
     proposed = (texts.sample(fraction=share, seed=1).mapInArrow(_sample_keys(longest - 1), "key long, count long")
                 .groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= max(2, least * share / 2)))
-    known, before, passes = _bitmap(proposed), None, []
-    while True:
-        sent = [None if b is None else spark.sparkContext.broadcast(b) for b in (known, before)]
+    def count(*bitmaps: np.ndarray | None) -> DataFrame:
+        sent = [None if b is None else spark.sparkContext.broadcast(zlib.compress(b, 1)) for b in bitmaps]
         counted = texts.mapInArrow(_count(*sent, longest), _COUNTS)
-        passes.append(materialize(counted.groupBy("lang", "phrase", "n_words", "key").agg(F.sum("count").alias("count"))
-                                  .where((F.col("count") >= least) | F.col("phrase").isNull())))
-        before, known = known, known | _bitmap(passes[-1].where(F.col("n_words").between(1, longest - 1)))
-        if (known == before).all():
-            break
-    out = passes[0]
-    for more in passes[1:]:
-        out = out.union(more)
+        return materialize(counted.groupBy("lang", "phrase", "n_words", "key").agg(F.sum("count").alias("count"))
+                           .where((F.col("count") >= least) | F.col("phrase").isNull()))
+
+    before = _bitmap(proposed)
+    out = count(before, None)
+    known = before | _bitmap(out.where(F.col("n_words").between(1, longest - 1)))
+    if (known != before).any():
+        out = out.union(count(known, before))
     return out.drop("key")
 
 
