@@ -119,15 +119,12 @@ def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]],
                 extends = counted = None
                 for length, (valid, keys) in enumerate(_phrase_keys(words, _pieces(words), _salts(langs), longest), 1):
                     both = valid if length == 1 else valid & extends[:-1] & extends[1:]
-                    chosen = both
-                    if done is not None:
-                        chosen = np.zeros(len(keys), bool) if length == 1 else both & ~(counted[:-1] & counted[1:])
-                    # Both bitmaps hold the parts of every phrase that they hold.
-                    if length < longest:
-                        extends = _holds(wanted, keys, both)
-                        if done is not None:
-                            counted = _holds(done, keys, extends)
-                            extends |= chosen
+                    if done is None:
+                        chosen, extends = both, _holds(wanted, keys, both)
+                    else:
+                        before_too = valid if length == 1 else valid & counted[:-1] & counted[1:]
+                        chosen, counted = both & ~before_too, _holds(done, keys, before_too)
+                        extends = chosen | _holds(wanted, keys, both)
                     at = np.flatnonzero(chosen)
                     found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                     if len(found):
