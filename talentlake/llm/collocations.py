@@ -34,7 +34,9 @@ SAMPLE_SHARE = 1 / 32
 #: Bits of the bitmap of phrases, as a power of two: 16 MB.
 BITMAP_BITS = 27
 #: Bytes of text whose phrases a task counts before it hands them on.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
+#: Phrases that it hands on at once.
+BATCH_PHRASES = 1 << 15
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "lang string, phrase string, n_words int, key long, count long"
 
@@ -127,9 +129,11 @@ def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]],
                         extends = chosen | _holds(wanted, keys, both)
                     at = np.flatnonzero(chosen)
                     found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                    if len(found):
-                        at = at[first]
-                        yield rows(langs.take(pa.array(words.rows[at])), _texts(words, at, length), length, found, counts)
+                    at = at[first]
+                    for a in range(0, len(at), BATCH_PHRASES):
+                        some = slice(a, a + BATCH_PHRASES)
+                        yield rows(langs.take(pa.array(words.rows[at[some]])), _texts(words, at[some], length), length,
+                                   found[some], counts[some])
     return run
 
 
