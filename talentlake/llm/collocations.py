@@ -1,13 +1,14 @@
 """Phrases whose words occur together far more often than apart.
 
 Frequent phrases are mined with a sample.  Phrases that are frequent in the sample are proposed, and
-one pass over all texts counts them exactly, together with their border: all phrases of two or more
-words that aren't proposed, though both their parts of one word less are.  A border phrase that turns
-out frequent is a failure of the sample: phrases that it is a part of were never counted.  An expansion pass
-then counts all of those, however long, which closes the set: failures are rare, so phrases around them are
-few.  Results don't depend on the sample, only the work does.
-
-Proposals travel as a bitmap of fixed size.  Where two phrases share a bit, a few more phrases are
+one pass over all texts counts them by hash, together with their border: all phrases of two or more words
+that aren't proposed, though both their parts of one word less are.  A border phrase that turns out frequent
+is a failure of the sample: phrases that it is a part of were never counted.  A second pass counts exactly, by
+their words, the phrases found so far and all those that failures left out, however long.  That closes the
+set, since failures are rare and phrases around them few.  Results don't depend on the sample, only the work
+does.
+
+Phrases are handed to the passes as bitmaps of fixed size.  Where two share a bit or a hash, one more phrase is
 counted than needed.
 """
 
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,9 @@ COUNTED_BYTES = 1 << 22
 #: Phrases that it hands on at once.
 BATCH_PHRASES = 1 << 15
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, phrase string, n_words int, key long, count long"
+_COUNTS = "lang string, phrase string, n_words int, count long"
+#: Bits of a phrase's hash by which it is counted at first.
+_KEY_BITS = 40
 
 
 def _pieces(words: Words) -> np.ndarray:
@@ -85,68 +89,75 @@ def _salts(langs: pa.Array) -> np.ndarray:
     return mix(np.array([zlib.crc32(lang.encode()) for lang in langs.to_pylist()], np.uint64))
 
 
-def _sample_keys(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _parts(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]:
+    """Languages, words and phrase keys of slices of the texts."""
+    for batch in batches:
+        for part in small_batches(batch, 1, COUNTED_BYTES):
+            words = find_words(part.column(1), IN_WORD)
+            yield part.column(0), words, _phrase_keys(words, _pieces(words), _salts(part.column(0)), longest)
+
+
+def _with_parts(valid: np.ndarray, held: np.ndarray | None) -> np.ndarray:
+    """Where phrases have both their parts ``held``; words have no parts."""
+    return valid if held is None else valid & held[:-1] & held[1:]
+
+
+def _unpack(bitmap) -> np.ndarray | None:
+    return None if bitmap is None else np.frombuffer(zlib.decompress(bitmap.value), np.uint8)
+
+
+def _count_keys(proposed, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count by key all words and the phrases with both parts in the bitmap ``proposed``; without it, all phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in small_batches(batch, 1, COUNTED_BYTES):
-                words, salts = find_words(part.column(1), IN_WORD), _salts(part.column(0))
-                for valid, keys in _phrase_keys(words, _pieces(words), salts, longest):
-                    found, counts = np.unique(keys[valid], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "count"])
+        bitmap = _unpack(proposed)
+        for _, _, phrases in _parts(batches, longest):
+            held = None
+            for valid, keys in phrases:
+                if bitmap is not None:
+                    valid = _with_parts(valid, held)
+                    held = _holds(bitmap, keys, valid)
+                found, counts = np.unique(keys[valid] >> np.uint64(64 - _KEY_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "count"])
     return run
 
 
-def _count(known, before, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count all words, the words of each language (as a null phrase) and phrases with both parts in the
-    bitmap ``known``.
-
-    With ``before``, count what a pass with that bitmap left out: phrases whose parts are in ``known`` or are
-    counted themselves, unless both are in ``before``.
-    """
-    def rows(langs: pa.Array, phrases: pa.Array, length: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _count_phrases(frequent, proposed, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count phrases in the bitmap ``frequent`` and those that counting with ``proposed`` left out, though both
+    their parts are counted here; and the words of each language, as a null phrase."""
+    def rows(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [langs, phrases, pa.array(np.full(len(keys), length, np.int32)), pa.array(keys.view(np.int64)),
-             pa.array(counts.astype(np.int64))], ["lang", "phrase", "n_words", "key", "count"])
+            [langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts.astype(np.int64))],
+            ["lang", "phrase", "n_words", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, done = (None if b is None else np.frombuffer(zlib.decompress(b.value), np.uint8) for b in (known, before))
-        for batch in batches:
-            for part in small_batches(batch, 1, COUNTED_BYTES):
-                words, langs = find_words(part.column(1), IN_WORD), part.column(0)
-                if not len(words.hashes):
-                    continue
-                if done is None:
-                    held = np.bincount(words.rows, minlength=len(part))
-                    yield rows(langs, pa.nulls(len(part), pa.string()), 0, np.zeros(len(part), np.uint64), held)
-                extends = counted = None
-                for length, (valid, keys) in enumerate(_phrase_keys(words, _pieces(words), _salts(langs), longest), 1):
-                    both = valid if length == 1 else valid & extends[:-1] & extends[1:]
-                    if done is None:
-                        chosen, extends = both, _holds(wanted, keys, both)
-                    else:
-                        before_too = valid if length == 1 else valid & counted[:-1] & counted[1:]
-                        chosen, counted = both & ~before_too, _holds(done, keys, before_too)
-                        extends = chosen | _holds(wanted, keys, both)
-                    at = np.flatnonzero(chosen)
-                    found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    for a in range(0, len(at), BATCH_PHRASES):
-                        some = slice(a, a + BATCH_PHRASES)
-                        yield rows(langs.take(pa.array(words.rows[at[some]])), _texts(words, at[some], length), length,
-                                   found[some], counts[some])
+        wanted, before = _unpack(frequent), _unpack(proposed)
+        for langs, words, phrases in _parts(batches, longest):
+            yield rows(langs, pa.nulls(len(langs), pa.string()), 0, np.bincount(words.rows, minlength=len(langs)))
+            chosen = held = None
+            for length, (valid, keys) in enumerate(phrases, 1):
+                counted, possible = _with_parts(valid, held), _with_parts(valid, chosen)
+                held = _holds(before, keys, counted)
+                chosen = (possible & ~counted) | _holds(wanted, keys, possible)
+                at = np.flatnonzero(chosen)
+                _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                for a in range(0, len(at), BATCH_PHRASES):
+                    some = at[a:a + BATCH_PHRASES]
+                    yield rows(langs.take(pa.array(words.rows[some])), _texts(words, some, length), length,
+                               counts[a:a + BATCH_PHRASES])
     return run
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """The keys' leading bits as a bitmap, put together by Spark in chunks of 4 KB."""
-    place = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1
+def _bitmap(keys: DataFrame) -> Broadcast:
+    """The keys' leading bits as a bitmap, put together by Spark in chunks of 4 KB and sent to all tasks."""
+    place = F.shiftright("key", _KEY_BITS - BITMAP_BITS) + 1
     chunks = keys.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     out = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
     for chunk, bits in chunks:
         begin = (chunk - 1) * len(bits)
         out[begin:begin + len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
+    return keys.sparkSession.sparkContext.broadcast(zlib.compress(out, 1))
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, text: str = "text",
@@ -158,23 +169,19 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     Null texts are empty and a null language is ``und``.  Only A to Z are put in lower case.  All
     occurrences count, also those that overlap.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
                              F.coalesce(F.col(text), F.lit("")).alias("text"))
-    proposed = (texts.sample(fraction=share, seed=1).mapInArrow(_sample_keys(longest - 1), "key long, count long")
-                .groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= max(2, least * share / 2)))
-    def count(*bitmaps: np.ndarray | None) -> DataFrame:
-        sent = [None if b is None else spark.sparkContext.broadcast(zlib.compress(b, 1)) for b in bitmaps]
-        counted = texts.mapInArrow(_count(*sent, longest), _COUNTS)
-        return materialize(counted.groupBy("lang", "phrase", "n_words", "key").agg(F.sum("count").alias("count"))
-                           .where((F.col("count") >= least) | F.col("phrase").isNull()))
-
-    before = _bitmap(proposed)
-    out = count(before, None)
-    known = before | _bitmap(out.where(F.col("n_words").between(1, longest - 1)))
-    if (known != before).any():
-        out = out.union(count(known, before))
-    return out.drop("key")
+
+    def frequent(source: DataFrame, proposed: Broadcast | None, longest: int, bound: float) -> Broadcast:
+        counts = source.mapInArrow(_count_keys(proposed, longest), "key long, count long").groupBy("key").agg(
+            F.sum("count").alias("count"))
+        return _bitmap(counts.where(F.col("count") >= bound))
+
+    proposed = frequent(texts.sample(fraction=share, seed=1), None, longest - 1, max(2, least * share / 2))
+    found = frequent(texts, proposed, longest, least)
+    counted = texts.mapInArrow(_count_phrases(found, proposed, longest), _COUNTS)
+    return (counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
+            .where((F.col("count") >= least) | F.col("phrase").isNull()))
 
 
 def _whole(name: str) -> Column:
