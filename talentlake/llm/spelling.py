@@ -1,8 +1,8 @@
 """Groups of words that differ in one letter, as misspellings do.
 
-All words form a trie, kept as a table of edges: a node, which is the beginning of a word, and a letter
-that follows there.  Every word walks the trie with one edit allowed.  Its walks are rows (word, letters
-read, node): first all ways to spend the edit, then one join with the edges for each further letter, which
+All words form a trie, kept as a table of edges: a node, which is the beginning of a word, and the next few
+letters that follow there.  Every word walks the trie with one edit allowed.  Its walks are rows (word, letters
+read, node): first all ways to spend the edit, then one join with the edges for each further stride, which
 ends all walks that no word continues.  A walk that reaches the end of its word and of another has found a
 neighbour.
 
@@ -19,47 +19,38 @@ from talentlake.session import materialize
 
 #: Ends each word in the trie.
 END = "\n"
-#: Words above this length would take one join per letter.  They are compared where their halves agree.
+#: Letters read in one step.
+STRIDE = 3
+#: Words above this length would take many steps.  They are compared where their halves agree.
 LONGEST = 40
-#: Up to so many edges, the trie is broadcast.
-BROADCAST_EDGES = 200_000
-#: Nodes up to this depth are visited by very many words.  An alphabet bounds their number, so their edges
-#: are always broadcast.
-SHALLOW = 2
 
 
-def _edges(words: DataFrame) -> DataFrame:
-    """One row per letter of each word: ``word``, ``at`` (letters before it), ``node`` and ``letter``."""
-    return (words.select("word", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at"))
-            .select("word", "at", F.expr("substring(word, 1, at)").alias("node"),
-                    F.expr(f"if(at < length(word), substring(word, at + 1, 1), '{END}')").alias("letter")))
-
-
-def _follow(walks: DataFrame, edges: DataFrame, small: bool, on: list[str]) -> DataFrame:
-    """``walks`` joined with the trie's ``edges`` at their nodes."""
-    if small:
-        return walks.join(F.broadcast(edges), on)
-    shallow = F.length("node") <= SHALLOW
-    return (walks.where(shallow).join(F.broadcast(edges.where(shallow)), on)
-            .unionByName(walks.where(~shallow).join(edges.where(~shallow), on)))
+def _ahead(at: str) -> Column:
+    """The letters that a word's walk reads next, its end included."""
+    return F.expr(f"substring(concat(word, '{END}'), {at} + 1, {STRIDE})")
 
 
 def _short_neighbours(words: DataFrame) -> DataFrame:
-    own = materialize(_edges(words))
-    edges = materialize(own.select("node", "letter").distinct())
-    small = edges.count() <= BROADCAST_EDGES
-    letters = own.where(F.col("letter") != END)
+    own = materialize(
+        words.select("word", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at"))
+        .select("word", "at", F.expr("substring(word, 1, at)").alias("node"), _ahead("at").alias("ahead"),
+                F.expr("substring(word, at + 1, 1)").alias("letter"), _ahead("at + 1").alias("after")))
+    edges = materialize(own.select("node", "ahead").distinct())
+    letters = own.where("letter != ''")
     dropped = letters.select("word", F.col("at") + 1, "node")
-    replaced = (_follow(letters, edges.withColumnRenamed("letter", "other"), small, ["node"])
-                .where(F.col("other") > F.col("letter")).select("word", F.col("at") + 1, F.concat("node", "other")))
-    walks, found = dropped.union(replaced).toDF("word", "at", "node"), []
+    # A replaced letter and the stride after it are read at once: few nodes have both.
+    other = letters.select("node", F.col("letter").alias("other"), "after").distinct()
+    replaced = letters.join(other, ["node", "after"]).where("other > letter").select(
+        "word", F.col("at") + 1 + F.length("after"), F.concat("node", "other", "after"))
+    walks, found = materialize(dropped.union(replaced).toDF("word", "at", "node")), []
+    arrived = F.col("at") > F.length("word")
     while True:
-        ahead = walks.withColumn("letter", F.expr(f"if(at < length(word), substring(word, at + 1, 1), '{END}')"))
-        walks = materialize(_follow(ahead, edges, small, ["node", "letter"]).select(
-            "word", (F.col("at") + 1).alias("at"),
-            F.when(F.col("letter") == END, F.col("node")).otherwise(F.concat("node", "letter")).alias("node")))
-        arrived = F.col("at") > F.length("word")
-        found.append(walks.where(arrived).select("word", F.col("node").alias("near")))
+        # Walks that have arrived wait; the others take a step.
+        walks = materialize(
+            walks.where(~arrived).withColumn("ahead", _ahead("at")).join(edges, ["node", "ahead"]).select(
+                "word", (F.col("at") + F.length("ahead")).alias("at"), F.concat("node", "ahead").alias("node"))
+            .union(walks.where(arrived)))
+        found.append(walks.where(arrived).select("word", F.rtrim("node", F.lit(END)).alias("near")))
         walks = walks.where(~arrived)
         if walks.isEmpty():
             break

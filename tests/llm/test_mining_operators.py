@@ -64,9 +64,9 @@ def plain_forms(counts, ratio=5):
     return {(w, *v) for w, v in out.items()}
 
 
-@pytest.mark.parametrize("edges", [0, 200_000])
-def test_spelling_variants_equal_all_pairs(spark, monkeypatch, edges):
-    monkeypatch.setattr(spelling, "BROADCAST_EDGES", edges)
+@pytest.mark.parametrize("stride", [1, 3])
+def test_spelling_variants_equal_all_pairs(spark, monkeypatch, stride):
+    monkeypatch.setattr(spelling, "STRIDE", stride)
     rng = random.Random(2)
     words = {"aaaaaa", "aaaaaaa", "aaaaaaaa", "élèves", "éleves", "eleves", "ab" * 20, "ab" * 20 + "a", "ab" * 40, "ab" * 39 + "b",
              "ab" * 20 + "c", "ba" * 20}
