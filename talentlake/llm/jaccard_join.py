@@ -2,14 +2,18 @@
 
 Two sets of similar size that meet the threshold differ in few elements.  The universe of shingle
 hashes is partitioned into more segments than there can be differences, so at least one segment
-holds the same shingles in both sets.  Each document is indexed by the contents of its segments,
-documents that share an entry are compared on their whole sets, and links that pass are joined
-into components.
+holds the same shingles in both sets.  Each document is indexed by the contents of its segments, and
+links between documents that share an entry are joined into components.
+
+Pairs within a group of near copies would grow with its square, so of each entry's documents one is compared
+with the others first: the one whose entries have most holders, which is the least edited.  That joins nearly
+all of a group.  Only documents that are then still in different components are compared further.
 
 Empty segments can't be indexed.  A few segments of each size band therefore also index their
 contents with one shingle deleted, which finds pairs that differ by one shingle there and so counts
 for two segments.  A document whose segments still don't add up is indexed by its first shingles
-as well, one more than it may lack in a partner, in an order that puts common ones last.
+as well, one more than it may lack in a partner, in an order that puts common ones last.  How far back the
+first shared one stands bounds how many can follow it in both.
 """
 
 from __future__ import annotations
@@ -38,9 +42,6 @@ THRESHOLD = 75
 SAMPLE_ROWS, COMMON_SHARE, MIN_HOLDERS = 10_000, 0.0005, 6
 #: Index entries that a task packs at once.
 PACKED_ENTRIES = 4_000_000
-#: Groups up to this size are compared pair by pair.  In larger ones a few members at a time are
-#: compared with the rest, this many times more in each round.
-SMALL_GROUP, GROWTH, ORDERS = 16, 16, 8
 #: Up to so many pairs, the ids to compare are broadcast to the scan of the texts.
 BROADCAST_PAIRS = 1_000_000
 _SEGMENT_SALT, _BAND_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
@@ -103,8 +104,9 @@ def allocation(band: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def index_entries(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Entries under which a set is indexed; sets that link share at least one.
+def index_entries(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries under which a set is indexed; sets that link share at least one.  And for each the number of
+    shingles that partners met there, but under no entry further ahead, can share.
 
     Shingles in ``common`` are left out of the segments.  That keeps passages which many documents
     quote from filling the index, and is exact for any choice: sets that differ in few shingles
@@ -112,7 +114,7 @@ def index_entries(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """
     whole, size, out = shingles, len(shingles), []
     if not size:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32)
     if len(common):
         frequent = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
         shingles = shingles[~frequent]
@@ -135,9 +137,11 @@ def index_entries(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
         out.append(mix((np.repeat(sums + salt, held) - mixed)[near]))
         weight = len(begins) + int(((segment[begins] < doubled) & (held > 1)).sum())
         covered &= weight > most_differences(size, partner)
+    left = np.full(sum(map(len, out)), size, np.int32)
     if not covered:
         out.append(mix(whole[:size - -(-size * THRESHOLD // 100) + 1]))
-    return np.concatenate(out)
+        left = np.concatenate([left, np.arange(size, size - len(out[-1]), -1, dtype=np.int32)])
+    return np.concatenate(out), left
 
 
 def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -200,82 +204,77 @@ def common_shingles(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndar
 def _index(common: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Entries of all documents, packed by part of the index: one row per part and stretch of input."""
 
-    def pack(entries: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
-        every = np.concatenate(entries)
+    def pack(entries: list[np.ndarray], left: list[np.ndarray], keys: list[int], sizes: list[int]) -> pa.RecordBatch:
+        every, rest = np.concatenate(entries), np.concatenate(left)
         refs = np.repeat(np.arange(len(keys), dtype=np.uint32), [len(e) for e in entries])
         order = np.argsort(every)
-        every, refs, names = every[order], refs[order], np.array(keys, np.int64)
+        every, refs, rest = every[order], refs[order], rest[order]
+        names, counts = np.array(keys, np.int64), np.array(sizes, np.int32)
         edges = np.searchsorted((every >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
         rows = []
         for part, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
             if b > a:
                 used, local = np.unique(refs[a:b], return_inverse=True)
-                rows.append((part, every[a:b].tobytes(), local.astype(np.uint16).tobytes(), names[used].tobytes()))
+                # Most entries leave the whole set, so what is missing is mostly zeros.
+                missing = counts[refs[a:b]] - rest[a:b]
+                rows.append((part, every[a:b].tobytes(), local.astype(np.uint16).tobytes(), missing.tobytes(),
+                             names[used].tobytes(), counts[used].tobytes()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-            ["part", "entries", "refs", "set_keys"])
+            [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))],
+            ["part", "entries", "refs", "missing", "set_keys", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, keys, held, seen = [], [], 0, set()
+        entries, left, keys, sizes, held, seen = [], [], [], [], 0, set()
         for batch in batches:
             for part in small_batches(batch, 0):
                 sets = shingle_sets(part.column(0))
                 for key, shingles in zip(_set_keys(sets).tolist(), sets):
-                    if not len(shingles) or key in seen:
+                    if not len(shingles) or (key, len(shingles)) in seen:
                         continue
-                    seen.add(key)
+                    seen.add((key, len(shingles)))
                     keys.append(key)
-                    entries.append(index_entries(shingles, common))
+                    sizes.append(len(shingles))
+                    for target, found in zip((entries, left), index_entries(shingles, common)):
+                        target.append(found)
                     held += len(entries[-1])
                     if held >= PACKED_ENTRIES or len(keys) == 1 << 16:
-                        yield pack(entries, keys)
-                        entries, keys, held, seen = [], [], 0, set()
+                        yield pack(entries, left, keys, sizes)
+                        entries, left, keys, sizes, held, seen = [], [], [], [], 0, set()
         if keys:
-            yield pack(entries, keys)
+            yield pack(entries, left, keys, sizes)
     return run
 
 
 def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share an entry: all pairs of a small group; of a large one the first member's pairs, and
-    all members with their place."""
-    entries, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """The entries that several sets have: one row per entry and set, with the number of such sets."""
+    columns = [[np.zeros(0, kind)] for kind in (np.uint64, np.int64, np.int32, np.int32)]
     for batch in batches:
-        for own, refs, names in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
-            entries.append(np.frombuffer(own, np.uint64))
-            keys.append(np.frombuffer(names, np.int64)[np.frombuffer(refs, np.uint16)])
-    entry, key = np.concatenate(entries), np.concatenate(keys)
-    del entries, keys
+        for entries, refs, missing, names, sizes in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
+            refs = np.frombuffer(refs, np.uint16)
+            size = np.frombuffer(sizes, np.int32)[refs]
+            for column, values in zip(columns, (np.frombuffer(entries, np.uint64), np.frombuffer(names, np.int64)[refs], size,
+                                                size - np.frombuffer(missing, np.int32))):
+                column.append(values)
+    entry = np.concatenate(columns[0])
     order = np.argsort(entry, kind="stable")
-    entry, key = entry[order], key[order]
+    entry = entry[order]
     same = entry[1:] == entry[:-1]
     shared = np.zeros(len(entry), bool)
     shared[1:] |= same
     shared[:-1] |= same
-    entry, key = entry[shared], key[shared]
-    # Members come in one of a few orders, so that a document meets different first members.
-    order = np.lexsort((mix(key.view(np.uint64) + entry % np.uint64(ORDERS)), entry))
-    entry, key = entry[order], key[order]
+    order, entry = order[shared], entry[shared]
+    key, size, left = (np.concatenate(column)[order] for column in columns[1:])
+    # A set indexed by several tasks, or twice under one entry, counts once, with what leaves most.
+    order = np.lexsort((-left, size, key, entry))
+    entry, key, size, left = entry[order], key[order], size[order], left[order]
     fresh = np.ones(len(entry), bool)
-    fresh[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])
-    entry, key = entry[fresh], key[fresh]
-    begins = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]]) if len(entry) else np.zeros(0, np.int64)
-    sizes = np.diff(np.r_[begins, len(entry)])
-    place = np.arange(len(entry)) - np.repeat(begins, sizes)
-    size = np.repeat(sizes, sizes)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for step in range(1, SMALL_GROUP):
-        at = np.flatnonzero((size <= SMALL_GROUP) & (place + step < size))
-        pairs.append(np.stack([key[at], key[at + step]], axis=1))
-    at = np.flatnonzero((size > SMALL_GROUP) & (place > 0))
-    pairs.append(np.stack([key[at - place[at]], key[at]], axis=1))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64()), pa.nulls(len(pairs), pa.int64())],
-        ["a", "b", "entry", "place"])
-    large = size > SMALL_GROUP
+    fresh[1:] = (entry[1:] != entry[:-1]) | (key[1:] != key[:-1]) | (size[1:] != size[:-1])
+    entry, key, size, left = entry[fresh], key[fresh], size[fresh], left[fresh]
+    _, at, counts = np.unique(entry, return_inverse=True, return_counts=True)
+    several = counts[at] > 1
     yield pa.RecordBatch.from_arrays(
-        [pa.array(key[large]), pa.nulls(int(large.sum()), pa.int64()), pa.array(entry[large].view(np.int64)),
-         pa.array(place[large])], ["a", "b", "entry", "place"])
+        [pa.array(c[several]) for c in (entry.view(np.int64), key, size, left, counts[at])],
+        ["entry", "set_key", "n_shingles", "left", "holders"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,43 +333,43 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     described = materialize(texts.mapInArrow(_describe, f"id {kind}, n_shingles long, set_key long, sketch binary"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = texts.where(F.col("text").isNotNull()).select("text")
-    shared = materialize(
-        filled.mapInArrow(_index(common_shingles(filled), parts), "part int, entries binary, refs binary, set_keys binary")
-        .repartitionById(parts, F.col("part")).mapInArrow(_share_entries, "a long, b long, entry long, place long"))
-
-    classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
-    copies = described.where("n_shingles > 0").join(classes, "set_key").where("id != first").select("id", "first")
-    in_pairs = shared.select(F.explode(F.array("a", "b")).alias("set_key")).where("set_key is not null").distinct()
-    firsts = materialize(classes.join(in_pairs, "set_key").withColumnRenamed("first", "id"))
-    sketches = materialize(described.join(firsts.select("id"), "id").select("id", "n_shingles", "sketch").distinct())
-
-    def by_id(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b")
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
-
-    groups = shared.where("entry is not null").join(firsts.toDF("a", "id"), "a").select("entry", "place", "id")
-    links = spark.createDataFrame([], f"a {kind}, b {kind}")
-    component = links
-    pairs = by_id(shared.where("b is not null").select("a", "b").distinct())
-    low, high = 1, 2
-    while True:
-        found = _verify(pairs, sketches, texts)
-        if found is not None:
-            links = links.union(found)
-            component = connected_components(links)
-        # Most of a large group is soon in one component.  Its next members are compared with those in
-        # others, until no group has members left in different components.
-        rest = groups.where(F.col("place") >= low).join(component.toDF("id", "c"), "id", "left").select(
-            "entry", "place", "id", F.coalesce("c", "id").alias("c"))
-        split = rest.groupBy("entry").agg(F.min("c").alias("lowest"), F.max("c").alias("highest")).where(
-            "lowest != highest").select("entry")
-        rest = materialize(rest.join(split, "entry"))
-        if rest.isEmpty():
-            break
-        leaders = rest.where(F.col("place") < high).toDF("entry", "leader_place", "leader", "leader_c")
-        pairs = rest.join(leaders, "entry").where("place > leader_place and c != leader_c").select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        low, high = high, high * GROWTH
+    shared = (filled.mapInArrow(_index(common_shingles(filled), parts),
+                                "part int, entries binary, refs binary, missing binary, set_keys binary, sizes binary")
+              .repartitionById(parts, F.col("part"))
+              .mapInArrow(_share_entries, "entry long, set_key long, n_shingles int, left int, holders long"))
+
+    # Equal sets are linked by their first document, which alone is compared with others.
+    same = ["set_key", "n_shingles"]
+    classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
+    copies = described.where("n_shingles > 0").join(classes, same).where("id != first").select("id", "first")
+    held = materialize(shared.join(classes.withColumnRenamed("first", "id"), same).select("entry", "id", "n_shingles", "left", "holders"))
+    sketches = materialize(described.join(held.select("id").distinct(), "id").select("id", "n_shingles", "sketch"))
+
+    def meet(others: DataFrame, leaders: DataFrame, also: str) -> DataFrame:
+        """Pairs under the same entry that can share enough shingles."""
+        enough = f"{100 + THRESHOLD} * least(left, other_left) >= {THRESHOLD} * (n_shingles + other_n)"
+        return others.join(leaders, "entry").where(f"{enough} and {also}").select(
+            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+    popular = held.groupBy("id").agg(F.sum("holders").alias("weight"))
+    leaders = materialize(held.join(popular, "id").groupBy("entry").agg(
+        F.max(F.struct("weight", "id", "n_shingles", "left")).alias("best")).select(
+            "entry", F.col("best.id").alias("other"), F.col("best.n_shingles").alias("other_n"), F.col("best.left").alias("other_left")))
+    links = _verify(meet(held, leaders, "id != other"), sketches, texts)
+    component = spark.createDataFrame([], f"u {kind}, v {kind}") if links is None else connected_components(links)
+
+    def placed(rows: DataFrame, name: str, alias: str) -> DataFrame:
+        return rows.join(component.toDF(name, "_c"), name, "left").withColumn(alias, F.coalesce("_c", name)).drop("_c")
+
+    # Documents outside their leader's component meet all others under the entry that aren't in theirs.
+    members = materialize(placed(held.drop("holders"), "id", "c").join(
+        placed(leaders.select("entry", "other"), "other", "leader_c").drop("other"), "entry"))
+    outside = materialize(members.where("c != leader_c"))
+    inside = members.join(outside.select("entry").distinct(), "entry").toDF(
+        "entry", "other", "other_n", "other_left", "other_c", "other_leader_c")
+    more = _verify(meet(outside, inside, "c != other_c and (other_c = leader_c or id < other)"), sketches, texts)
+    if more is not None:
+        component = connected_components(more if links is None else links.union(more))
 
     component = component.toDF("first", "c")
     return (described.join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))

@@ -51,10 +51,17 @@ def test_similar_documents_equal_all_pairs(documents):
     assert found == plain_components(texts)
 
 
-def test_large_groups_are_compared_in_full(documents, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 2)
-    monkeypatch.setattr(jaccard_join, "GROWTH", 2)
-    texts = varied_texts()
+def test_large_groups_are_compared_in_full(documents):
+    """Near copies of one text, some of which link only through others, beside texts that mostly quote it."""
+    rng = random.Random(5)
+    first = rng.choices(WORDS, k=60)
+    texts = []
+    for edits in (1, 1, 2, 3, 4, 5) * 12:
+        words = list(first)
+        for _ in range(edits):
+            words[rng.randrange(60)] = rng.choice(WORDS)
+        texts.append(" ".join(words))
+    texts += [" ".join(first[:50] + rng.choices(WORDS, k=rng.randint(8, 20))) for _ in range(60)]
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(documents(*texts)).collect()}
     assert found == plain_components(texts)
 
@@ -69,7 +76,7 @@ def test_linked_sets_share_an_entry():
             a, b = (np.sort(np.delete(union, part)) for part in (lost[:cut], lost[cut:]))
             common = np.sort(rng.choice(union, size // 3, replace=False))
             for known in (common[:0], common):
-                assert len(np.intersect1d(jaccard_join.index_entries(a, known), jaccard_join.index_entries(b, known)))
+                assert len(np.intersect1d(jaccard_join.index_entries(a, known)[0], jaccard_join.index_entries(b, known)[0]))
             assert jaccard_join.fewest_differences(
                 jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(b)) <= len(lost)
 
