@@ -333,7 +333,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     described = materialize(texts.mapInArrow(_describe, f"id {kind}, n_shingles long, set_key long, sketch binary"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     filled = texts.where(F.col("text").isNotNull()).select("text")
-    shared = (filled.mapInArrow(_index(common_shingles(filled), parts),
+    shared = materialize(filled.mapInArrow(_index(common_shingles(filled), parts),
                                 "part int, entries binary, refs binary, missing binary, set_keys binary, sizes binary")
               .repartitionById(parts, F.col("part"))
               .mapInArrow(_share_entries, "entry long, set_key long, n_shingles int, left int, holders long"))
@@ -342,32 +342,35 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text: str
     same = ["set_key", "n_shingles"]
     classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first"))
     copies = described.where("n_shingles > 0").join(classes, same).where("id != first").select("id", "first")
-    held = materialize(shared.join(classes.withColumnRenamed("first", "id"), same).select("entry", "id", "n_shingles", "left", "holders"))
-    sketches = materialize(described.join(held.select("id").distinct(), "id").select("id", "n_shingles", "sketch"))
-
-    def meet(others: DataFrame, leaders: DataFrame, also: str) -> DataFrame:
-        """Pairs under the same entry that can share enough shingles."""
-        enough = f"{100 + THRESHOLD} * least(left, other_left) >= {THRESHOLD} * (n_shingles + other_n)"
-        return others.join(leaders, "entry").where(f"{enough} and {also}").select(
+    weights = shared.groupBy(*same).agg(F.sum("holders").alias("weight"))
+    first = materialize(classes.join(weights, same).withColumnRenamed("first", "id"))
+    sketches = materialize(described.join(first.select("id"), "id").select("id", "n_shingles", "sketch"))
+    held = materialize(shared.drop("holders").join(first, same).select("entry", "id", "n_shingles", "left", "weight"))
+
+    # All documents under an entry beside its leader.
+    leaders = held.groupBy("entry").agg(F.max(F.struct("weight", "id", "n_shingles", "left")).alias("best")).select(
+        "entry", F.col("best.id").alias("other"), F.col("best.n_shingles").alias("other_n"), F.col("best.left").alias("other_left"))
+    led = materialize(held.drop("weight").join(leaders, "entry"))
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        """The rows' pairs that can share enough shingles."""
+        return rows.where(f"{100 + THRESHOLD} * least(left, other_left) >= {THRESHOLD} * (n_shingles + other_n)").select(
             F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
-    popular = held.groupBy("id").agg(F.sum("holders").alias("weight"))
-    leaders = materialize(held.join(popular, "id").groupBy("entry").agg(
-        F.max(F.struct("weight", "id", "n_shingles", "left")).alias("best")).select(
-            "entry", F.col("best.id").alias("other"), F.col("best.n_shingles").alias("other_n"), F.col("best.left").alias("other_left")))
-    links = _verify(meet(held, leaders, "id != other"), sketches, texts)
+    links = _verify(pairs(led.where("id != other")), sketches, texts)
     component = spark.createDataFrame([], f"u {kind}, v {kind}") if links is None else connected_components(links)
 
     def placed(rows: DataFrame, name: str, alias: str) -> DataFrame:
         return rows.join(component.toDF(name, "_c"), name, "left").withColumn(alias, F.coalesce("_c", name)).drop("_c")
 
     # Documents outside their leader's component meet all others under the entry that aren't in theirs.
-    members = materialize(placed(held.drop("holders"), "id", "c").join(
-        placed(leaders.select("entry", "other"), "other", "leader_c").drop("other"), "entry"))
+    members = materialize(placed(placed(led, "id", "c"), "other", "leader_c").select(
+        "entry", "id", "n_shingles", "left", "c", "leader_c"))
     outside = materialize(members.where("c != leader_c"))
     inside = members.join(outside.select("entry").distinct(), "entry").toDF(
         "entry", "other", "other_n", "other_left", "other_c", "other_leader_c")
-    more = _verify(meet(outside, inside, "c != other_c and (other_c = leader_c or id < other)"), sketches, texts)
+    apart = outside.join(inside, "entry").where("c != other_c and (other_c = leader_c or id < other)")
+    more = _verify(pairs(apart), sketches, texts)
     if more is not None:
         component = connected_components(more if links is None else links.union(more))
 
