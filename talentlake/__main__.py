@@ -91,9 +91,9 @@ def main(argv: list[str] | None = None) -> int:
             result = fn(spark, args.input)
         elif args.command == "load":
             tables = (read_table(spark, args.input, n) for n in ("job_postings", "repositories", "survey_responses"))
-            result = refresh_lake(Lake(spark, args.lake, prefix="talentlake"), *tables)
+            result = refresh_lake(Lake(spark, args.lake), *tables)
         else:
-            store = Lake(spark, args.lake, prefix="talentlake").warehouse
+            store = Lake(spark, args.lake).warehouse
             if not store.exists(args.table):
                 parser.error(f"{args.lake} holds no table {args.table!r}")
             result = store.table(args.table)
@@ -116,9 +116,8 @@ def main(argv: list[str] | None = None) -> int:
         source = topic_source(spark, "parquet", path=args.input)
     else:
         parser.error("give --input or --kafka-servers")
-    lake = Lake(spark, args.lake, prefix="talentlake")
-    queries = start_event_job(ev.parse_events(source), f"{args.lake}/silver/events",
-                              lake.warehouse, f"{args.lake}/_checkpoints/events",
+    lake = Lake(spark, args.lake)
+    queries = start_event_job(ev.parse_events(source), f"{args.lake}/silver/events", lake.warehouse,
                               trigger={"processingTime": args.trigger})
     await_queries(spark, list(queries.values()), until="any")
     return 0

@@ -24,8 +24,9 @@ def json_decode(value: Column | str, schema: T.StructType) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     # Inside a list, text before or after the object makes the whole value invalid.
     listed = F.from_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0))).otherwise(
-        F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    none = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Inside transform, the parsed value has a name, so it is parsed once.
+    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))).otherwise(none))[0]
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ or nested (``company.display_name``), and returns the silver table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +42,8 @@ def _opt(df: DataFrame, name: str):
     return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast("string")
 
 
-def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False) -> DataFrame:
+def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Clean bronze postings.
 
     Whole-row dedup first, so an advert found by two searches stays twice;
@@ -48,7 +51,7 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False
     spaces are trimmed from it and from the other text fields; salaries are
     parsed safely and ``created`` becomes a UTC timestamp.  With ``repeats``
     identical rows stay, which spares shuffling them where only distinct names
-    are wanted.
+    are wanted.  Columns named in ``keep`` are passed through.
     """
     deduped = bronze if repeats else dedup_rows(bronze)
     kept = require_not_null(deduped, [_opt(deduped, "title"),
@@ -63,6 +66,7 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False
         trim_spaces(_opt(kept, "contract_type")).alias("contract_type"),
         trim_spaces(_opt(kept, "contract_time")).alias("contract_time"),
         parse_utc_timestamp(_opt(kept, "created")).alias("created_at"),
+        *keep,
     ), source)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talentlake.functions import utc_iso_seconds
 from talentlake.operators.keys import dense_ids, numbered_groups
 from talentlake.schemas import DIMENSIONS
+from talentlake.session import materialize
 
 #: Largest dimension (rows and bytes) that joins broadcast to the fact.  Above
 #: this, joins shuffle both sides and adaptive execution splits skewed keys.
@@ -75,6 +76,18 @@ def dimensions_with_sizes(silver_jobs: DataFrame, max_rows: int = BROADCAST_MAX_
     return dims, broadcast
 
 
+def extend_dimension(stored: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """A stored dimension with the names that only ``found`` has.
+
+    Stored names keep their ids, whether found again or not.  New ones are numbered onwards from the highest id
+    in byte order of the name.
+    """
+    key = f"{name}_name"
+    last = stored.agg(F.max(f"{name}_id")).first()[0] or 0
+    fresh = dense_ids(found.select(key).join(stored.select(key), key, "left_anti"), [key], f"{name}_id")
+    return materialize(stored.unionByName(fresh.withColumn(f"{name}_id", F.col(f"{name}_id") + last)))
+
+
 def dimensions(silver_jobs: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions of the posting star schema, keyed by short name."""
     return dimensions_with_sizes(silver_jobs)[0]

@@ -27,7 +27,7 @@ def _land(lake: Lake, archive_name: str, archive: DataFrame, archive_keys: list[
     raw_json_snapshot(lake.raw, archive_name, archive, archive_keys)
     if bronze.isEmpty():
         if not lake.bronze.exists(bronze_name):
-            lake.bronze.declare(bronze_name, bronze.schema, fmt="csv", options=CSV_OPTIONS)
+            lake.bronze.declare({bronze_name: bronze.schema}, fmt="csv", options=CSV_OPTIONS)
         return 0
     return lake.bronze.replace(bronze_name, bronze, fmt="csv",
                                options={**CSV_OPTIONS, "maxRecordsPerFile": CSV_ROWS_PER_FILE})

@@ -6,7 +6,6 @@ Each stage reads DataFrames, writes its tables through a :class:`TableStore`
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,11 @@ from pyspark.sql import types as T
 
 from talentlake.operators import clean, marts
 from talentlake.operators.keys import foreign_key_report, unique_violations
-from talentlake.operators.warehouse import dimensions_with_sizes, fact_jobs
+from talentlake.operators.warehouse import dimensions_with_sizes, extend_dimension, fact_jobs, fits_broadcast
 from talentlake.schemas import DIMENSIONS, GOLD_TABLES, WAREHOUSE
 from talentlake.session import run_concurrently
 from talentlake.sources.tables import TableStore, conform
-from talentlake.streaming.job import declare_event_tables, drop_event_tables
+from talentlake.streaming.job import EVENT_TABLES, declare_event_tables
 
 COUNT_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
                              T.StructField("row_count", T.LongType())])
@@ -32,15 +31,14 @@ class Lake:
     """The layers of one lake, each a table store: raw archive, bronze, silver,
     gold and warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        prefix = prefix or f"talentlake_{uuid.uuid4().hex[:10]}"
-        self.silver = TableStore(spark, f"{self.root}/silver", f"{prefix}_silver")
-        self.gold = TableStore(spark, f"{self.root}/gold", f"{prefix}_gold")
-        self.warehouse = TableStore(spark, f"{self.root}/warehouse", f"{prefix}_warehouse")
-        self.raw = TableStore(spark, f"{self.root}/raw", f"{prefix}_raw")
-        self.bronze = TableStore(spark, f"{self.root}/bronze", f"{prefix}_bronze")
+        self.silver = TableStore(spark, f"{self.root}/silver")
+        self.gold = TableStore(spark, f"{self.root}/gold")
+        self.warehouse = TableStore(spark, f"{self.root}/warehouse")
+        self.raw = TableStore(spark, f"{self.root}/raw")
+        self.bronze = TableStore(spark, f"{self.root}/bronze")
 
 
 def counts_frame(spark: SparkSession, rows, schema: T.StructType = COUNT_SCHEMA) -> DataFrame:
@@ -95,23 +93,18 @@ def published_copy(gold: DataFrame, gold_name: str) -> DataFrame:
 
 
 def warehouse_reset(store: TableStore) -> DataFrame:
-    """Drop and recreate the twelve warehouse tables, empty and typed.
+    """Replace the twelve warehouse tables by empty, typed ones.
 
     Returns one row per column: ``table_name, column_name, position,
-    data_type, row_count``.  Dropping removes catalog entries only; every new
-    table starts in a fresh, empty folder.
+    data_type, row_count``.  Files are kept; every new table starts in a fresh folder.
     """
-    drop_event_tables(store)
-    for name, schema in WAREHOUSE.items():
-        if name not in ("github_events_stream", "github_event_type_stats",
-                        "github_repo_activity"):
-            store.declare(name, schema, replace=True)
-    declare_event_tables(store)
+    store.declare({n: schema for n, schema in WAREHOUSE.items() if n not in EVENT_TABLES}, replace=True)
+    declare_event_tables(store, replace=True)
     return describe_tables(store, list(WAREHOUSE))
 
 
 def describe_tables(store: TableStore, names) -> DataFrame:
-    """Columns, types and row counts of tables, from the catalog."""
+    """Columns, types and row counts of tables, as stored."""
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
         T.StructField("position", T.IntegerType()), T.StructField("data_type", T.StringType())])
@@ -131,13 +124,11 @@ def publish_gold(store: TableStore, gold: Mapping[str, DataFrame]) -> DataFrame:
     Counts narrow to 32-bit integers and an overflow fails the job.  Each copy
     replaces earlier content and keeps the table definition.
     """
-    for gold_name in gold:
-        store.declare(*GOLD_TABLES[gold_name])
-    counts = run_concurrently({
-        GOLD_TABLES[g][0]: (lambda g=g, df=df: store.replace(GOLD_TABLES[g][0], df))
-        for g, df in gold.items()})
-    return counts_frame(store.spark, [(GOLD_TABLES[g][0], counts[GOLD_TABLES[g][0]])
-                                      for g in gold], NAMED_COUNT_SCHEMA)
+    names = {g: GOLD_TABLES[g][0] for g in gold}
+    staged = run_concurrently({g: (lambda g=g, df=df: store.stage(names[g], df, GOLD_TABLES[g][1]))
+                               for g, df in gold.items()})
+    store.commit(*staged.values())
+    return counts_frame(store.spark, [(names[g], staged[g].rows) for g in gold], NAMED_COUNT_SCHEMA)
 
 
 class ConstraintViolation(RuntimeError):
@@ -167,36 +158,34 @@ def constraint_report(dims: Mapping[str, DataFrame], fact: DataFrame,
 
 
 def load_warehouse(store: TableStore, silver_jobs: DataFrame,
-                   gold: Mapping[str, DataFrame]) -> DataFrame:
+                   gold: Mapping[str, DataFrame], keep_ids: bool = False) -> DataFrame:
     """Full, repeatable refresh of the star schema and gold copies.
 
-    Dimensions, the fact and the gold copies are written as new, unpublished
-    versions (concurrently), and the star schema is checked there for
-    primary, unique and foreign-key violations.  Any violation raises
-    :class:`ConstraintViolation` and leaves every published table as it was.
-    Otherwise the dimensions are published before the fact, then the gold
-    copies.  Ids depend only on the data, so a second run writes identical
-    tables.
+    Dimensions, the fact and the gold copies are written (concurrently) where readers don't see them, and the
+    star schema is checked there for primary, unique and foreign-key violations.  Any violation raises
+    :class:`ConstraintViolation`.  Otherwise all nine tables become visible together, so that readers always
+    follow the ids of one load, also after a load that stopped halfway.
+
+    Ids depend only on the data, so a second run writes identical tables.  With ``keep_ids`` the stored names keep
+    their ids instead, found again or not, and new names are numbered onwards.
     """
+    stored = {d: store.table(f"dim_{d}") for d in DIMENSIONS if keep_ids and store.exists(f"dim_{d}")}
     dims, broadcast = dimensions_with_sizes(silver_jobs)
+    if stored:
+        dims = {d: extend_dimension(stored[d], dims[d], d) for d in DIMENSIONS}
+        broadcast = {d: fits_broadcast(dims[d]) for d in DIMENSIONS}
     fact = fact_jobs(silver_jobs, dims, broadcast)
     tables = {**{f"dim_{d}": dims[d] for d in DIMENSIONS}, "fact_jobs": fact}
     tables.update({GOLD_TABLES[g][0]: df for g, df in gold.items()})
-    for name in tables:
-        store.declare(name, WAREHOUSE[name])
-    results = run_concurrently({n: (lambda n=n, df=df: store.stage(n, df))
-                                for n, df in tables.items()})
-    staged = {n: results[n][0] for n in tables}
-    written = {name: store.read_version(name, staged[name])
-               for name in [f"dim_{d}" for d in DIMENSIONS] + ["fact_jobs"]}
-    problems = constraint_report({d: written[f"dim_{d}"] for d in DIMENSIONS},
-                                 written["fact_jobs"], broadcast)
+    staged = run_concurrently({n: (lambda n=n, df=df: store.stage(n, df, WAREHOUSE[n]))
+                               for n, df in tables.items()})
+    problems = constraint_report({d: store.staged(staged[f"dim_{d}"]) for d in DIMENSIONS},
+                                 store.staged(staged["fact_jobs"]), broadcast)
     sample = problems.limit(20).collect()
     if sample:
         raise ConstraintViolation(f"load stopped, key violations found: {sample}")
-    for name in tables:
-        store.commit(name, staged[name])
-    return counts_frame(store.spark, [(n, results[n][1]) for n in tables], NAMED_COUNT_SCHEMA)
+    store.commit(*staged.values())
+    return counts_frame(store.spark, [(n, staged[n].rows) for n in tables], NAMED_COUNT_SCHEMA)
 
 
 def refresh_lake(lake: Lake, jobs: DataFrame, repositories: DataFrame, survey: DataFrame) -> DataFrame:

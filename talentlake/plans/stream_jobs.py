@@ -10,27 +10,11 @@ from talentlake.operators import marts, serving
 from talentlake.plans.stages import Lake
 from talentlake.session import new_run_dir
 from talentlake.sources.files import read_table
-from talentlake.sources.tables import conform
+from talentlake.sources.tables import STATE, conform
 from talentlake.schemas import GITHUB_EVENT_TYPE_STATS, GITHUB_REPO_ACTIVITY
 from talentlake.streaming import events as ev
-from talentlake.streaming.io import (
-    archive_to_files,
-    await_queries,
-    merged_snapshot_sink,
-    publish_messages,
-    snapshot_sink,
-    store_per_batch,
-    topic_source,
-)
-from talentlake.streaming.job import (
-    BATCH_COLUMNS,
-    EVENT_BATCHES,
-    REPO_BUCKETS,
-    TYPE_STATE_PARTITIONS,
-    declare_event_tables,
-    replace_repo_activity,
-    start_event_job,
-)
+from talentlake.streaming.io import archive_to_files, await_queries, keep_totals, publish_messages, store_events, topic_source
+from talentlake.streaming.job import EVENT_TABLES, TYPE_STATE_PARTITIONS, declare_event_tables, start_event_job
 
 TOPIC_FILE = "event_messages.parquet"
 
@@ -74,40 +58,32 @@ def archive_event_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_events_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream parsed events into the warehouse event table, one partition per batch."""
-    run = new_run_dir(spark, "store_events_per_batch")
-    lake = Lake(spark, run)
-    declare_event_tables(lake.warehouse)
-    q = store_per_batch(ev.parse_events(topic_stream(spark, folder)), lake.warehouse,
-                        EVENT_BATCHES, f"{run}/checkpoints/github_events_stream", BATCH_COLUMNS)
-    await_queries(spark, [q])
-    return lake.warehouse.table("github_events_stream")
+    """Stream parsed events into the warehouse event table, each micro-batch once."""
+    store = Lake(spark, new_run_dir(spark, "store_events_per_batch")).warehouse
+    declare_event_tables(store)
+    await_queries(spark, [store_events(ev.parse_events(topic_stream(spark, folder)), store, "github_events_stream")])
+    return store.table("github_events_stream")
 
 
-RUNNING_REPO_COUNTS = T.StructType([T.StructField("repo_name", T.StringType()),
-                                   T.StructField("event_count", T.LongType())])
+RUNNING_TYPE_COUNTS = T.StructType([T.StructField("event_type", T.StringType()), T.StructField("event_count", T.LongType())])
+RUNNING_REPO_COUNTS = T.StructType([T.StructField("repo_name", T.StringType()), T.StructField("event_count", T.LongType())])
 
 
 def stream_event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running all-time events per type over the topic stream (final state)."""
-    run = new_run_dir(spark, "stream_event_type_counts")
-    lake = Lake(spark, run)
-    q = snapshot_sink(ev.event_type_counts(ev.parse_events(topic_stream(spark, folder))),
-                      lake.gold, "event_type_counts", f"{run}/checkpoints/event_type_counts",
-                      partitions=TYPE_STATE_PARTITIONS)
-    await_queries(spark, [q])
-    return lake.gold.table("event_type_counts")
+    store = Lake(spark, new_run_dir(spark, "stream_event_type_counts")).gold
+    store.declare({"event_type_counts": RUNNING_TYPE_COUNTS}, fmt=STATE)
+    await_queries(spark, [keep_totals(ev.event_type_counts(ev.parse_events(topic_stream(spark, folder))), store,
+                                      "event_type_counts", partitions=TYPE_STATE_PARTITIONS)])
+    return store.table("event_type_counts")
 
 
 def stream_repo_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Running all-time events per repository over the topic stream (final state)."""
-    run = new_run_dir(spark, "stream_repo_activity")
-    lake = Lake(spark, run)
-    q = merged_snapshot_sink(ev.repo_activity(ev.parse_events(topic_stream(spark, folder))),
-                             lake.gold, "repo_activity", "repo_name", RUNNING_REPO_COUNTS,
-                             f"{run}/checkpoints/repo_activity", REPO_BUCKETS)
-    await_queries(spark, [q])
-    return lake.gold.table("repo_activity")
+    store = Lake(spark, new_run_dir(spark, "stream_repo_activity")).gold
+    store.declare({"repo_activity": RUNNING_REPO_COUNTS}, fmt=STATE)
+    await_queries(spark, [keep_totals(ev.repo_activity(ev.parse_events(topic_stream(spark, folder))), store, "repo_activity")])
+    return store.table("repo_activity")
 
 
 def _group_counts(store, type_table: str = "github_event_type_stats",
@@ -122,41 +98,25 @@ def _group_counts(store, type_table: str = "github_event_type_stats",
 
 
 def snapshot_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream both running counts into their warehouse tables, replaced after each
+    """Keep both warehouse count tables at the running counts of the stream, as they stand after each
     micro-batch, and return the tables' final content."""
-    run = new_run_dir(spark, "snapshot_event_counts")
-    lake = Lake(spark, run)
-    declare_event_tables(lake.warehouse)
+    store = Lake(spark, new_run_dir(spark, "snapshot_event_counts")).warehouse
+    declare_event_tables(store)
     parsed = ev.parse_events(topic_stream(spark, folder))
-    queries = [
-        snapshot_sink(ev.event_type_counts(parsed), lake.warehouse, "github_event_type_stats",
-                      f"{run}/checkpoints/github_event_type_stats",
-                      partitions=TYPE_STATE_PARTITIONS),
-        merged_snapshot_sink(ev.repo_activity(parsed), lake.warehouse, "github_repo_activity",
-                             "repo_name", GITHUB_REPO_ACTIVITY,
-                             f"{run}/checkpoints/github_repo_activity", REPO_BUCKETS),
-    ]
-    await_queries(spark, queries)
-    return _group_counts(lake.warehouse)
+    await_queries(spark, [
+        keep_totals(ev.event_type_counts(parsed), store, "github_event_type_stats", partitions=TYPE_STATE_PARTITIONS),
+        keep_totals(ev.repo_activity(parsed), store, "github_repo_activity")])
+    return _group_counts(store)
 
 
 def stream_github_events(spark: SparkSession, folder: str) -> DataFrame:
     """Run the four-sink event job over the whole topic; report rows per sink."""
     run = new_run_dir(spark, "stream_github_events")
-    lake = Lake(spark, run)
-    parsed = ev.parse_events(topic_stream(spark, folder))
-    queries = start_event_job(parsed, f"{run}/silver_events", lake.warehouse,
-                              f"{run}/checkpoints")
+    store = Lake(spark, run).warehouse
+    queries = start_event_job(ev.parse_events(topic_stream(spark, folder)), f"{run}/silver_events", store)
     await_queries(spark, list(queries.values()))
-    sizes = [spark.read.parquet(f"{run}/silver_events").agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit("silver_events").alias("sink"), "row_count")]
-    for name in ("github_events_stream", "github_event_type_stats", "github_repo_activity"):
-        sizes.append(lake.warehouse.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("sink"), "row_count"))
-    out = sizes[0]
-    for s in sizes[1:]:
-        out = out.unionByName(s)
-    return out
+    archived = spark.read.parquet(f"{run}/silver_events").agg(F.count(F.lit(1)).alias("row_count"))
+    return archived.select(F.lit("silver_events").alias("sink"), "row_count").union(store.row_counts(list(EVENT_TABLES)))
 
 
 def rebuild_event_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +133,7 @@ def rebuild_counts_from_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     """Replace both warehouse count tables with batch counts over ``archive``."""
     declare_event_tables(lake.warehouse)
     lake.warehouse.replace("github_event_type_stats", ev.event_type_counts(archive))
-    replace_repo_activity(lake.warehouse, ev.repo_activity(archive))
+    lake.warehouse.replace("github_repo_activity", ev.repo_activity(archive))
     return _group_counts(lake.warehouse)
 
 

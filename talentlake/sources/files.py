@@ -64,7 +64,7 @@ def bronze_csv_write(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER
 
 
 def raw_json_snapshot(store: TableStore, name: str, df: DataFrame,
-                      partition_by: Sequence[str]) -> list[dict]:
+                      partition_by: Sequence[str]) -> list[tuple]:
     """Archive records as JSON under one folder per partition (such as a collection day).
 
     Rewriting a day replaces that day's archive only; other days are kept.
@@ -75,10 +75,10 @@ def raw_json_snapshot(store: TableStore, name: str, df: DataFrame,
 
 
 def archive_delivery(store: TableStore, name: str, df: DataFrame, date: str,
-                     date_column: str = "collection_date") -> list[dict]:
+                     date_column: str = "collection_date") -> list[tuple]:
     """Archive a delivered file's rows under its collection date, values unchanged.
 
     Parquet keeps every value and type as delivered (text ``NA`` stays text,
     nulls stay null); a second delivery for the same date replaces that date.
     """
-    return store.replace_partitions(name, df, [date_column], fixed={date_column: date})
+    return store.replace_partitions(name, df.withColumn(date_column, F.lit(date)), [date_column])

@@ -1,61 +1,40 @@
-"""A catalog of tables whose content is replaced by writing a new version.
-
-Every write goes to a fresh folder and the catalog entry is then pointed at
-it.  Readers see either the old or the new content, never a half-written
-table; a failed job leaves the previous version in place; and nothing the
-store wrote earlier is ever deleted (old versions are left for a retention
-policy to remove).  Partitioned tables swap single partitions the same way, so
-rewriting one collection day or one micro-batch leaves the others untouched.
-
-Tables live in a catalog database, so declared column types survive every
-replacement.  Each table's definition and the folders it currently consists of
-are noted beside its files, so a later session, or another program, finds it
-again whatever catalog it uses.
+"""Tables of a lake, as plain files that are replaced by whole loads.
+
+Every write goes to a fresh folder.  A load becomes visible when one row per table is appended to the
+store's ``_loads`` table, in a single file: readers then find all tables of the load at once, and before that
+none.  A load that stops halfway leaves the tables as they were, and nothing that is stored is ever deleted
+(old loads are left for a retention policy to remove).
+
+Partitioned tables follow the latest load of each partition, so rewriting one collection day leaves the others
+untouched.  Any session that is given the store's root reads the same tables, whatever catalog it uses.
 """
 
 from __future__ import annotations
 
+import json
+import threading
+import time
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlake.sources.pointers import Notes
+_LOADS = ("load long, table_name string, folder string, format string, options map<string,string>, columns string, "
+          "partition_by array<string>, parts array<array<string>>")
+#: Folder level that tells loads of a partitioned table apart.
+_LOAD = "lake_load"
+#: Formats of tables that a stream keeps filling: appended files, or the running totals in its state.
+STREAM, STATE = "stream", "statestore"
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-#: Directory name Spark uses for a null (or empty) partition value.
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-#: Characters Spark percent-encodes in partition directory names.
-_ESCAPED = {chr(c) for c in range(0x01, 0x20)} | set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _dir_value(value) -> str:
-    """A partition value as it appears in a directory name written by Spark."""
-    if value is None or value == "":
-        return DEFAULT_PARTITION
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
-
-
-def _literal(value) -> str:
-    if value is None or value == "":
-        return "NULL"
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _spec(values: dict) -> str:
-    """Partition values as SQL writes them."""
-    return ", ".join(f"{_quote(k)} = {_literal(v)}" for k, v in values.items())
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name and cast them to its types.
 
@@ -78,255 +57,210 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-class TableStore:
-    """Versioned tables under ``root``, registered in catalog database ``database``."""
+@dataclass
+class Load:
+    """What one load did to a table: new content, or new partitions only (``parts``).
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.database = database
-        self._created = False
-        self.notes = Notes(spark, f"{self.root}/_tables")
+    Without a ``folder`` the content is empty, without ``columns`` the table is dropped.
+    """
 
-    def _ensure_database(self) -> None:
-        """Create the catalog database on first use, so unused layers cost nothing."""
-        if not self._created:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.database)} "
-                           f"LOCATION '{self.root}/_catalog'")
-            self._created = True
+    table_name: str
+    folder: str | None
+    columns: T.StructType | None
+    format: str = "parquet"
+    options: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    parts: list[tuple] | None = None
+    rows: int = 0
+    load: int = 0
 
-    # -- naming ---------------------------------------------------------------
-    def qualified(self, name: str) -> str:
-        return f"{_quote(self.database)}.{_quote(name)}"
 
-    def _new_version(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
+class TableStore:
+    """The tables under ``root``.  A store sees its own loads at once and those of others after :meth:`refresh`."""
 
-    def _in_catalog(self, name: str) -> bool:
-        if not self._created and not self.spark.catalog.databaseExists(self.database):
-            return False
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._lock = threading.RLock()
+        self._tables: dict[str, list[Load]] | None = None
+
+    # -- loads ----------------------------------------------------------------
+    def refresh(self) -> None:
+        """Look for loads of other sessions."""
+        tables: dict[str, list[Load]] = {}
+        try:
+            rows = self.spark.read.schema(_LOADS).parquet(f"{self.root}/_loads").orderBy("load").collect()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        for r in rows:
+            self._take(tables, Load(
+                r.table_name, r.folder, r.columns and T.StructType.fromJson(json.loads(r.columns)), r.format, r.options,
+                r.partition_by, None if r.parts is None else [tuple(p) for p in r.parts], load=r.load))
+        self._tables = tables
+
+    @staticmethod
+    def _take(tables: dict[str, list[Load]], load: Load) -> None:
+        if load.columns is None:
+            tables.pop(load.table_name, None)
+        elif load.parts is None:
+            tables[load.table_name] = [load]
+        else:
+            tables.setdefault(load.table_name, []).append(load)
+
+    def _held(self, name: str) -> list[Load]:
+        with self._lock:
+            if self._tables is None:
+                self.refresh()
+            return self._tables.get(name, [])
+
+    def commit(self, *loads: Load) -> None:
+        """Make staged loads visible, all of them at once."""
+        with self._lock:
+            if self._tables is None:
+                self.refresh()
+            number = time.time_ns()
+            rows = [(number, d.table_name, d.folder, d.format, d.options, d.columns and d.columns.json(), d.partition_by,
+                     None if d.parts is None else [list(p) for p in d.parts]) for d in loads]
+            self.spark.createDataFrame(rows, _LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
+            for load in loads:
+                load.load = number
+                self._take(self._tables, load)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{_LOAD}={uuid.uuid4().hex}"
 
+    # -- definition -----------------------------------------------------------
     def exists(self, name: str) -> bool:
-        """Whether the store holds ``name``; a table stored earlier is registered again."""
-        return self._in_catalog(name) or self._reopen(name)
-
-    def _reopen(self, name: str) -> bool:
-        note = self.notes.read(name)
-        if note is None or note.get("dropped"):
-            return False
-        self._ensure_database()
-        if "query" in note:
-            if not all(self.exists(n) for n in note["over"]):
-                raise RuntimeError(f"{name} is stored, but a table it shows is missing")
-            self._create_view(name, note["query"])
-            return True
-        self.spark.sql(note["definition"].replace("{table}", self.qualified(name))
-                       + f" LOCATION '{note['location']}'")
-        held = [p for p in self.notes.read_all(note["partitions"]) if p["location"]]
-        if held:
-            parts = " ".join(f"PARTITION ({_spec(p['values'])}) LOCATION '{p['location']}'" for p in held)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
-        return True
-
-    def _note_partition(self, name: str, spec: dict, location: str | None) -> None:
-        key = uuid.uuid5(uuid.NAMESPACE_URL, repr([(k, _dir_value(spec[k])) for k in sorted(spec)])).hex
-        self.notes.write(f"{self.notes.read(name)['partitions']}/{key}", {"values": spec, "location": location})
+        return bool(self._held(name))
 
-    # -- definition -----------------------------------------------------------
-    def declare(self, name: str, schema: T.StructType,
-                partition_by: Sequence[str] = (), replace: bool = False,
-                fmt: str = "parquet", options: dict | None = None) -> None:
-        """Create the table empty with ``schema``; with ``replace`` drop it first.
+    def declare(self, tables: Mapping[str, T.StructType], replace: bool = False, fmt: str = "parquet",
+                options: dict | None = None) -> None:
+        """Create tables empty with their columns, in one load; existing ones only with ``replace``.
 
-        Dropping only removes the catalog entry; the files of earlier versions
-        are left where they are and the new table starts in a fresh folder.
+        A table of format ``STREAM`` or ``STATE`` gets a folder that a stream may fill (:meth:`stream_folder`).
         """
-        self._ensure_database()
-        if replace:
-            self.drop(name)
-        elif self.exists(name):
-            return
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        part = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-        opts = ""
-        if options:
-            opts = " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(str(v))}"
-                                            for k, v in options.items()) + ")"
-        definition, location = f"CREATE TABLE {{table}} ({cols}) USING {fmt}{opts}{part}", self._new_version(name)
-        self.spark.sql(definition.replace("{table}", self.qualified(name)) + f" LOCATION '{location}'")
-        self.notes.write(name, {"definition": definition, "location": location,
-                                "partitions": f"{name}-{uuid.uuid4().hex[:8]}"})
+        fresh = [Load(name, self._new_folder(name) if fmt in (STREAM, STATE) else None, schema, fmt, dict(options or {}))
+                 for name, schema in tables.items() if replace or not self.exists(name)]
+        if fresh:
+            self.commit(*fresh)
+
+    def drop(self, name: str) -> None:
+        """Forget a table; its files are kept."""
+        if self.exists(name):
+            self.commit(Load(name, None, None))
 
     def schema(self, name: str) -> T.StructType:
-        return self.table(name).schema
+        held = self._held(name)
+        if not held:
+            raise LookupError(f"{self.root} holds no table {name!r}")
+        return held[-1].columns
 
-    def table(self, name: str) -> DataFrame:
-        self.exists(name)
-        return self.spark.table(self.qualified(name))
+    def stream_folder(self, name: str) -> str:
+        """The folder of a table that a stream fills.  The stream keeps its progress there too, in ``_progress``,
+        so a table and its progress are replaced together."""
+        return self._held(name)[-1].folder
 
-    # -- content --------------------------------------------------------------
+    # -- reading --------------------------------------------------------------
+    def table(self, name: str) -> DataFrame:
+        """The current content of ``name`` with its declared columns."""
+        schema, held = self.schema(name), self._held(name)
+        newest = held[-1]
+        if newest.format == STATE:
+            return self._running_totals(newest)
+        filled = [load for load in held if load.folder]
+        if not filled:
+            return self.spark.createDataFrame([], schema)
+        if newest.parts is None:
+            reader = self.spark.read.schema(schema).options(**newest.options)
+            if newest.format != STREAM:
+                return reader.format(newest.format).load(newest.folder)
+            try:
+                return reader.parquet(newest.folder)
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return self.spark.createDataFrame([], schema)
+        current = F.lit(False)
+        later: set[tuple] = set()
+        folders = []
+        for load in reversed(held):
+            replaced = [p for p in load.parts if p in later]
+            if load.folder and len(replaced) < len(load.parts):
+                folders.append(load.folder)
+                kept = F.col(_LOAD) == load.folder.rsplit("=", 1)[1]
+                for part in replaced:
+                    same = F.lit(True)
+                    for column, value in zip(load.partition_by, part):
+                        same &= F.col(_quote(column)).cast("string").eqNullSafe(F.lit(value))
+                    kept &= ~same
+                current |= kept
+            later |= set(load.parts)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.format(newest.format).options(**newest.options)
+                .schema(T.StructType(schema.fields + [T.StructField(_LOAD, T.StringType())]))
+                .option("basePath", f"{self.root}/{name}").load(folders).where(current).select(
+                    *[F.col(_quote(f.name)) for f in schema.fields]))
+
+    def _running_totals(self, load: Load) -> DataFrame:
+        """A stream's running aggregate after its last finished micro-batch: groups, then totals."""
+        progress = f"{load.folder}/_progress"
+        if self.spark.read.format("state-metadata").load(progress).isEmpty():
+            return self.spark.createDataFrame([], load.columns)
+        totals = self.spark.read.format("statestore").load(progress).select("key.*", "value.*")
+        return conform(totals.toDF(*load.columns.names), load.columns)
+
+    # -- writing --------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, schema: T.StructType | None = None,
-              fmt: str = "parquet", options: dict | None = None) -> tuple[str, int]:
-        """Write a new version of ``name`` without publishing it.
+              fmt: str = "parquet", options: dict | None = None) -> Load:
+        """Write new content of ``name`` that readers don't see before :meth:`commit`.
 
-        Returns the version folder and the rows written (observed during the
-        write, without a second pass).  Readers keep seeing the current
-        version until :meth:`commit`.
+        An existing table keeps its column types; a new one takes those of ``schema`` or ``df``.  The rows
+        written are counted on the way.
         """
-        if not self.exists(name):
-            self.declare(name, schema or df.schema, fmt=fmt, options=options)
-        target = self.schema(name)
-        path = self._new_version(name)
-        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        held = self._held(name)
+        target = held[-1].columns if held else schema or df.schema
+        seen, folder = Observation(f"rows_{uuid.uuid4().hex}"), self._new_folder(name)
         (conform(df, target).observe(seen, F.count(F.lit(1)).alias("rows"))
-            .write.format(fmt).options(**dict(options or {})).save(path))
-        return path, int(seen.get["rows"])
+            .write.format(fmt).options(**dict(options or {})).save(folder))
+        return Load(name, folder, target, fmt, dict(options or {}), rows=int(seen.get["rows"]))
 
-    def read_version(self, name: str, path: str) -> DataFrame:
-        """Read a staged version of ``name`` with the table's declared schema."""
-        return self.spark.read.schema(self.schema(name)).parquet(path)
-
-    def commit(self, name: str, path: str) -> None:
-        """Point ``name`` at a staged version; readers see all of it at once."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        self.notes.write(name, self.notes.read(name) | {"location": path})
+    def staged(self, load: Load) -> DataFrame:
+        """Read staged content back."""
+        return self.spark.read.schema(load.columns).format(load.format).options(**load.options).load(load.folder)
 
     def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None,
                 fmt: str = "parquet", options: dict | None = None) -> int:
-        """Replace the whole content of ``name`` with ``df``; returns the rows written.
-
-        A declared table keeps its column types: ``df`` is conformed to them.
-        An undeclared table is declared from ``df`` (or ``schema``) first.
-        """
-        path, rows = self.stage(name, df, schema, fmt, options)
-        self.commit(name, path)
-        return rows
-
-    def _create_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS "
-                       + query.replace("{database}", _quote(self.database)))
-
-    def declare_view(self, name: str, query: str, over: Sequence[str]) -> None:
-        """Create or replace a view ``name`` of the store's tables ``over``, which
-        ``query`` names as ``{database}.table``."""
-        self._ensure_database()
-        self._create_view(name, query)
-        self.notes.write(name, {"query": query, "over": list(over)})
-
-    def drop(self, name: str) -> None:
-        """Remove the catalog entry of a table or view; its files are kept."""
-        if not self.exists(name):
-            return
-        kind = self.spark.catalog.getTable(f"{self.database}.{name}").tableType
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
-        self.notes.write(name, {"dropped": True})
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                           fixed: dict | None = None, fmt: str = "parquet") -> list[dict]:
-        """Replace only the partitions that ``df`` holds rows for.
-
-        ``fixed`` names partition values known up front (such as a micro-batch
-        id); they are written as constants.  The other partition values are
-        collected while writing (one row per partition, not per record).
-        Other partitions of the table keep their content.  Returns the
-        partition specs that were replaced.
-        """
-        fixed = dict(fixed or {})
-        if not self.exists(name):
-            schema = T.StructType([f for f in df.schema.fields if f.name not in partition_by]
-                                  + [df.schema[p] for p in partition_by if p not in fixed]
-                                  + [T.StructField(p, T.StringType() if isinstance(v, str)
-                                                   else T.LongType()) for p, v in fixed.items()])
-            self.declare(name, schema, partition_by, fmt=fmt)
-        target = self.schema(name)
-        data_fields = T.StructType([f for f in target.fields if f.name not in partition_by])
-        for p, v in fixed.items():
-            df = df.withColumn(p, F.lit(v))
-        version = self._new_version(name)
-        free = [p for p in partition_by if p not in fixed]
-        written = conform(df, T.StructType(data_fields.fields + [target[p] for p in partition_by]))
-        if free:
-            seen = Observation(f"parts_{name}_{uuid.uuid4().hex[:8]}")
-            (written.observe(seen, F.collect_set(F.struct(*free)).alias("parts"))
-                    .write.partitionBy(*partition_by).format(fmt).save(version))
-            specs = [{**r.asDict(), **fixed} for r in seen.get["parts"]]
-        else:
-            sub = "/".join(f"{p}={_dir_value(fixed[p])}" for p in partition_by)
-            written.drop(*partition_by).write.format(fmt).save(f"{version}/{sub}")
-            specs = [dict(fixed)]
-        self._point_partitions(name, partition_by, version, specs)
-        return specs
-
-    def replace_all_partitions(self, name: str, df: DataFrame,
-                               partition_by: Sequence[str]) -> list[dict]:
-        """Replace every partition of ``name`` with ``df``: partitions it has rows
-        for are re-pointed to the new version, the others are dropped from the
-        catalog (their files are kept)."""
-        before = self._partitions(name, partition_by) if self.exists(name) else []
-        specs = self.replace_partitions(name, df, partition_by)
-
-        def key(spec):
-            return tuple(_dir_value(spec.get(p)) for p in partition_by)
-
-        written = {key(s) for s in specs}
-        self.drop_partitions(name, [b for b in before if key(b) not in written])
-        return specs
-
-    def drop_partitions(self, name: str, specs: Sequence[dict]) -> None:
-        """Remove partitions from the catalog; their files are kept."""
-        for spec in specs:
-            clause = ", ".join(f"{_quote(p)} = {_literal(v)}" for p, v in spec.items())
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({clause})")
-            self._note_partition(name, spec, None)
-        self.spark.catalog.refreshTable(self.qualified(name))
-
-    def _point_partitions(self, name: str, partition_by: Sequence[str], version: str,
-                          specs: Sequence[dict]) -> None:
-        """Register new partitions in one statement and re-point existing ones."""
-        def clause(spec):
-            return ", ".join(f"{_quote(p)} = {_literal(spec[p])}" for p in partition_by)
-
-        def location(spec):
-            return version + "/" + "/".join(f"{p}={_dir_value(spec[p])}" for p in partition_by)
-
-        # One written partition (a micro-batch) looks up just itself, so a long
-        # stream does not list all of its earlier batches on every batch.
-        only = specs[0] if len(specs) == 1 else None
-        def key(spec):
-            return tuple(_dir_value(spec.get(p)) for p in partition_by)
-
-        current = {key(spec) for spec in self._partitions(name, partition_by, only)}
-        fresh = [s for s in specs if key(s) not in current]
-        for spec in specs:
-            if spec not in fresh:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION ({clause(spec)}) "
-                               f"SET LOCATION '{location(spec)}'")
-        if fresh:
-            parts = " ".join(f"PARTITION ({clause(s)}) LOCATION '{location(s)}'" for s in fresh)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {parts}")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        for spec in specs:
-            self._note_partition(name, {p: spec[p] for p in partition_by}, location(spec))
-
-    def _partitions(self, name: str, partition_by: Sequence[str],
-                    only: dict | None = None) -> list[dict]:
-        """Partition specs registered for ``name`` (catalog metadata only),
-        optionally just the one matching ``only``."""
-        where = ""
-        if only is not None:
-            where = " PARTITION (" + ", ".join(f"{_quote(p)} = {_literal(only[p])}"
-                                               for p in partition_by) + ")"
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}{where}").collect()
-        specs = []
-        for r in rows:
-            spec = {}
-            for part in r[0].split("/"):
-                key, _, value = part.partition("=")
-                spec[key] = None if value == DEFAULT_PARTITION else unquote(value)
-            specs.append(spec)
-        return specs
+        """Replace the whole content of ``name`` with ``df``; returns the rows written."""
+        load = self.stage(name, df, schema, fmt, options)
+        self.commit(load)
+        return load.rows
+
+    def stage_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], fmt: str = "parquet") -> Load:
+        """Write new content for the partitions of ``name`` that ``df`` holds rows for."""
+        held = self._held(name)
+        target = held[-1].columns if held else T.StructType(
+            [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[p] for p in partition_by])
+        seen, folder = Observation(f"parts_{uuid.uuid4().hex}"), self._new_folder(name)
+        # Empty text is stored like null in a partition's folder name.
+        values = F.array(*[F.nullif(F.col(_quote(p)).cast("string"), F.lit("")) for p in partition_by])
+        (conform(df, target).observe(seen, F.collect_set(values).alias("parts"))
+            .write.partitionBy(*partition_by).format(fmt).save(folder))
+        parts = [tuple(p) for p in seen.get["parts"]]
+        return Load(name, folder if parts else None, target, fmt, partition_by=list(partition_by), parts=parts)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], fmt: str = "parquet") -> list[tuple]:
+        """Replace only the partitions that ``df`` holds rows for; returns their values."""
+        load = self.stage_partitions(name, df, partition_by, fmt)
+        self.commit(load)
+        return load.parts
+
+    def drop_partitions(self, name: str, parts: Sequence[tuple]) -> None:
+        """Empty single partitions of ``name``; their files are kept."""
+        newest = self._held(name)[-1]
+        self.commit(Load(name, None, newest.columns, newest.format, newest.options, newest.partition_by, list(parts)))
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``table_name, row_count`` for the current content of each table."""

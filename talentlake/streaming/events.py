@@ -52,8 +52,8 @@ def encode_messages(events: DataFrame, topic: str | None = None) -> DataFrame:
 
 def decode_messages(messages: DataFrame, schema: T.StructType = PARSED_SCHEMA) -> DataFrame:
     """Decode every message's JSON ``value`` into text fields, dropping nothing."""
-    return messages.select(json_decode("value", schema).alias("_m")).select(
-        *[F.col("_m").getField(f.name).alias(f.name) for f in schema.fields])
+    # Columns of a generator are never computed again for a later filter.
+    return messages.select(F.inline(F.array(json_decode("value", schema))))
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

@@ -8,15 +8,12 @@ checkpoint, so each resumes exactly where it stopped.
 from __future__ import annotations
 
 import contextlib
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.sources.tables import TableStore, conform
+from talentlake.sources.tables import TableStore
 from talentlake.streaming.events import TOPIC_SCHEMA
 
 #: Run every available input and stop; the default for scheduled runs.
@@ -98,128 +95,27 @@ def archive_to_files(stream: DataFrame, path: str, checkpoint: str,
     return _trigger(w, trigger).start(path)
 
 
-def stream_id_for(checkpoint: str) -> str:
-    """A stable id for the query that owns ``checkpoint``.
+def store_events(stream: DataFrame, store: TableStore, table: str,
+                 trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Append each micro-batch to ``table``, declared with format ``STREAM``.
 
-    Batch ids restart at 0 when a query starts from a new checkpoint, so
-    stored batches are keyed by this id and the batch id together.
+    A batch that runs again after a crash or restart is stored once, and readers see finished batches only:
+    the table follows the file sink's own log, whatever the number of batches.
     """
-    return uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:16]
+    folder = store.stream_folder(table)
+    return archive_to_files(stream, folder, f"{folder}/_progress", trigger)
 
 
-def store_per_batch(stream: DataFrame, store: TableStore, table: str, checkpoint: str,
-                    batch_columns: Sequence[str] = ("stream_id", "batch_id"),
-                    trigger: Mapping[str, object] | None = None) -> StreamingQuery:
-    """Write each micro-batch as its own partition of ``table``.
+def keep_totals(aggregate: DataFrame, store: TableStore, table: str, trigger: Mapping[str, object] | None = None,
+                partitions: int | None = None) -> StreamingQuery:
+    """Keep ``table``, declared with format ``STATE``, equal to a running aggregate.
 
-    A batch that runs again after a crash or restart replaces its own
-    partition instead of adding rows, so every message is stored once.
+    The totals live in the query's own state, where each micro-batch changes only the groups that it has rows
+    for; readers find them as they were after the last finished one.  ``partitions`` sets the number of state
+    partitions of a new table.
     """
-    sid = stream_id_for(checkpoint)
-    stream_col, batch_col = batch_columns
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace_partitions(table, batch, list(batch_columns),
-                                 fixed={stream_col: sid, batch_col: int(batch_id)})
-
-    w = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger).start()
-
-
-def snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, checkpoint: str,
-                  trigger: Mapping[str, object] | None = None,
-                  partitions: int | None = None) -> StreamingQuery:
-    """After each micro-batch, replace ``table`` with the full running aggregate.
-
-    The table keeps its declared column types (a count narrows to a 32-bit
-    integer and fails on overflow).  Replacing is idempotent, so a replayed
-    batch leaves the same content.  ``partitions`` sets the number of state
-    partitions when the query starts from a new checkpoint.
-    """
-    def write_snapshot(batch: DataFrame, _batch_id: int) -> None:
-        store.replace(table, batch)
-
-    w = (aggregate.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-                  .option("checkpointLocation", checkpoint))
-    with state_partitions(aggregate.sparkSession, partitions):
-        return _trigger(w, trigger).start()
-
-
-#: Column of a merged snapshot table that spreads its keys over buckets.
-BUCKET = "_bucket"
-
-
-def bucket_of(key: str, buckets: int):
-    """Stable bucket of a key (a null key has a bucket too)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def declare_merged_snapshot(store: TableStore, table: str, schema: T.StructType, buckets: int) -> int:
-    """Declare ``table`` as a view of ``schema``'s columns over a table of the
-    same rows partitioned by key bucket (``<table>_buckets``).
-
-    Returns the number of buckets: ``buckets`` for a new table, and the number
-    that it was filled with for a stored one, since keys keep their buckets.
-    """
-    inner = f"{table}_buckets"
-    if not store.exists(inner):
-        store.declare(inner, T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]),
-                      [BUCKET])
-        store.notes.write(f"{inner}-count", {"buckets": buckets})
-    if not store.exists(table):
-        cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-        store.declare_view(table, f"SELECT {cols} FROM {{database}}.`{inner}`", [inner])
-    return store.notes.read(f"{inner}-count")["buckets"]
-
-
-def merge_into_snapshot(store: TableStore, table: str, key: str, changed: DataFrame,
-                        buckets: int) -> None:
-    """Fold rows with new running totals into the bucketed snapshot of ``table``.
-
-    Only the buckets holding a changed key are rewritten: their old rows minus
-    the changed keys (null-safe), plus the changed rows.  Other buckets keep
-    their files.  Merging the same rows twice gives the same content.
-    """
-    inner = f"{table}_buckets"
-    changed = changed.withColumn(BUCKET, bucket_of(key, buckets)).persist()
-    try:
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = store.table(inner).where(F.col(BUCKET).isin(touched))
-        keys = changed.select(F.col(key).alias("_changed_key"))
-        kept = old.join(keys, old[key].eqNullSafe(keys["_changed_key"]), "left_anti")
-        merged = kept.unionByName(changed.select(*kept.columns))
-        # One task per bucket writes one file per bucket.
-        store.replace_partitions(inner, merged.repartition(len(touched), BUCKET), [BUCKET])
-    finally:
-        changed.unpersist()
-
-
-def merged_snapshot_sink(aggregate: DataFrame, store: TableStore, table: str, key: str,
-                         schema: T.StructType, checkpoint: str, buckets: int = 16,
-                         trigger: Mapping[str, object] | None = None,
-                         partitions: int | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to a running aggregate with an unbounded key space.
-
-    The query runs in update mode, so each micro-batch carries only the keys
-    whose totals changed; they are merged into the buckets that hold them
-    (:func:`merge_into_snapshot`).  A batch rewrites only the buckets it
-    touched, and a replayed batch merges the same rows again.  ``table`` is a
-    view with ``schema``'s declared columns.
-
-    ``buckets`` trades per-batch catalog work (one atomic re-point per touched
-    bucket) against rewrite size (a touched bucket holds about 1/``buckets``
-    of all keys): raise it when micro-batches change few keys of a very large
-    key space.  A stored table keeps the number it was created with.
-    """
-    buckets = declare_merged_snapshot(store, table, schema, buckets)
-
-    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_snapshot(store, table, key, conform(batch, schema), buckets)
-
-    w = (aggregate.writeStream.outputMode("update").foreachBatch(merge_batch)
-                  .option("checkpointLocation", checkpoint))
+    w = (aggregate.writeStream.outputMode("update").format("noop")
+                  .option("checkpointLocation", f"{store.stream_folder(table)}/_progress"))
     with state_partitions(aggregate.sparkSession, partitions):
         return _trigger(w, trigger).start()
 

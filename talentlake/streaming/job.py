@@ -5,101 +5,37 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from talentlake.schemas import GITHUB_EVENTS_STREAM, GITHUB_REPO_ACTIVITY, WAREHOUSE
-from talentlake.sources.pointers import path_exists
-from talentlake.sources.tables import TableStore, conform
+from talentlake.schemas import WAREHOUSE
+from talentlake.sources.tables import STATE, STREAM, TableStore
 from talentlake.streaming.events import event_type_counts, repo_activity
-from talentlake.streaming.io import (
-    BUCKET,
-    archive_to_files,
-    bucket_of,
-    declare_merged_snapshot,
-    merged_snapshot_sink,
-    snapshot_sink,
-    store_per_batch,
-)
+from talentlake.streaming.io import archive_to_files, keep_totals, store_events
 
-#: Partitioned table behind the ``github_events_stream`` view.
-EVENT_BATCHES = "github_events_stream_batches"
-BATCH_COLUMNS = ("stream_id", "batch_id")
-#: Key buckets of the repository-activity table; a micro-batch rewrites only
-#: the buckets of repositories it saw.
-REPO_BUCKETS = 16
+#: The stream's warehouse tables by how the stream fills them.
+EVENT_TABLES = {"github_events_stream": STREAM, "github_event_type_stats": STATE, "github_repo_activity": STATE}
 #: State partitions of the event-type count: there are only a few dozen types.
 TYPE_STATE_PARTITIONS = 4
 
-#: Table that holds what each sink has stored so far.
-SINK_TABLES = {"github_events_stream": EVENT_BATCHES,
-               "github_event_type_stats": "github_event_type_stats",
-               "github_repo_activity": "github_repo_activity_buckets"}
 
-
-def declare_event_tables(store: TableStore) -> None:
-    """Declare the stream's warehouse tables if they are missing.
-
-    ``github_events_stream`` is a view of the six event columns over a table
-    partitioned by stream and batch id, which makes replayed batches
-    replace themselves.
-    """
-    if not store.exists(EVENT_BATCHES):
-        schema = T.StructType(GITHUB_EVENTS_STREAM.fields + [
-            T.StructField("stream_id", T.StringType()), T.StructField("batch_id", T.LongType())])
-        store.declare(EVENT_BATCHES, schema, BATCH_COLUMNS)
-    if not store.exists("github_events_stream"):
-        cols = ", ".join(f"`{f.name}`" for f in GITHUB_EVENTS_STREAM.fields)
-        store.declare_view("github_events_stream",
-                           f"SELECT {cols} FROM {{database}}.`{EVENT_BATCHES}`", [EVENT_BATCHES])
-    store.declare("github_event_type_stats", WAREHOUSE["github_event_type_stats"])
-    declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY, REPO_BUCKETS)
-
-
-def drop_event_tables(store: TableStore) -> None:
-    """Remove the stream's warehouse tables and views from the catalog (files are kept)."""
-    for name in ("github_events_stream", EVENT_BATCHES, "github_event_type_stats",
-                 "github_repo_activity", "github_repo_activity_buckets"):
-        store.drop(name)
-
-
-def replace_repo_activity(store: TableStore, counts: DataFrame) -> None:
-    """Replace the whole repository-activity table with ``counts`` (a batch rebuild)."""
-    declare_event_tables(store)
-    buckets = declare_merged_snapshot(store, "github_repo_activity", GITHUB_REPO_ACTIVITY, REPO_BUCKETS)
-    # One task per bucket, unless adaptive execution splits a large one.
-    rows = conform(counts, GITHUB_REPO_ACTIVITY).withColumn(
-        BUCKET, bucket_of("repo_name", buckets)).hint("rebalance", BUCKET)
-    store.replace_all_partitions("github_repo_activity_buckets", rows, [BUCKET])
+def declare_event_tables(store: TableStore, replace: bool = False) -> None:
+    """Declare the stream's warehouse tables if they are missing; with ``replace`` start all of them anew."""
+    for fmt in (STREAM, STATE):
+        store.declare({n: WAREHOUSE[n] for n, kind in EVENT_TABLES.items() if kind == fmt}, replace, fmt)
 
 
 def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
-                    checkpoint_root: str,
                     trigger: Mapping[str, object] | None = None) -> dict[str, StreamingQuery]:
     """Start the four sink queries over one parsed event stream.
 
-    Each query has its own checkpoint under ``checkpoint_root`` and resumes
-    from it after a stop: the Parquet archive, the per-batch event table, the
-    event-type counts (a few rows, replaced whole after each batch) and the
-    repository counts (unbounded keys, merged bucket by bucket).
+    Each query keeps its own progress beside what it stores and resumes from it after a stop: the Parquet
+    archive, the event table and the running counts per event type and per repository.
     """
-    root = checkpoint_root.rstrip("/")
-    for sink, table in SINK_TABLES.items():
-        if path_exists(store.spark, f"{root}/{sink}/offsets") and not store.exists(table):
-            raise RuntimeError(f"{sink} has progress under {root}, but its table {table} is missing")
     declare_event_tables(store)
     return {
-        "silver_events": archive_to_files(parsed, archive_path, f"{root}/silver_events", trigger),
-        "github_events_stream": store_per_batch(parsed, store, EVENT_BATCHES,
-                                                f"{root}/github_events_stream",
-                                                BATCH_COLUMNS, trigger),
-        "github_event_type_stats": snapshot_sink(event_type_counts(parsed), store,
-                                                 "github_event_type_stats",
-                                                 f"{root}/github_event_type_stats", trigger,
-                                                 TYPE_STATE_PARTITIONS),
-        "github_repo_activity": merged_snapshot_sink(repo_activity(parsed), store,
-                                                     "github_repo_activity", "repo_name",
-                                                     GITHUB_REPO_ACTIVITY,
-                                                     f"{root}/github_repo_activity",
-                                                     REPO_BUCKETS, trigger),
+        "silver_events": archive_to_files(parsed, archive_path, f"{archive_path}/_progress", trigger),
+        "github_events_stream": store_events(parsed, store, "github_events_stream", trigger),
+        "github_event_type_stats": keep_totals(event_type_counts(parsed), store, "github_event_type_stats", trigger,
+                                               TYPE_STATE_PARTITIONS),
+        "github_repo_activity": keep_totals(repo_activity(parsed), store, "github_repo_activity", trigger),
     }

@@ -12,9 +12,10 @@ from talentlake.operators import marts
 from talentlake.plans import stream_jobs
 from talentlake.plans.stages import Lake
 from talentlake.sources.files import read_table
+from talentlake.sources.tables import STATE
 from talentlake.streaming import events as ev
-from talentlake.streaming.io import await_queries, snapshot_sink, store_per_batch, topic_source
-from talentlake.streaming.job import BATCH_COLUMNS, EVENT_BATCHES, declare_event_tables
+from talentlake.streaming.io import await_queries, keep_totals, store_events, topic_source
+from talentlake.streaming.job import declare_event_tables, start_event_job
 from tests.conftest import data_dir
 
 
@@ -79,12 +80,11 @@ def _stream(spark, folder):
 def test_counts_survive_restart(spark, scratch):
     topic = _stage_topic(spark, scratch, "restart_topic", [0, 1])
     lake = Lake(spark, f"{scratch}/restart_lake")
-    checkpoint = f"{scratch}/restart_ckpt"
+    lake.gold.declare({"counts": stream_jobs.RUNNING_TYPE_COUNTS}, fmt=STATE)
+    assert lake.gold.table("counts").count() == 0
 
     def run():
-        q = snapshot_sink(ev.event_type_counts(ev.parse_events(_stream(spark, topic))),
-                          lake.gold, "counts", checkpoint)
-        await_queries(spark, [q])
+        await_queries(spark, [keep_totals(ev.event_type_counts(ev.parse_events(_stream(spark, topic))), lake.gold, "counts")])
 
     run()
     msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
@@ -96,30 +96,20 @@ def test_counts_survive_restart(spark, scratch):
     assert got == want
 
 
-def test_replayed_batch_is_stored_once(spark, scratch):
-    lake = Lake(spark, f"{scratch}/replay_lake")
-    declare_event_tables(lake.warehouse)
-    batch = ev.parse_events(messages(spark, ['{"event_id": "1"}', '{"event_id": "1"}']))
-    for _ in range(2):
-        lake.warehouse.replace_partitions(EVENT_BATCHES, batch, list(BATCH_COLUMNS),
-                                          fixed={"stream_id": "s", "batch_id": 0})
-    assert lake.warehouse.table("github_events_stream").count() == 2
-    assert lake.warehouse.table("github_events_stream").columns == [
-        "event_id", "event_type", "repo_name", "actor_login", "created_at", "source"]
+def test_messages_are_parsed_once(spark):
+    plan = ev.parse_events(messages(spark, ["{}"])).where("event_type = 'x'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def test_per_batch_store_resumes_without_repeats(spark, scratch):
     topic = _stage_topic(spark, scratch, "store_topic", [0])
     lake = Lake(spark, f"{scratch}/store_lake")
     declare_event_tables(lake.warehouse)
-    checkpoint = f"{scratch}/store_ckpt"
     for part in (None, 1, 2):
         if part is not None:
             msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
             msgs.where(F.col("offset") % 3 == part).write.parquet(f"{topic}/part{part}")
-        q = store_per_batch(ev.parse_events(_stream(spark, topic)), lake.warehouse,
-                            EVENT_BATCHES, checkpoint, BATCH_COLUMNS)
-        await_queries(spark, [q])
+        await_queries(spark, [store_events(ev.parse_events(_stream(spark, topic)), lake.warehouse, "github_events_stream")])
     stored = lake.warehouse.table("github_events_stream")
     parsed = stream_jobs.parsed_batch(spark, data_dir("sf0.01"))
     assert stored.exceptAll(parsed).count() == 0 and parsed.exceptAll(stored).count() == 0
@@ -195,8 +185,9 @@ def test_job_ends_when_any_query_stops(spark, scratch):
     lake = Lake(spark, f"{scratch}/any_lake")
     parsed = ev.parse_events(_stream(spark, topic))
     trigger = {"processingTime": "1 second"}
-    first = snapshot_sink(ev.event_type_counts(parsed), lake.gold, "a", f"{scratch}/any_a", trigger)
-    second = snapshot_sink(ev.repo_activity(parsed), lake.gold, "b", f"{scratch}/any_b", trigger)
+    lake.gold.declare({"a": stream_jobs.RUNNING_TYPE_COUNTS, "b": stream_jobs.RUNNING_REPO_COUNTS}, fmt=STATE)
+    first = keep_totals(ev.event_type_counts(parsed), lake.gold, "a", trigger)
+    second = keep_totals(ev.repo_activity(parsed), lake.gold, "b", trigger)
     first.processAllAvailable()
     timer = threading.Timer(1.0, first.stop)
     timer.start()
@@ -210,28 +201,22 @@ def test_replay_after_lost_commit_stores_batch_once(spark, scratch):
     topic = _stage_topic(spark, scratch, "replay_topic", [0])
     lake = Lake(spark, f"{scratch}/replay_commit_lake")
     declare_event_tables(lake.warehouse)
-    checkpoint = f"{scratch}/replay_commit_ckpt"
 
     def run():
-        q = store_per_batch(ev.parse_events(_stream(spark, topic)), lake.warehouse,
-                            EVENT_BATCHES, checkpoint, BATCH_COLUMNS)
-        await_queries(spark, [q])
+        await_queries(spark, [store_events(ev.parse_events(_stream(spark, topic)), lake.warehouse, "github_events_stream")])
 
     run()
     stored = lake.warehouse.table("github_events_stream").count()
-    versions_dir = os.path.join(f"{scratch}/replay_commit_lake", "warehouse", EVENT_BATCHES)
-    versions = len(os.listdir(versions_dir))
     # Simulate a crash between the sink write and the commit of batch 0 (this
-    # test's own checkpoint): the restarted query runs batch 0 again.
+    # test's own progress): the restarted query runs batch 0 again.
+    commits = os.path.join(lake.warehouse.stream_folder("github_events_stream"), "_progress", "commits")
     for name in ("0", ".0.crc"):
-        path = os.path.join(checkpoint, "commits", name)
-        if os.path.exists(path):
-            os.remove(path)
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
     run()
-    assert len(os.listdir(versions_dir)) == versions + 1, "batch 0 should have run again"
+    assert os.path.exists(os.path.join(commits, "0")), "batch 0 should have run again"
     assert lake.warehouse.table("github_events_stream").count() == stored
-    assert stored == stream_jobs.parsed_batch(spark, data_dir("sf0.01")).where(
-        F.col("event_id").isNotNull()).count() - _not_in_part0(spark)
+    assert stored == stream_jobs.parsed_batch(spark, data_dir("sf0.01")).count() - _not_in_part0(spark)
 
 
 def _not_in_part0(spark):
@@ -239,51 +224,30 @@ def _not_in_part0(spark):
     return ev.parse_events(msgs.where(F.col("offset") % 3 != 0)).count()
 
 
-def test_merged_snapshot_over_many_batches_and_restart(spark, scratch):
-    from talentlake.schemas import GITHUB_REPO_ACTIVITY
-    from talentlake.streaming.io import merged_snapshot_sink
+def test_totals_over_many_batches_and_restart(spark, scratch):
     msgs = read_table(spark, data_dir("sf0.01"), "event_messages")
-    topic = f"{scratch}/merge_topic"
-    lake = Lake(spark, f"{scratch}/merge_lake")
-    checkpoint = f"{scratch}/merge_ckpt"
+    topic = f"{scratch}/totals_topic"
+    lake = Lake(spark, f"{scratch}/totals_lake")
+    declare_event_tables(lake.warehouse)
 
     def run():
         stream = topic_source(spark, fmt="parquet", path=topic,
                               options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
-        q = merged_snapshot_sink(ev.repo_activity(ev.parse_events(stream)), lake.warehouse,
-                                 "github_repo_activity", "repo_name", GITHUB_REPO_ACTIVITY,
-                                 checkpoint, buckets=8)
+        q = keep_totals(ev.repo_activity(ev.parse_events(stream)), lake.warehouse, "github_repo_activity")
         await_queries(spark, [q])
         return q
 
     for part in range(3):
-        msgs.where(F.col("offset") % 5 == part).write.parquet(f"{topic}/part{part}")
-    first = run()
-    assert len([p for p in first.recentProgress if p["numInputRows"] > 0]) == 3
+        msgs.where(F.col("offset") % 5 == part).coalesce(1).write.parquet(f"{topic}/part{part}")
+    assert len([p for p in run().recentProgress if p["numInputRows"] > 0]) == 3
     for part in range(3, 5):
-        msgs.where(F.col("offset") % 5 == part).write.parquet(f"{topic}/part{part}")
+        msgs.where(F.col("offset") % 5 == part).coalesce(1).write.parquet(f"{topic}/part{part}")
     run()
     got = sorted(repr(tuple(r)) for r in lake.warehouse.table("github_repo_activity").collect())
     want = sorted(repr((r.repo_name, r.event_count)) for r in
                   ev.repo_activity(ev.parse_events(msgs)).collect())
     assert got == want
-    assert lake.warehouse.table("github_repo_activity").schema["event_count"].dataType == \
-        T.IntegerType()
-
-
-def test_merge_twice_is_idempotent_and_null_safe(spark, scratch):
-    from talentlake.streaming.io import declare_merged_snapshot, merge_into_snapshot
-    schema = T.StructType([T.StructField("repo_name", T.StringType()),
-                           T.StructField("event_count", T.IntegerType())])
-    lake = Lake(spark, f"{scratch}/merge_twice_lake")
-    declare_merged_snapshot(lake.gold, "activity", schema, 4)
-    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema)
-    merge_into_snapshot(lake.gold, "activity", "repo_name", first, 4)
-    update = spark.createDataFrame([("a", 5), (None, 4)], schema)
-    merge_into_snapshot(lake.gold, "activity", "repo_name", update, 4)
-    merge_into_snapshot(lake.gold, "activity", "repo_name", update, 4)
-    got = sorted(repr(tuple(r)) for r in lake.gold.table("activity").collect())
-    assert got == sorted(repr(r) for r in [("a", 5), ("b", 2), (None, 4)])
+    assert lake.warehouse.table("github_repo_activity").schema["event_count"].dataType == T.IntegerType()
 
 
 def test_star_quantiles_rank_error(spark):
@@ -317,13 +281,10 @@ def test_export_parses_back_to_the_ranking(spark):
     assert list(exported[0]) == list(ranked[0])
 
 
-def test_lake_is_found_again_by_another_catalog(spark, scratch):
-    from talentlake.streaming.job import start_event_job
-
-    def run(root, prefix, topic):
-        lake = Lake(spark, root, prefix=prefix)
-        queries = start_event_job(ev.parse_events(_stream(spark, topic)), f"{root}/archive", lake.warehouse,
-                                  f"{root}/checkpoints")
+def test_lake_is_found_again_by_another_session(spark, scratch):
+    def run(root, topic):
+        lake = Lake(spark, root)
+        queries = start_event_job(ev.parse_events(_stream(spark, topic)), f"{root}/archive", lake.warehouse)
         await_queries(spark, list(queries.values()))
         types = {tuple(r) for r in lake.warehouse.table("github_event_type_stats").collect()}
         repos = {tuple(r) for r in lake.warehouse.table("github_repo_activity").collect()}
@@ -331,34 +292,10 @@ def test_lake_is_found_again_by_another_catalog(spark, scratch):
                 lake.warehouse.table("github_events_stream").count(), types, repos)
 
     topic = _stage_topic(spark, scratch, "reopened_topic", [0])
-    run(f"{scratch}/reopened", "first_process", topic)
+    run(f"{scratch}/reopened", topic)
     _stage_topic(spark, scratch, "reopened_topic", [1, 2])
-    cut = run(f"{scratch}/reopened", "second_process", topic)
-    assert cut == run(f"{scratch}/uncut", "one_process", topic)
-
-
-def test_progress_without_its_table_stops_the_job(spark, scratch):
-    import os
-
-    import pytest
-
-    from talentlake.streaming.job import start_event_job
-    os.makedirs(f"{scratch}/orphan/github_repo_activity/offsets")
-    with pytest.raises(RuntimeError, match="github_repo_activity"):
-        start_event_job(None, "", Lake(spark, f"{scratch}/orphan_lake").warehouse, f"{scratch}/orphan")
-
-
-def test_stored_snapshot_keeps_its_bucket_count(spark, scratch):
-    from talentlake.streaming.io import declare_merged_snapshot, merge_into_snapshot
-    store = Lake(spark, f"{scratch}/bucket_lake").gold
-    schema = T.StructType([T.StructField("repo_name", T.StringType()), T.StructField("event_count", T.LongType())])
-    for wanted, low, count in ((4, 0, 1), (64, 37, 2)):
-        buckets = declare_merged_snapshot(store, "activity", schema, wanted)
-        changed = spark.range(low, 40).select(F.concat(F.lit("r"), "id").alias("repo_name"), F.lit(count).cast("long").alias("event_count"))
-        merge_into_snapshot(store, "activity", "repo_name", changed, buckets)
-    rows = {r.repo_name: r.event_count for r in store.table("activity").collect()}
-    assert store.table("activity").count() == 40 and buckets == 4
-    assert rows == {f"r{i}": 2 if i >= 37 else 1 for i in range(40)}
+    cut = run(f"{scratch}/reopened", topic)
+    assert cut == run(f"{scratch}/uncut", topic)
 
 
 def test_waiting_ignores_streams_of_others_and_stops_all_on_failure(spark, scratch):
