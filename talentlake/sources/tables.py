@@ -18,19 +18,23 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOADS = ("load long, table_name string, folder string, format string, options map<string,string>, columns string, "
-          "partition_by array<string>, parts array<array<string>>")
 #: Folder level that tells loads of a partitioned table apart.
 _LOAD = "lake_load"
 #: Formats of tables that a stream keeps filling: appended files, or the running totals in its state.
 STREAM, STATE = "stream", "statestore"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -88,16 +92,14 @@ class TableStore:
     def refresh(self) -> None:
         """Look for loads of other sessions."""
         tables: dict[str, list[Load]] = {}
-        try:
-            rows = self.spark.read.schema(_LOADS).parquet(f"{self.root}/_loads").orderBy("load").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows = []
-        for r in rows:
-            self._take(tables, Load(
-                r.table_name, r.folder, r.columns and T.StructType.fromJson(json.loads(r.columns)), r.format, r.options,
-                r.partition_by, None if r.parts is None else [tuple(p) for p in r.parts], load=r.load))
+        rows = []
+        if path_exists(self.spark, f"{self.root}/_loads"):
+            rows = self.spark.read.parquet(f"{self.root}/_loads").collect()
+        for r in sorted(rows, key=lambda r: r.load):
+            about = json.loads(r.content)
+            about["columns"] = about["columns"] and T.StructType.fromJson(about["columns"])
+            about["parts"] = about["parts"] and [tuple(p) for p in about["parts"]]
+            self._take(tables, Load(**about, load=r.load))
         self._tables = tables
 
     @staticmethod
@@ -121,9 +123,11 @@ class TableStore:
             if self._tables is None:
                 self.refresh()
             number = time.time_ns()
-            rows = [(number, d.table_name, d.folder, d.format, d.options, d.columns and d.columns.json(), d.partition_by,
-                     None if d.parts is None else [list(p) for p in d.parts]) for d in loads]
-            self.spark.createDataFrame(rows, _LOADS).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
+            content = [json.dumps({
+                "table_name": d.table_name, "folder": d.folder, "columns": d.columns and d.columns.jsonValue(),
+                "format": d.format, "options": d.options, "partition_by": d.partition_by, "parts": d.parts}) for d in loads]
+            self.spark.createDataFrame(pa.table({"load": [number] * len(loads), "content": content})).coalesce(1).write.mode(
+                "append").parquet(f"{self.root}/_loads")
             for load in loads:
                 load.load = number
                 self._take(self._tables, load)
@@ -176,12 +180,9 @@ class TableStore:
             reader = self.spark.read.schema(schema).options(**newest.options)
             if newest.format != STREAM:
                 return reader.format(newest.format).load(newest.folder)
-            try:
+            if path_exists(self.spark, newest.folder):
                 return reader.parquet(newest.folder)
-            except AnalysisException as missing:
-                if missing.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema)
         current = F.lit(False)
         later: set[tuple] = set()
         folders = []
@@ -239,14 +240,18 @@ class TableStore:
         return load.rows
 
     def stage_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str], fmt: str = "parquet") -> Load:
-        """Write new content for the partitions of ``name`` that ``df`` holds rows for."""
+        """Write new content for the partitions of ``name`` that ``df`` holds rows for.
+
+        Rows are gathered by partition first, so a partition becomes a few files instead of one for every task,
+        and a very large one is still written by several.
+        """
         held = self._held(name)
         target = held[-1].columns if held else T.StructType(
             [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[p] for p in partition_by])
         seen, folder = Observation(f"parts_{uuid.uuid4().hex}"), self._new_folder(name)
         # Empty text is stored like null in a partition's folder name.
         values = F.array(*[F.nullif(F.col(_quote(p)).cast("string"), F.lit("")) for p in partition_by])
-        (conform(df, target).observe(seen, F.collect_set(values).alias("parts"))
+        (conform(df, target).hint("rebalance", *partition_by).observe(seen, F.collect_set(values).alias("parts"))
             .write.partitionBy(*partition_by).format(fmt).save(folder))
         parts = [tuple(p) for p in seen.get["parts"]]
         return Load(name, folder if parts else None, target, fmt, partition_by=list(partition_by), parts=parts)
