@@ -30,8 +30,11 @@ _CONTROL = re.compile("|".join(rf"{re.escape(c[0])}\\*(?={re.escape(c[1:])})" fo
 _ESCAPED = re.compile("|".join(rf"{re.escape(c[0])}\\+(?={re.escape(c[1:])})" for c in CONTROLS))
 #: How texts are split into words before the vocabulary's merges apply.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters handed to the tokenizer at once.
+#: Characters handed to the tokenizer at once, or more until a new word begins.
 LONGEST = 20_000
+#: The tokenizer always begins a word at a space that a non-space follows.  White space in a row that would
+#: exceed its stack is cut as well.
+_CUT = re.compile(r" (?=\S)|\s{100000}")
 
 
 def escape(text: str) -> str:
@@ -54,8 +57,17 @@ def _tokenizer(path: str) -> tiktoken.Encoding:
 
 
 def _encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of ``text``, encoded in stretches that the tokenizer's stack can take."""
-    return [i for at in range(0, len(text), LONGEST) for i in tokenizer.encode_ordinary(text[at:at + LONGEST])]
+    """Ids of ``text``, the same as from one call of the tokenizer.
+
+    Only white space of more than 100,000 characters in a row, which one call may not take, is encoded in parts.
+    """
+    ids, at = [], 0
+    while at < len(text):
+        cut = _CUT.search(text, at + LONGEST)
+        stop = len(text) if cut is None else cut.end() if len(cut[0]) > 1 else cut.start()
+        ids += tokenizer.encode_ordinary(text[at:stop])
+        at = stop
+    return ids
 
 
 def default_ranks() -> str:

@@ -7,8 +7,10 @@ are committed and their back pointers dropped, so memory doesn't grow with the t
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +74,34 @@ def viterbi_ids(text: str, vocabulary: PieceVocabulary) -> Iterator[list[int]]:
         yield commit(len(best) - 1)
 
 
+def _short_ids(text: str, vocabulary: PieceVocabulary) -> list[int]:
+    """What :func:`viterbi_ids` gives for a text so short that nothing is settled before its end, and whose
+    characters are all pieces themselves."""
+    best, back = [0.0] + [-inf] * len(text), [0] * (len(text) + 1)
+    for stop, (length, score) in vocabulary.automaton.iter(text):
+        score += best[stop + 1 - length]
+        if score > best[stop + 1]:
+            best[stop + 1], back[stop + 1] = score, length
+    out, end = [], len(text)
+    while end:
+        out.append(vocabulary.ids[text[end - back[end]:end]])
+        end -= back[end]
+    return out[::-1]
+
+
 class PieceEncoder(dict):
     """Ids of a stretch as 32-bit integers in a byte string, remembered once computed."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.letters = frozenset(piece for piece in vocabulary.ids if len(piece) == 1)
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = b"".join(np.array(run, np.int32).tobytes() for run in viterbi_ids(stretch, self.vocabulary))
+        if len(stretch) <= self.vocabulary.longest and self.letters.issuperset(stretch):
+            ids = array("i", _short_ids(stretch, self.vocabulary)).tobytes()
+        else:
+            ids = b"".join(array("i", run).tobytes() for run in viterbi_ids(stretch, self.vocabulary))
         if len(self) >= REMEMBERED:
             self.clear()
         if len(stretch) <= 64:
@@ -97,16 +118,19 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(load_vocabulary(path))
 
 
-def decode_ids(ids: np.ndarray, vocabulary: PieceVocabulary) -> str:
-    """Text of ``ids``; byte pieces are joined before they are decoded, control ids are silent."""
-    value_of = {i: b for b, i in enumerate(vocabulary.byte_ids)}
-    out = bytearray()
-    for i in ids.tolist():
-        if i in value_of:
-            out.append(value_of[i])
-        elif vocabulary.pieces[i] in vocabulary.ids:
-            out += vocabulary.pieces[i].encode()
-    text = out.decode(errors="replace").replace(SPACE, " ")
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """What each id decodes to: its text or, for byte pieces, one byte; control ids are silent."""
+    vocabulary = load_vocabulary(path)
+    out = [piece.encode() if piece in vocabulary.ids else b"" for piece in vocabulary.pieces]
+    for value, i in enumerate(vocabulary.byte_ids):
+        out[i] = bytes([value])
+    return out
+
+
+def decode_ids(ids: np.ndarray, pieces: list[bytes]) -> str:
+    """Text of ``ids``; pieces are joined before they are decoded, since bytes may add up to characters."""
+    text = b"".join(map(pieces.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")
     return text[1:] if text.startswith(" ") else text
 
 
@@ -130,8 +154,8 @@ def decode_pieces(ids: Column | str, model_path: str | None = None) -> Column:
 
     @F.arrow_udf(StringType())
     def decode(arrays: pa.Array) -> pa.Array:
-        vocabulary = load_vocabulary(path)
-        return pa.array([None if not a.is_valid else decode_ids(a.values.to_numpy(zero_copy_only=False), vocabulary)
+        pieces = piece_bytes(path)
+        return pa.array([None if not a.is_valid else decode_ids(a.values.to_numpy(zero_copy_only=False), pieces)
                          for a in arrays], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

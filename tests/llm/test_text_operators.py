@@ -31,7 +31,7 @@ def test_pieces_and_counts_equal_the_tokenizer(unigram, text):
     ids = np.frombuffer(piece_codec.piece_encoder(default_model()).encode(text), np.int32)
     assert ids.tolist() == unigram.encode(vocabulary.normalize(text)).ids
     assert token_counts.piece_counter(default_model()).count(text) == len(ids)
-    assert piece_codec.decode_ids(ids, vocabulary) == text
+    assert piece_codec.decode_ids(ids, piece_codec.piece_bytes(piece_codec.default_model())) == text
 
 
 def test_long_stretch_is_committed_in_runs(unigram):
@@ -142,7 +142,6 @@ def test_token_files_hold_all_documents_in_order(spark, documents, tmp_path):
     files = token_files.write_token_files(documents(*texts), folder, file_tokens=1000).checkpoint()
     rows = token_files.read_token_files(files, folder).orderBy("doc_id").collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     start = 0
     assert len(rows) == len(texts)
     for row, text in zip(rows, texts):
@@ -150,3 +149,18 @@ def test_token_files_hold_all_documents_in_order(spark, documents, tmp_path):
         assert (row.start, ids) == (start, [*plain.encode(text or "", add_special_tokens=False).ids, 0])
         start += len(ids)
     assert token_files.write_token_files(documents("x").where("false"), folder).count() == 0
+
+
+def test_long_chat_texts_get_the_tokenizers_own_ids():
+    tokenizer = chat_format._tokenizer(chat_format.default_ranks())
+    for text in ("it's 12345 words, " * 9000, "unbroken" * 9000, "a  b\n c\t" * 9000, "\n" * 50_000 + " x y" * 9000):
+        assert chat_format._encode(tokenizer, text) == tokenizer.encode_ordinary(text)
+    blank = " " * 3_000_000 + "end"
+    assert tokenizer.decode(chat_format._encode(tokenizer, blank)) == blank
+
+
+@given(st.text("abcdetnsr\u2581é-", min_size=1, max_size=14))
+@settings(max_examples=300, deadline=None)
+def test_short_stretches_get_the_same_pieces(text):
+    vocabulary = load_vocabulary(default_model())
+    assert piece_codec._short_ids(text, vocabulary) == [i for run in piece_codec.viterbi_ids(text, vocabulary) for i in run]
