@@ -153,19 +153,28 @@ def fit_rules(votes: DataFrame, passes: int = 50, tolerance: float = 1e-4) -> Ru
     return model
 
 
+def _verdict(stats: Column, model: RuleModel, least: float) -> Column:
+    return ~fails_outright(stats) & (model.probability(rule_votes(stats)) >= least)
+
+
 def judge_quality(statistics: DataFrame, column: str = "stats", least: float = 0.5) -> Column:
-    """Whether a text is kept, for rows of ``statistics``; the model is fitted to all of them."""
+    """Whether a text is kept, for rows of ``statistics``; the model is fitted to all of them but blank texts,
+    which are never kept."""
     votes = rule_votes(F.col(column))
     model = fit_rules(statistics.where(F.col(column)["n_words"] > 0).select(*(v.alias(n) for n, v in votes.items())))
-    return ~fails_outright(F.col(column)) & (model.probability(votes) >= least)
+    return _verdict(F.col(column), model, least)
 
 
-def keep_good_texts(documents: DataFrame, text: str = "text") -> DataFrame:
+def keep_good_texts(documents: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """``documents`` whose text is probably good, with the same columns.
 
     Null, empty and blank texts go.  Statistics are computed once to fit the model and again to
     filter, which spares writing the texts.
     """
-    mark = "_text_statistics"
-    described = documents.withColumn(mark, text_statistics(text))
-    return described.where(judge_quality(described.select(mark), mark)).select(*documents.columns)
+    def votes(stats: Column) -> Column:
+        return F.struct((stats["n_words"] > 0).alias("_filled"), *(v.alias(n) for n, v in rule_votes(stats).items()))
+
+    # Named by let, and as a generator's columns, statistics aren't repeated for each rule.
+    voted = documents.select(F.inline(F.array(let(text_statistics(text), votes))))
+    model = fit_rules(voted.where("_filled").drop("_filled"))
+    return documents.where(let(text_statistics(text), lambda stats: _verdict(stats, model, least)))

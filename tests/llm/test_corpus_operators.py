@@ -183,3 +183,18 @@ def test_short_entities_get_surrogates_when_all_of_their_length_are_taken(spark)
     assert len(set(new.values())) == len(new) == 23 and not set(new) & set(new.values())
     assert all(re.fullmatch("[A-Z][a-z]+u", new[name]) for name in names)
     assert re.fullmatch(r"[a-z]+_@-\.com", new["_@-.com"])
+
+
+def test_filter_computes_statistics_once_and_agrees_with_the_verdicts(documents):
+    rng = random.Random(8)
+    docs = documents(None, "", "few words", *(" ".join(rng.choices(WORDS, k=rng.randint(5, 80))) for _ in range(60)),
+                     *(" ".join(["again and again"] * 20 + [f"#{i}"]) for i in range(20)))
+    kept = quality_rules.keep_good_texts(docs)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    # As often as the statistics' own expression names its input.
+    once = docs.select(quality_rules.text_statistics("text"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= once.count("split(")
+    stats = docs.select("doc_id", quality_rules.text_statistics("text").alias("stats")).checkpoint()
+    expected = {r.doc_id for r in stats.where(quality_rules.judge_quality(stats)).collect()}
+    assert {r.doc_id for r in kept.collect()} == expected and 0 < len(expected) < 83
+    assert kept.columns == docs.columns
