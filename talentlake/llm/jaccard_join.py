@@ -38,8 +38,10 @@ IN_WORD = separator_table(np.array([b for b in range(128) if b != 32 and not 9 <
 SHINGLE = 5
 #: Sets link when 100 * intersection >= THRESHOLD * union.
 THRESHOLD = 75
-#: Documents sampled for common shingles, and the share and number of them that must hold one.
-SAMPLE_ROWS, COMMON_SHARE, MIN_HOLDERS = 10_000, 0.0005, 6
+#: Share of documents sampled for common shingles, the number of them that must hold one, and how many
+#: shingles at most, the most common ones, are sent to all tasks.  What counts as common is a fixed number of
+#: documents, so the documents that share an entry without being alike don't grow with the corpus.
+SAMPLE_SHARE, MIN_HOLDERS, MOST_COMMON = 0.1, 6, 2_000_000
 #: Index entries that a task packs at once.
 PACKED_ENTRIES = 4_000_000
 #: Up to so many pairs, the ids to compare are broadcast to the scan of the texts.
@@ -186,19 +188,23 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["shingle"])
 
 
-def common_shingles(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Shingles that a good share of a bounded sample of documents hold, sorted.
+def common_shingles(texts: DataFrame, share: float = SAMPLE_SHARE) -> np.ndarray:
+    """Shingles that several of a sample of the documents hold, sorted.
 
     They only steer the index's cost: any choice gives the same links.
     """
-    rows = texts.count()
-    if not rows:
-        return np.zeros(0, np.uint64)
-    sample = texts.sample(fraction=min(1.0, sample_rows / rows), seed=1)
-    counts = sample.mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").count()
-    least = max(MIN_HOLDERS, int(COMMON_SHARE * min(rows, sample_rows)))
-    found = [row[0] for row in counts.where(F.col("count") >= least).select("shingle").collect()]
-    return np.sort(np.array(found, np.int64).view(np.uint64))
+    counts = texts.sample(fraction=share, seed=1).mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").count()
+    found = counts.where(F.col("count") >= MIN_HOLDERS).orderBy(F.desc("count")).limit(MOST_COMMON).select("shingle").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as their first bytes, their second bytes and so on, which compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _index(common: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -217,7 +223,7 @@ def _index(common: np.ndarray, parts: int) -> Callable[[Iterator[pa.RecordBatch]
                 used, local = np.unique(refs[a:b], return_inverse=True)
                 # Most entries leave the whole set, so what is missing is mostly zeros.
                 missing = counts[refs[a:b]] - rest[a:b]
-                rows.append((part, every[a:b].tobytes(), local.astype(np.uint16).tobytes(), missing.tobytes(),
+                rows.append((part, _planes(every[a:b]), local.astype(np.uint16).tobytes(), missing.tobytes(),
                              names[used].tobytes(), counts[used].tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))],
@@ -252,7 +258,7 @@ def _share_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for entries, refs, missing, names, sizes in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
             refs = np.frombuffer(refs, np.uint16)
             size = np.frombuffer(sizes, np.int32)[refs]
-            for column, values in zip(columns, (np.frombuffer(entries, np.uint64), np.frombuffer(names, np.int64)[refs], size,
+            for column, values in zip(columns, (_from_planes(entries), np.frombuffer(names, np.int64)[refs], size,
                                                 size - np.frombuffer(missing, np.int32))):
                 column.append(values)
     entry = np.concatenate(columns[0])
