@@ -70,8 +70,8 @@ def silver_jobs(bronze: DataFrame, source: str = "adzuna", repeats: bool = False
     ), source)
 
 
-def latest_repositories(bronze: DataFrame) -> DataFrame:
-    """The newest row of each repository id, with ``_stars`` and ``_updated`` parsed.
+def latest_repositories(bronze: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The newest row of each repository id (or of other ``keys``), with ``_stars`` and ``_updated`` parsed.
 
     That is the latest collection day, then the latest update, then the most
     stars (nulls last), then the smallest search language.
@@ -80,7 +80,7 @@ def latest_repositories(bronze: DataFrame) -> DataFrame:
         "_stars": safe_int(_opt(bronze, "stargazers_count")),
         "_updated": parse_iso_timestamp(_opt(bronze, "updated_at")),
     })
-    return dedup_by_key(staged, ["id"], [
+    return dedup_by_key(staged, keys, [
         F.col("collection_date").desc_nulls_last(),
         F.col("_updated").desc_nulls_last(),
         F.col("_stars").desc_nulls_last(),

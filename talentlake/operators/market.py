@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlake.functions import safe_int, trim_spaces
+from talentlake.functions import safe_double, safe_int, trim_spaces
 
 #: Languages whose market is compared.
 LANGUAGES = ("python", "java", "javascript", "typescript", "go", "scala", "rust", "kotlin", "c#", "php", "swift", "dart")
@@ -108,3 +108,57 @@ def hourly_repo_activity(events: DataFrame) -> DataFrame:
                      F.try_to_timestamp("created_at", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(created) / 3600) * 3600)
     return events.groupBy(hour.alias("hour"), "repo_name").agg(F.countDistinct("event_id").alias("event_count"))
+
+
+def language_moves(survey: DataFrame) -> DataFrame:
+    """Developers who leave one language and take up another, per pair, and their share of the first one's users.
+
+    A developer leaves what they worked with and don't want any more, and takes up what they only want.
+    """
+    def listed(column: str) -> Column:
+        names = F.transform(F.split(_fold(column), ";"), lambda part: F.btrim(part, F.lit(" ")))
+        return F.coalesce(F.array_distinct(F.filter(names, lambda n: ~n.isin("", "na"))), F.array().cast("array<string>"))
+
+    people = (survey.select("ResponseId", listed("LanguageHaveWorkedWith").alias("used"), listed("LanguageWantToWorkWith").alias("wanted"))
+              .dropDuplicates(["ResponseId"]))
+    users = people.select(F.explode("used").alias("from_language")).groupBy("from_language").agg(F.count(F.lit(1)).alias("users"))
+    moves = (people.select(F.explode(F.array_except("used", "wanted")).alias("from_language"), F.array_except("wanted", "used").alias("new"))
+             .select("from_language", F.explode("new").alias("to_language"))
+             .groupBy("from_language", "to_language").agg(F.count(F.lit(1)).alias("developer_count")))
+    return moves.join(users, "from_language").select(
+        "from_language", "to_language", "developer_count", (F.col("developer_count") / F.col("users")).alias("user_share"))
+
+
+#: Searched countries with their currency and their name in the survey.
+COUNTRIES = (("fr", "EUR", "France"), ("gb", "GBP", "United Kingdom of Great Britain and Northern Ireland"), ("de", "EUR", "Germany"),
+             ("nl", "EUR", "Netherlands"), ("be", "EUR", "Belgium"), ("us", "USD", "United States of America"))
+
+
+def stated_salaries(postings: DataFrame) -> DataFrame:
+    """The highest lower salary bound that an advert's employer states, per country and advert id."""
+    amount = safe_double("salary_min")
+    stated = (amount > 0) & (amount < float("inf")) & ~F.col("salary_is_predicted").eqNullSafe("1")
+    return postings.where(stated).groupBy("search_country", "id").agg(F.max(amount).alias("salary"))
+
+
+def advertised_and_earned_pay(postings: DataFrame, pay: DataFrame) -> DataFrame:
+    """What adverts offer and developers earn per searched country, both in US dollars.
+
+    The survey's own conversions give the exchange rates.  All countries are listed; what nobody states is null.
+    """
+    def amount(column: str) -> Column:
+        return F.when((F.col(column) > 0) & (F.col(column) < float("inf")), F.col(column))
+
+    pay = pay.select("Currency", trim_spaces("Country").alias("country"), amount("CompTotal").alias("own"),
+                     amount("ConvertedCompYearly").alias("usd"))
+    rates = pay.where("own is not null and usd is not null").groupBy(F.col("Currency").alias("currency")).agg(
+        (F.sum("usd") / F.sum("own")).alias("usd_rate"))
+    earned = pay.where("usd is not null").groupBy("country").agg(
+        F.count(F.lit(1)).alias("developer_count"), F.avg("usd").alias("developer_pay"))
+    offered = stated_salaries(postings).groupBy("search_country").agg(
+        F.count(F.lit(1)).alias("advert_count"), F.avg("salary").alias("offer"))
+    countries = postings.sparkSession.createDataFrame(COUNTRIES, "search_country string, currency string, country string")
+    return (countries.join(rates, "currency", "left").join(offered, "search_country", "left").join(earned, "country", "left")
+            .fillna(0, ["advert_count", "developer_count"])
+            .select("search_country", "usd_rate", "advert_count", (F.col("offer") * F.col("usd_rate")).alias("advert_pay"),
+                    "developer_count", "developer_pay"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.operators import ingest, market, marts, rejects
+from talentlake.plans.history import gold_history
 from talentlake.plans.jobs import new_lake, silver_jobs, silver_repositories
 from talentlake.plans.stream_jobs import store_events_per_batch
 from talentlake.session import materialize
@@ -62,3 +63,20 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
              rejects.rejected_messages(read_table(spark, folder, "event_messages"))]
     lake.raw.replace("quarantine", reduce(DataFrame.unionByName, found))
     return lake.raw.table("quarantine").select("source_table", "reason", "record_key")
+
+
+def language_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages that developers want to leave, and those they want to take up instead."""
+    return market.language_moves(read_table(spark, folder, "survey_responses"))
+
+
+def advertised_and_earned_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertised salaries beside developers' pay, per searched country in US dollars."""
+    return market.advertised_and_earned_pay(read_table(spark, folder, "job_postings"), read_table(spark, folder, "survey_pay"))
+
+
+def backfill_gold_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store how the gold tables stood after each collection day, from the first day on."""
+    gold = new_lake(spark, "backfill_gold_history").gold
+    gold.replace("gold_history", gold_history(read_table(spark, folder, "job_postings"), read_table(spark, folder, "repositories")))
+    return gold.table("gold_history")

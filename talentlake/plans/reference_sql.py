@@ -441,6 +441,39 @@ SELECT coalesce(p.collection_date, r.collection_date) AS collection_date,
 FROM p FULL OUTER JOIN r ON p.collection_date = r.collection_date
 """
 
+# Developers per pair of languages: left behind, and taken up instead.
+LANGUAGE_MOVES = """
+WITH s AS (SELECT DISTINCT ON (ResponseId) ResponseId AS d,
+                  string_split(translate(LanguageHaveWorkedWith, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ';') AS u,
+                  string_split(translate(LanguageWantToWorkWith, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ';') AS w
+           FROM survey_responses),
+used AS (SELECT DISTINCT d, trim(l, ' ') AS l FROM (SELECT d, unnest(u) AS l FROM s) WHERE trim(l, ' ') NOT IN ('', 'na')),
+wanted AS (SELECT DISTINCT d, trim(l, ' ') AS l FROM (SELECT d, unnest(w) AS l FROM s) WHERE trim(l, ' ') NOT IN ('', 'na')),
+gone AS (SELECT * FROM used EXCEPT SELECT * FROM wanted),
+fresh AS (SELECT * FROM wanted EXCEPT SELECT * FROM used)
+SELECT g.l AS from_language, f.l AS to_language, count(*) AS developer_count,
+       count(*) / (SELECT count(*) FROM used WHERE used.l = g.l) AS user_share
+FROM gone g JOIN fresh f ON g.d = f.d GROUP BY g.l, f.l
+"""
+
+# Offered and earned pay in US dollars; the survey's conversions give the rates.
+ADVERTISED_AND_EARNED_PAY = """
+WITH c(search_country, currency, country) AS (VALUES
+  ('fr', 'EUR', 'France'), ('gb', 'GBP', 'United Kingdom of Great Britain and Northern Ireland'), ('de', 'EUR', 'Germany'),
+  ('nl', 'EUR', 'Netherlands'), ('be', 'EUR', 'Belgium'), ('us', 'USD', 'United States of America')),
+p AS (SELECT *, CompTotal > 0 AND CompTotal < 'inf'::DOUBLE AS own_ok,
+             ConvertedCompYearly > 0 AND ConvertedCompYearly < 'inf'::DOUBLE AS usd_ok FROM survey_pay),
+a AS (SELECT search_country, id, max(TRY_CAST(salary_min AS DOUBLE)) AS salary FROM job_postings
+      WHERE TRY_CAST(salary_min AS DOUBLE) > 0 AND TRY_CAST(salary_min AS DOUBLE) < 'inf'::DOUBLE
+        AND salary_is_predicted IS DISTINCT FROM '1' GROUP BY search_country, id),
+r AS (SELECT c.*, (SELECT sum(ConvertedCompYearly) / sum(CompTotal) FROM p WHERE p.Currency = c.currency AND own_ok AND usd_ok) AS rate FROM c)
+SELECT search_country, rate AS usd_rate, (SELECT count(*) FROM a WHERE a.search_country = r.search_country) AS advert_count,
+       (SELECT avg(salary) FROM a WHERE a.search_country = r.search_country) * rate AS advert_pay,
+       (SELECT count(*) FROM p WHERE trim(p.Country, ' ') = r.country AND usd_ok) AS developer_count,
+       (SELECT avg(ConvertedCompYearly) FROM p WHERE trim(p.Country, ' ') = r.country AND usd_ok) AS developer_pay
+FROM r
+"""
+
 
 def _int_counts(sql: str, count: str) -> str:
     cols = "* REPLACE (CAST(" + count + " AS INTEGER) AS " + count + ")"
@@ -507,4 +540,6 @@ def reference_sql() -> dict[str, str]:
         "postings_by_search": POSTINGS_BY_SEARCH,
         "top_hiring_companies": TOP_HIRING_COMPANIES,
         "collection_days": COLLECTION_DAYS,
+        "language_moves": LANGUAGE_MOVES,
+        "advertised_and_earned_pay": ADVERTISED_AND_EARNED_PAY,
     }

@@ -16,7 +16,7 @@ import threading
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 _LOAD = "lake_load"
 #: Formats of tables that a stream keeps filling: appended files, or the running totals in its state.
 STREAM, STATE = "stream", "statestore"
+#: Extra column of streamed rows in tables that are shown up to a point: the point they belong to.
+POINT = "lake_point"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -180,9 +182,12 @@ class TableStore:
             reader = self.spark.read.schema(schema).options(**newest.options)
             if newest.format != STREAM:
                 return reader.format(newest.format).load(newest.folder)
-            if path_exists(self.spark, newest.folder):
+            if not path_exists(self.spark, newest.folder):
+                return self.spark.createDataFrame([], schema)
+            if POINT not in newest.options:
                 return reader.parquet(newest.folder)
-            return self.spark.createDataFrame([], schema)
+            rows = self.spark.read.schema(T.StructType(schema.fields + [T.StructField(POINT, T.LongType())])).parquet(newest.folder)
+            return rows.where(F.col(POINT) <= int(newest.options[POINT])).drop(POINT)
         current = F.lit(False)
         later: set[tuple] = set()
         folders = []
@@ -206,13 +211,35 @@ class TableStore:
                     *[F.col(_quote(f.name)) for f in schema.fields]))
 
     def _running_totals(self, load: Load) -> DataFrame:
-        """A stream's running aggregate after its last finished micro-batch: groups, then totals."""
-        progress = f"{load.folder}/_progress"
-        if self.spark.read.format("state-metadata").load(progress).isEmpty():
+        """A stream's running aggregate, groups then totals: after its last finished micro-batch, or after the
+        one that :meth:`show_streams` noted."""
+        batch = load.options[POINT] if POINT in load.options else self._last_batch(load)
+        if batch is None:
             return self.spark.createDataFrame([], load.columns)
-        totals = self.spark.read.format("statestore").load(progress).select("key.*", "value.*")
+        totals = (self.spark.read.format("statestore").option("batchId", batch).load(f"{load.folder}/_progress")
+                  .select("key.*", "value.*"))
         return conform(totals.toDF(*load.columns.names), load.columns)
 
+    def _last_batch(self, load: Load) -> int | None:
+        progress = f"{load.folder}/_progress"
+        if not path_exists(self.spark, f"{progress}/commits"):
+            return None
+        return self.spark.read.format("state-metadata").load(progress).agg(F.max("maxBatchId")).first()[0]
+
+    def point(self, name: str) -> int:
+        """The point up to which readers find the streamed table ``name``."""
+        return int(self._held(name)[-1].options[POINT])
+
+    def show_streams(self, names: Sequence[str], point: int) -> None:
+        """Let readers find streamed tables as they stand now, all of them from the same moment on.
+
+        Rows of files count up to ``point``, running totals up to their last finished micro-batch.  What the streams
+        store afterwards stays hidden until the next call.
+        """
+        newest = [self._held(name)[-1] for name in names]
+        self.commit(*(replace(load, options={**load.options, POINT: self._last_batch(load) if load.format == STATE else point})
+                      for load in newest))
+
     # -- writing --------------------------------------------------------------
     def stage(self, name: str, df: DataFrame, schema: T.StructType | None = None,
               fmt: str = "parquet", options: dict | None = None) -> Load:

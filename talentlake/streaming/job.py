@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from talentlake.schemas import WAREHOUSE
-from talentlake.sources.tables import STATE, STREAM, TableStore
-from talentlake.streaming.events import event_type_counts, repo_activity
-from talentlake.streaming.io import archive_to_files, keep_totals, store_events
+from talentlake.sources.tables import POINT, STATE, STREAM, TableStore
+from talentlake.streaming.events import PARSED_SCHEMA, event_type_counts, repo_activity
+from talentlake.streaming.io import archive_to_files, await_queries, keep_totals, store_events
 
 #: The stream's warehouse tables by how the stream fills them.
 EVENT_TABLES = {"github_events_stream": STREAM, "github_event_type_stats": STATE, "github_repo_activity": STATE}
@@ -39,3 +41,46 @@ def start_event_job(parsed: DataFrame, archive_path: str, store: TableStore,
                                                TYPE_STATE_PARTITIONS),
         "github_repo_activity": keep_totals(repo_activity(parsed), store, "github_repo_activity", trigger),
     }
+
+
+#: The archive and the stream's warehouse tables where readers find them all at one point of the stream.
+ALIGNED_TABLES = {"silver_events": STREAM, **EVENT_TABLES}
+
+
+def declare_aligned_tables(store: TableStore) -> None:
+    """Declare the four aligned event tables if they are missing; readers find them empty."""
+    columns = {"silver_events": PARSED_SCHEMA, **WAREHOUSE}
+    for fmt, nothing in ((STREAM, 0), (STATE, None)):
+        store.declare({n: columns[n] for n, kind in ALIGNED_TABLES.items() if kind == fmt}, fmt=fmt, options={POINT: nothing})
+
+
+def take_in_events(parsed: DataFrame, store: TableStore) -> None:
+    """Archive the stream's available events, as rows that readers don't find yet."""
+    declare_aligned_tables(store)
+    next_point = store.point("silver_events") + 1
+    await_queries(parsed.sparkSession, [store_events(parsed.withColumn(POINT, F.lit(next_point).cast("long")), store, "silver_events")])
+
+
+def show_events(store: TableStore) -> None:
+    """Bring the event table and both counts up to the archive, then show readers all four at once.
+
+    The three follow the archive instead of the topic, so they end at the same event however many messages
+    arrive meanwhile.
+    """
+    spark, columns = store.spark, T.StructType(PARSED_SCHEMA.fields + [T.StructField(POINT, T.LongType())])
+    archived = spark.readStream.schema(columns).parquet(store.stream_folder("silver_events"))
+    await_queries(spark, [
+        store_events(archived, store, "github_events_stream"),
+        keep_totals(event_type_counts(archived), store, "github_event_type_stats", partitions=TYPE_STATE_PARTITIONS),
+        keep_totals(repo_activity(archived), store, "github_repo_activity")])
+    store.show_streams(list(ALIGNED_TABLES), store.point("silver_events") + 1)
+
+
+def advance_event_tables(parsed: DataFrame, store: TableStore) -> None:
+    """Take in the stream's available events; readers find them in all four event tables at once, or in none.
+
+    Each step resumes from its own progress.  A run that stops anywhere leaves readers at the last common point,
+    and the next run completes it together with what has arrived since.
+    """
+    take_in_events(parsed, store)
+    show_events(store)

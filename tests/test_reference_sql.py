@@ -4,14 +4,14 @@ import os
 
 import pytest
 
-from talentlake.plans import collect_jobs, jobs, stream_jobs
+from talentlake.plans import collect_jobs, jobs, market_jobs, stream_jobs
 from talentlake.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
 
 def job(name):
-    for module in (jobs, stream_jobs, collect_jobs):
+    for module in (jobs, stream_jobs, collect_jobs, market_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     return None

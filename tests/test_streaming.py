@@ -318,3 +318,37 @@ def test_waiting_ignores_streams_of_others_and_stops_all_on_failure(spark, scrat
     with pytest.raises(Exception, match="made up for the test"):
         await_queries(spark, [idle, failing], until="any")
     assert time.time() - began > 2 and not idle.isActive
+
+
+def test_readers_find_all_event_tables_at_one_point(spark, scratch):
+    """A run may stop after any of its steps; the next one completes it."""
+    from talentlake.sources.tables import STATE, STREAM, TableStore
+    from talentlake.streaming import job
+    from talentlake.streaming.io import store_events
+    root = f"{scratch}/aligned"
+
+    def found():
+        store = TableStore(spark, root)
+        return [store.table(n).agg(F.count("*") if kind == STREAM else F.coalesce(F.sum("event_count"), F.lit(0))).first()[0]
+                for n, kind in job.ALIGNED_TABLES.items()]
+
+    def events(parts):
+        return ev.parse_events(_stream(spark, _stage_topic(spark, scratch, "aligned_topic", parts)))
+
+    job.take_in_events(events([0]), TableStore(spark, root))
+    assert found() == [0] * 4
+    job.show_events(TableStore(spark, root))
+    first = found()
+    assert len(set(first)) == 1 and first[0] > 0
+    store = TableStore(spark, root)
+    job.take_in_events(events([1]), store)
+    archived = spark.readStream.schema(store.schema("silver_events").add("lake_point", "long")).parquet(store.stream_folder("silver_events"))
+    await_queries(spark, [store_events(archived, store, "github_events_stream")])
+    assert found() == first
+    job.advance_event_tables(events([2]), TableStore(spark, root))
+    end, topic = found(), f"{scratch}/aligned_topic"
+    whole = ev.parse_events(spark.read.option("recursiveFileLookup", True).parquet(topic))
+    assert end == [whole.count()] * 4
+    assert TableStore(spark, root).table("github_events_stream").exceptAll(whole).isEmpty()
+    job.advance_event_tables(ev.parse_events(_stream(spark, topic)), TableStore(spark, root))
+    assert found() == end

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from talentlake.operators import clean
 from talentlake.plans import stages
+from talentlake.operators import marts
+from talentlake.plans.history import gold_history
 from talentlake.plans.incremental import add_collection_days
 from talentlake.schemas import DIMENSIONS
 from talentlake.sources.files import read_table
@@ -76,3 +78,31 @@ def test_a_load_that_stops_halfway_leaves_the_old_one(spark, scratch):
     for reader in (store, stages.Lake(spark, root).warehouse):
         assert {d: reader.table(f"dim_{d}").count() for d in DIMENSIONS} == {"company": 1, "location": 1, "source": 1, "category": 0}
         assert reader.table("fact_jobs").count() == 1 and not reader.exists("gold_jobs_by_location")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_equals_gold_tables_built_from_the_days_so_far(spark, scale):
+    jobs, repositories = (read_table(spark, data_dir(scale), n) for n in ("job_postings", "repositories"))
+    history = gold_history(jobs, repositories).collect()
+    days = sorted({r[0] for t in (jobs, repositories) for r in t.select("collection_date").distinct().collect()})
+    assert {r.collection_date for r in history} <= set(days)
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        so_far = F.col("collection_date") <= day
+        silver = clean.silver_jobs(jobs.where(so_far))
+        expected = {}
+        for name, table, average in (
+                ("jobs_by_location", marts.jobs_by_location(silver), None),
+                ("salary_by_category", marts.salary_by_category(silver), "avg_salary_min"),
+                ("github_language_popularity", marts.language_popularity(clean.silver_repositories(repositories.where(so_far))), "avg_stars")):
+            expected |= {(name, r[0]): (r[1], average and r[average]) for r in table.collect()}
+        assert same({(r.table_name, r.group_value): (r.row_count, r.average) for r in history if r.collection_date == day}, expected)
+
+
+def test_a_repository_changes_language_and_vanishes(spark):
+    seen = [(1, "d1", "a", "Go", "5", None, None), (1, "d1", "a", "Go", "5", None, None), (1, "d3", "a", "Rust", None, None, None),
+            (1, "d4", None, "Rust", "9", None, None), (2, "d2", "b", "go ", "7", None, None)]
+    repositories = spark.createDataFrame(seen, "id long, collection_date string, name string, language string, stargazers_count string, "
+                                               "updated_at string, search_language string")
+    none = spark.createDataFrame([], "title string, company_display_name string, collection_date string")
+    assert {tuple(r)[0:1] + tuple(r)[2:] for r in gold_history(none, repositories).collect()} == {
+        ("d1", "go", 1, 5.0), ("d2", "go", 2, 6.0), ("d3", "go", 1, 7.0), ("d3", "rust", 1, None), ("d4", "go", 1, 7.0)}
