@@ -78,31 +78,54 @@ class EliasFano:
         return ((one - i) << self.low_bits) + int(self._low(i, i + 1)[0])
 
 
-class TextEncoder(dict):
+class TextEncoder:
     """Ids of stretches of text as packed bytes, remembered once the tokenizer has made them.
 
-    Texts are cut before each space that a non-space follows; the tokenizer always starts a new
-    word there, so the ids equal those of the whole text.
+    Texts are cut before white space, and before punctuation that follows a Latin letter or a digit.  The tokenizer
+    always starts a new word there, so the ids equal those of the whole text.  New stretches are encoded many at a
+    time, and their ids are told apart by the bytes that each id stands for.
     """
 
-    _cut = re.compile(r"(?= \S)")
+    _latin = r"0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+    _marks = r"!-/:-@\[-`{-~"
+    _part = re.compile(rf"\s*(?:[{_latin}]+(?![^\s{_marks}])|\S+)|\s+")
 
     def __init__(self, path: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token is written with one character for each byte.
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # Special tokens must not be cut, and four control characters are white space to Python alone.
+        self._uncut = [*"\x1c\x1d\x1e\x1f", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.type)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Remember parts that begin with white space and end with something else, so none runs into the next."""
+        ids = self._ids("".join(parts))
+        ends = np.cumsum([len(part.encode()) for part in parts])
+        cuts = (np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1) * ids.itemsize
+        data, begin = ids.tobytes(), 0
+        for part, end in zip(parts, cuts.tolist()):
+            self.known[part] = data[begin:end]
+            begin = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self._cut.split(text) for text in texts]
-        new = list(set().union(*parts) - self.keys())
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set().union(*parts))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[part] = np.array(found.ids, self.type).tobytes()
-        return [b"".join(map(self.__getitem__, own)) for own in parts]
+        parts = [None if any(mark in text for mark in self._uncut) else self._part.findall(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*filter(None, parts)).difference(self.known)
+        apart = [part for part in new if part[0].isspace() and not part[-1].isspace()]
+        for at in range(0, len(apart), 5000):
+            self._learn(apart[at:at + 5000])
+        for part in new.difference(apart):
+            self.known[part] = self._ids(part).tobytes()
+        return [self._ids(text).tobytes() if own is None else b"".join(map(self.known.__getitem__, own))
+                for text, own in zip(texts, parts)]
 
 
 @lru_cache(maxsize=1)
