@@ -1,7 +1,7 @@
 """Token files: every document's ids one after another, with a compact index of where each begins.
 
-A file holds a run of documents in id order: a header, their ids, the Elias-Fano coded boundaries
-between them, and the token ids in 16 or 32 bits.  Elias-Fano stores n rising numbers below u in
+A file holds a run of documents in id order: a header, their ids and the boundaries between them, both
+Elias-Fano coded, and the token ids in 16 or 32 bits.  Elias-Fano stores n rising numbers below u in
 about 2 + log2(u / n) bits each; a sampled select directory finds any of them without decoding the
 rest.
 """
@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MAGIC = b"TLTOK1\0\0"
-#: Magic, documents, tokens, bytes per token, low bits of a boundary.
-HEADER = struct.Struct("<8sQQII")
+MAGIC = b"TLTOK2\0\0"
+#: Magic, documents, first document id, tokens, bytes per token.
+HEADER = struct.Struct("<8sQqQQ")
+#: Low bits of a number, then bytes of all low and of all high parts.
+INDEX = struct.Struct("<QQQ")
 #: Every so many boundaries, the directory notes where one is.
 SAMPLED = 256
 #: Tokens after which a task starts its next file.
@@ -64,18 +66,15 @@ class EliasFano:
         rows = bits[:(last - first) * self.low_bits].reshape(-1, self.low_bits).astype(np.int64)
         return rows @ (np.int64(1) << np.arange(self.low_bits))
 
-    def values(self) -> np.ndarray:
-        """All numbers."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        return ((ones - np.arange(self.size)) << self.low_bits) + self._low(0, self.size)
-
-    def select(self, i: int) -> int:
-        """The i-th number, found from the nearest noted position."""
-        at, rank = int(self.directory[i // SAMPLED]), i % SAMPLED
-        stop = int(self.directory[i // SAMPLED + 1]) if i // SAMPLED + 1 < len(self.directory) else 8 * len(self.high)
-        bits = np.unpackbits(self.high[at // 8:-(-(stop + 1) // 8)], bitorder="little")[at % 8:]
-        one = at + int(np.flatnonzero(bits)[rank])
-        return ((one - i) << self.low_bits) + int(self._low(i, i + 1)[0])
+    def select(self, first: int, last: int) -> np.ndarray:
+        """The numbers from place ``first`` up to ``last``, found from the nearest noted positions."""
+        if first == last:
+            return np.zeros(0, np.int64)
+        at, after = int(self.directory[first // SAMPLED]), -(-last // SAMPLED)
+        stop = int(self.directory[after]) if after < len(self.directory) else 8 * len(self.high)
+        bits = np.unpackbits(self.high[at // 8:-(-stop // 8)], bitorder="little")[at % 8:]
+        ones = at + np.flatnonzero(bits)[first % SAMPLED:][:last - first]
+        return ((ones - np.arange(first, last)) << self.low_bits) + self._low(first, last)
 
 
 class TextEncoder:
@@ -140,25 +139,28 @@ def default_tokenizer() -> str:
 
 def pack_file(doc_ids: np.ndarray, ends: np.ndarray, ids: bytes, width: int) -> bytes:
     """A file's content: document i holds the tokens from the end of the one before to ``ends[i]``."""
-    index = EliasFano.encode(ends)
-    return b"".join((HEADER.pack(MAGIC, len(doc_ids), len(ids) // width, width, index.low_bits),
-                     struct.pack("<QQ", len(index.low), len(index.high)), doc_ids.astype("<i8").tobytes(),
-                     index.low.tobytes(), index.high.tobytes(), index.directory.astype("<u4").tobytes(), ids))
+    content = [HEADER.pack(MAGIC, len(doc_ids), int(doc_ids[0]), len(ids) // width, width)]
+    for index in (EliasFano.encode(doc_ids - doc_ids[0]), EliasFano.encode(ends)):
+        content += [INDEX.pack(index.low_bits, len(index.low), len(index.high)), index.low.tobytes(), index.high.tobytes(),
+                    index.directory.astype("<u4").tobytes()]
+    return b"".join((*content, ids))
 
 
-def unpack_file(data: bytes | memoryview) -> tuple[np.ndarray, EliasFano, np.ndarray]:
-    """Document ids, boundaries and token ids of a file, without copying them."""
-    magic, documents, tokens, width, low_bits = HEADER.unpack_from(data)
+def unpack_file(data: bytes | memoryview) -> tuple[int, EliasFano, EliasFano, np.ndarray]:
+    """First document id, distances of all ids from it, boundaries and token ids of a file, without copying them."""
+    magic, documents, first_id, tokens, width = HEADER.unpack_from(data)
     if magic != MAGIC:
         raise ValueError("not a token file")
-    low, high = struct.unpack_from("<QQ", data, HEADER.size)
-    at = HEADER.size + 16
-    parts = []
-    for kind, count in (("<i8", documents), ("u1", low), ("u1", high), ("<u4", -(-documents // SAMPLED)),
-                        (f"<u{width}", tokens)):
-        parts.append(np.frombuffer(data, kind, count, at))
-        at += parts[-1].nbytes
-    return parts[0], EliasFano(documents, low_bits, *parts[1:4]), parts[4]
+    at, indexes = HEADER.size, []
+    for _ in range(2):
+        low_bits, *sizes = INDEX.unpack_from(data, at)
+        at += INDEX.size
+        parts = []
+        for kind, count in (("u1", sizes[0]), ("u1", sizes[1]), ("<u4", -(-documents // SAMPLED))):
+            parts.append(np.frombuffer(data, kind, count, at))
+            at += parts[-1].nbytes
+        indexes.append(EliasFano(documents, low_bits, *parts))
+    return first_id, *indexes, np.frombuffer(data, f"<u{width}", tokens, at)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0,
@@ -218,14 +220,16 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for name, before in zip(*(column.to_pylist() for column in batch.columns)):
                 with store.open_input_file(f"{root}/{name}") as data:
-                    doc_ids, index, tokens = unpack_file(data.read_buffer())
-                ends = index.values()
-                starts = np.r_[0, ends[:-1]]
-                for at in range(0, len(doc_ids), 1000):
-                    own = slice(at, at + 1000)
+                    first_id, names, boundaries, tokens = unpack_file(data.read_buffer())
+                begin = 0
+                for at in range(0, names.size, 4 * SAMPLED):
+                    own = at, min(at + 4 * SAMPLED, names.size)
+                    ends = boundaries.select(*own)
+                    starts = np.r_[begin, ends[:-1]]
+                    begin = ends[-1]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[own]), pa.array(starts[own] + before),
-                         pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(starts[own], ends[own])], pa.binary())],
+                        [pa.array(first_id + names.select(*own)), pa.array(starts + before),
+                         pa.array([tokens[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary())],
                         ["doc_id", "start", "ids"])
 
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("first_id", "name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

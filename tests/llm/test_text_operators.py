@@ -132,8 +132,17 @@ def test_model_without_ordinary_samples_reports_nothing(spark):
 def test_elias_fano_round_trip(values):
     values = np.sort(np.array(values, np.int64))
     coded = token_files.EliasFano.encode(values)
-    assert coded.values().tolist() == values.tolist()
-    assert [coded.select(i) for i in range(0, len(values), 37)] == values[::37].tolist()
+    assert coded.select(0, len(values)).tolist() == values.tolist()
+    for first in range(0, len(values), 37):
+        assert coded.select(first, min(first + 300, len(values))).tolist() == values[first:first + 300].tolist()
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*" \n\t.,'!_-<|>^~strv019aéß²½словоäø×́\x1c\x1f\x85\xa0\u3000", "<|endoftext|>", "'re", "  ", "don't"]), max_size=20))
+def test_encoder_gives_the_ids_of_the_whole_text(parts):
+    encoder, text = token_files._encoder(token_files.default_tokenizer()), "".join(parts)
+    ids = np.frombuffer(encoder.encode([text])[0], encoder.type).tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_hold_all_documents_in_order(spark, documents, tmp_path):
