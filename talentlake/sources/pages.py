@@ -47,8 +47,24 @@ RECORD_SCHEMA = {"postings": POSTING_RECORD, "repositories": REPOSITORY_RECORD}
 def page_elements(body: Column, list_field: str) -> Column:
     """The record list of a page body, each element as the JSON text received; null when
     the body is not valid JSON or the list is absent."""
-    page = json_decode(body, T.StructType([T.StructField(list_field, T.ArrayType(T.StringType()))]))
-    return page.getField(list_field)
+    return _elements(body, list_field, T.StringType())
+
+
+def _elements(body: Column, list_field: str, element: T.DataType) -> Column:
+    return json_decode(body, T.StructType([T.StructField(list_field, T.ArrayType(element))])).getField(list_field)
+
+
+def _quoted(body: Column, list_field: str) -> Column:
+    """The record list as JSON text, with quotes around elements that are text themselves.
+
+    Spark returns such elements bare, so their type is looked up; it is unknown only where a page repeats a key.
+    """
+    found = page_elements(body, list_field)
+    typed = F.zip_with(found, _elements(body, list_field, T.VariantType()), lambda text, value: F.when(
+        F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text))
+    # Most pages list objects only and need no second look.
+    bare = F.exists(found, lambda text: ~text.startswith("{\"")) | body.cast("string").contains("\"{\\\"")
+    return F.when(bare, F.coalesce(typed, found)).otherwise(found)
 
 
 def usable(pages: DataFrame) -> Column:
@@ -68,7 +84,7 @@ def page_records(pages: DataFrame, source: str, keep: tuple[str, ...] = ()) -> D
     """
     chosen = pages.where((F.col("source") == F.lit(source)) & usable(pages))
     listed = chosen.select("page_id", *keep, F.posexplode(
-        page_elements(F.col("body"), LIST_FIELD[source])).alias("_pos", "raw"))
+        _quoted(F.col("body"), LIST_FIELD[source])).alias("_pos", "raw"))
     return listed.select("page_id", (F.col("_pos") + 1).cast("int").alias("position"), *keep,
                          F.coalesce("raw", F.lit("null")).alias("raw"),
                          F.from_json("raw", RECORD_SCHEMA[source]).alias("record"))

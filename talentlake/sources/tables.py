@@ -234,7 +234,8 @@ class TableStore:
         """Let readers find streamed tables as they stand now, all of them from the same moment on.
 
         Rows of files count up to ``point``, running totals up to their last finished micro-batch.  What the streams
-        store afterwards stays hidden until the next call.
+        store afterwards stays hidden until the next call, which must come before a running total has had
+        ``spark.sql.streaming.minBatchesToRetain`` further micro-batches: Spark keeps no older totals.
         """
         newest = [self._held(name)[-1] for name in names]
         self.commit(*(replace(load, options={**load.options, POINT: self._last_batch(load) if load.format == STATE else point})

@@ -56,7 +56,7 @@ def test_hourly_activity_counts_an_event_once(spark):
 
 
 def test_archive_keeps_fields_and_types_nobody_lists(spark, tmp_path):
-    body = {"results": [{"id": "1", "salary_min": 45000.10, "x_new": {"a": [], "b": None}}, None]}
+    body = {"results": [{"id": "1", "salary_min": 45000.10, "x_new": {"a": [], "b": None}}, None, "text", "5", 5, '{"id": "2"}']}
     pages = spark.createDataFrame([(1, "postings", "20240101", "fr", "q", None, 1, 200, json.dumps(body)), (2, "postings", "20240101", "fr", "q", None, 2, 200, json.dumps(body) + " junk")],
                                   "page_id long, source string, collection_date string, search_country string, search_query string, "
                                   "search_language string, page int, status int, body string")
