@@ -24,8 +24,11 @@ GROUP_COUNT_SCHEMA = T.StructType([
 
 
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The event topic of ``folder`` as a stream, read from its first message."""
-    return topic_source(spark, fmt="parquet", path=folder, file_glob=TOPIC_FILE)
+    """The event topic of ``folder`` as a stream, read from its first message.
+
+    Its table may be one file or a folder of files: a pattern finds both.
+    """
+    return topic_source(spark, fmt="parquet", path=f"{folder.rstrip('/')}/{{{TOPIC_FILE}}}")
 
 
 def parsed_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +57,7 @@ def archive_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = archive_to_files(ev.parse_events(topic_stream(spark, folder)), f"{run}/silver_events",
                          f"{run}/checkpoints/silver_events")
     await_queries(spark, [q])
-    return spark.read.parquet(f"{run}/silver_events")
+    return spark.read.schema(ev.PARSED_SCHEMA).parquet(f"{run}/silver_events")
 
 
 def store_events_per_batch(spark: SparkSession, folder: str) -> DataFrame:

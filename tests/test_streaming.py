@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -77,6 +78,24 @@ def _stream(spark, folder):
                         options={"recursiveFileLookup": "true"})
 
 
+def _topic_in_files(spark, folder):
+    """The topic's table as a folder of several files; returns its parsed messages."""
+    read_table(spark, data_dir("sf0.01"), "event_messages").repartition(3).write.parquet(f"{folder}/event_messages.parquet")
+    return stream_jobs.parsed_batch(spark, folder)
+
+
+def _topic_without_files(folder):
+    os.makedirs(f"{folder}/event_messages.parquet")
+    return folder
+
+
+def test_archive_of_a_topic_in_files(spark, scratch):
+    parsed = _topic_in_files(spark, f"{scratch}/archive_files")
+    archive = stream_jobs.archive_event_stream(spark, f"{scratch}/archive_files")
+    assert archive.count() == parsed.count() > 0 and archive.exceptAll(parsed).isEmpty()
+    assert stream_jobs.archive_event_stream(spark, _topic_without_files(f"{scratch}/archive_nothing")).collect() == []
+
+
 def test_counts_survive_restart(spark, scratch):
     topic = _stage_topic(spark, scratch, "restart_topic", [0, 1])
     lake = Lake(spark, f"{scratch}/restart_lake")
