@@ -129,7 +129,7 @@ def rebuild_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     q = archive_to_files(ev.parse_events(topic_stream(spark, folder)), f"{run}/silver_events",
                          f"{run}/checkpoints/silver_events")
     await_queries(spark, [q])
-    return rebuild_counts_from_archive(lake, spark.read.parquet(f"{run}/silver_events"))
+    return rebuild_counts_from_archive(lake, spark.read.schema(ev.PARSED_SCHEMA).parquet(f"{run}/silver_events"))
 
 
 def rebuild_counts_from_archive(lake: Lake, archive: DataFrame) -> DataFrame:

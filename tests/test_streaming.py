@@ -96,6 +96,15 @@ def test_archive_of_a_topic_in_files(spark, scratch):
     assert stream_jobs.archive_event_stream(spark, _topic_without_files(f"{scratch}/archive_nothing")).collect() == []
 
 
+def test_counts_rebuilt_from_a_topic_in_files(spark, scratch):
+    parsed = _topic_in_files(spark, f"{scratch}/rebuild_files")
+    counts = stream_jobs.rebuild_event_counts(spark, f"{scratch}/rebuild_files").collect()
+    for table, column in (("github_event_type_stats", "event_type"), ("github_repo_activity", "repo_name")):
+        want = {(r[column], r["count"]) for r in parsed.groupBy(column).count().collect()}
+        assert want and {(r.group_value, r.event_count) for r in counts if r.table_name == table} == want
+    assert stream_jobs.rebuild_event_counts(spark, _topic_without_files(f"{scratch}/rebuild_nothing")).collect() == []
+
+
 def test_counts_survive_restart(spark, scratch):
     topic = _stage_topic(spark, scratch, "restart_topic", [0, 1])
     lake = Lake(spark, f"{scratch}/restart_lake")
