@@ -118,7 +118,7 @@ def stream_github_events(spark: SparkSession, folder: str) -> DataFrame:
     store = Lake(spark, run).warehouse
     queries = start_event_job(ev.parse_events(topic_stream(spark, folder)), f"{run}/silver_events", store)
     await_queries(spark, list(queries.values()))
-    archived = spark.read.parquet(f"{run}/silver_events").agg(F.count(F.lit(1)).alias("row_count"))
+    archived = spark.read.schema(ev.PARSED_SCHEMA).parquet(f"{run}/silver_events").agg(F.count(F.lit(1)).alias("row_count"))
     return archived.select(F.lit("silver_events").alias("sink"), "row_count").union(store.row_counts(list(EVENT_TABLES)))
 
 

@@ -105,6 +105,16 @@ def test_counts_rebuilt_from_a_topic_in_files(spark, scratch):
     assert stream_jobs.rebuild_event_counts(spark, _topic_without_files(f"{scratch}/rebuild_nothing")).collect() == []
 
 
+def test_event_job_over_a_topic_in_files(spark, scratch):
+    parsed = _topic_in_files(spark, f"{scratch}/job_files")
+    rows = {r.sink: r.row_count for r in stream_jobs.stream_github_events(spark, f"{scratch}/job_files").collect()}
+    assert rows == {"silver_events": parsed.count(), "github_events_stream": parsed.count(),
+                    "github_event_type_stats": parsed.select("event_type").distinct().count(),
+                    "github_repo_activity": parsed.select("repo_name").distinct().count()}
+    nothing = stream_jobs.stream_github_events(spark, _topic_without_files(f"{scratch}/job_nothing")).collect()
+    assert {r.sink: r.row_count for r in nothing} == dict.fromkeys(rows, 0)
+
+
 def test_counts_survive_restart(spark, scratch):
     topic = _stage_topic(spark, scratch, "restart_topic", [0, 1])
     lake = Lake(spark, f"{scratch}/restart_lake")
