@@ -35,8 +35,10 @@ _ENDS_PIECE = np.isin(np.arange(256), PIECE_ENDS)
 SAMPLE_SHARE = 1 / 32
 #: Bits of the bitmap of phrases, as a power of two: 16 MB.
 BITMAP_BITS = 27
-#: Bytes of text whose phrases a task counts before it hands them on.
+#: Bytes of text whose phrases a task counts at once.
 COUNTED_BYTES = 1 << 22
+#: Bytes of counted phrases that it keeps before it hands them on.
+KEPT_BYTES = 1 << 25
 #: Phrases that it hands on at once.
 BATCH_PHRASES = 1 << 15
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -121,30 +123,68 @@ def _count_keys(proposed, longest: int) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+class _Totals:
+    """Phrases that a task has met, each once however much text it reads, and how often they occurred."""
+
+    def __init__(self) -> None:
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.counts = np.zeros(0, np.int64)
+        self.phrases: list[tuple[pa.Array, pa.Array, int]] = []
+        self.bytes = 0
+
+    def count(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add ``counts`` of distinct, sorted ``keys``; returns where they are new, for :meth:`name` to name in this order."""
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        self.counts[self.places[at[~new]]] += counts[~new]
+        fresh = np.flatnonzero(new)
+        self.keys = np.insert(self.keys, at[fresh], keys[fresh])
+        self.places = np.insert(self.places, at[fresh], len(self.counts) + np.arange(len(fresh)))
+        self.counts = np.concatenate([self.counts, counts[fresh]])
+        return fresh
+
+    def name(self, langs: pa.Array, phrases: pa.Array, length: int) -> None:
+        self.phrases.append((langs, phrases, length))
+        self.bytes += langs.nbytes + phrases.nbytes
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        at = 0
+        for langs, phrases, length in self.phrases:
+            yield _count_rows(langs, phrases, length, self.counts[at:at + len(phrases)])
+            at += len(phrases)
+
+
+def _count_rows(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts.astype(np.int64))],
+        ["lang", "phrase", "n_words", "count"])
+
+
 def _count_phrases(frequent, proposed, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count phrases in the bitmap ``frequent`` and those that counting with ``proposed`` left out, though both
     their parts are counted here; and the words of each language, as a null phrase."""
-    def rows(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts.astype(np.int64))],
-            ["lang", "phrase", "n_words", "count"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, before = _unpack(frequent), _unpack(proposed)
+        totals = _Totals()
         for langs, words, phrases in _parts(batches, longest):
-            yield rows(langs, pa.nulls(len(langs), pa.string()), 0, np.bincount(words.rows, minlength=len(langs)))
+            yield _count_rows(langs, pa.nulls(len(langs), pa.string()), 0, np.bincount(words.rows, minlength=len(langs)))
             chosen = held = None
             for length, (valid, keys) in enumerate(phrases, 1):
                 counted, possible = _with_parts(valid, held), _with_parts(valid, chosen)
                 held = _holds(before, keys, counted)
                 chosen = (possible & ~counted) | _holds(wanted, keys, possible)
                 at = np.flatnonzero(chosen)
-                _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                at = at[first]
+                found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first[totals.count(found, counts)]]
                 for a in range(0, len(at), BATCH_PHRASES):
                     some = at[a:a + BATCH_PHRASES]
-                    yield rows(langs.take(pa.array(words.rows[some])), _texts(words, some, length), length,
-                               counts[a:a + BATCH_PHRASES])
+                    totals.name(langs.take(pa.array(words.rows[some])), _texts(words, some, length), length)
+            if totals.bytes >= KEPT_BYTES:
+                yield from totals.rows()
+                totals = _Totals()
+        yield from totals.rows()
     return run
 
 

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from talentlake.llm import collocations, product_search, spelling
@@ -130,5 +132,17 @@ def test_collocations_equal_brute_force(spark, monkeypatch, share):
     assert {tuple(r) for r in found} == plain_collocations(rows, 6, 150) and len(found) > 100
 
 
+@pytest.mark.parametrize("kept, times", [(1 << 25, 1), (0, 20)])
+def test_tasks_hand_on_each_phrase_once(spark, monkeypatch, kept, times):
+    """However much text a task reads, unless it has to make room."""
+    monkeypatch.setattr(collocations, "COUNTED_BYTES", 10)
+    monkeypatch.setattr(collocations, "KEPT_BYTES", kept)
+    everything = spark.sparkContext.broadcast(zlib.compress(b"\xff" * (1 << (collocations.BITMAP_BITS - 3))))
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 20, "text": ["New York city"] * 20})
+    rows = [r for b in collocations._count_phrases(everything, everything, 2)(iter([texts])) for r in b.to_pylist() if r["phrase"]]
+    phrases = ["city", "new", "new york", "york", "york city"]
+    assert sorted((r["phrase"], r["count"]) for r in rows) == [(p, 20 // times) for p in phrases for _ in range(times)]
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
